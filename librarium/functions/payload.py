@@ -42,10 +42,28 @@ def _parse_wrapped(json_text: Column) -> Column:
     return F.from_json(wrapped, "array<map<string,string>>")
 
 
+# An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) not
+# preceded by a backslash.  Spark's JSON writer emits these when it renders nested values.
+_SURROGATE_PAIR = r"(?<!\\)\\u(D[89ABab][0-9A-Fa-f]{2})\\u(D[C-Fc-f][0-9A-Fa-f]{2})"
+
+
+def _plain_supplementary(text: Column) -> Column:
+    """Replace escaped surrogate pairs in compact JSON text by the characters they encode."""
+    parts = F.split(text, _SURROGATE_PAIR, -1)
+    escapes = F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0)
+    chars = F.transform(
+        escapes, lambda e: F.decode(F.unhex(F.concat(F.substring(e, 3, 4), F.substring(e, 9, 4))), "UTF-16BE")
+    )
+    joined = F.array_join(F.zip_with(parts, chars, lambda p, c: F.concat(p, F.coalesce(c, F.lit("")))), "")
+    nested = text.startswith("{") | text.startswith("[")
+    return F.when(nested & text.rlike(_SURROGATE_PAIR), joined).otherwise(text)
+
+
 def _object_of(parsed: Column) -> Column:
     marker = F.element_at(F.element_at(parsed, 2), F.lit(_MARK_KEY))
     ok = (F.size(parsed) == 2) & (marker == F.lit(_MARK_VALUE))
-    return F.when(ok, F.element_at(parsed, 1))
+    payload = F.element_at(parsed, 1)
+    return F.when(ok, F.transform_values(payload, lambda k, v: _plain_supplementary(v)))
 
 
 def parse_json_object(json_text: Column) -> Column:
