@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from librarium.functions.payload import parse_string_array
 from librarium.functions.text import extract_year, parse_pages
+from librarium.operators import covers as _cv
 from librarium.operators import editions as ed
 from librarium.operators import profile as pr
 from librarium.plans import catalogue as cat
+from librarium.plans import covers as _covers
 from librarium.plans import curation as cur
 from librarium.sources.dump import parse_delta_lines, read_delta_lines_with_header
 
@@ -219,3 +221,83 @@ def explode_isbns(spark: SparkSession, tables: str) -> DataFrame:
 def explode_isbns_both(spark: SparkSession, tables: str) -> DataFrame:
     """As explode_isbns, but an edition lacking either ISBN list gives no rows."""
     return ed.explode_isbns(cur.recent_fiction(_dump(spark, tables)), require_both=True)
+
+
+# --- cover work lists and downloads ---------------------------------------------------------
+
+
+
+def _work(spark, tables):
+    return _covers.cover_work_list(cur.recent_fiction(_dump(spark, tables)))
+
+
+def recent_fiction_isbns(spark: SparkSession, tables: str) -> DataFrame:
+    """The cover URL of every ISBN of the recent fiction editions."""
+    return _work(spark, tables).select("key", "isbn_pos", "isbn_single", "image_url")
+
+
+def sql_cover_url(spark: SparkSession, tables: str) -> DataFrame:
+    """The ISBN work list computed by SQL with the registered ``get_image_url`` function."""
+    exploded = ed.explode_isbns(cur.recent_fiction(_dump(spark, tables)))
+    return _covers.cover_work_list_sql(spark, exploded)
+
+
+def cover_url_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct cover URL the recent fiction editions need, with its number of ISBN rows."""
+    return _covers.cover_url_list(_work(spark, tables))
+
+
+def latest_cover_fetch(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest download outcome of every URL in the fetch log."""
+    return _cv.latest_fetches(table(spark, tables, "cover_fetches"))
+
+
+def decode_covers(spark: SparkSession, tables: str) -> DataFrame:
+    """RGB pixels of every URL whose latest download decodes."""
+    return _cv.decode_covers(_cv.latest_fetches(table(spark, tables, "cover_fetches")))
+
+
+def placeholder_covers(spark: SparkSession, tables: str) -> DataFrame:
+    """URLs whose latest download is a real cover (decodable and not 1x1), with its size."""
+    decoded = _cv.decode_covers(_cv.latest_fetches(table(spark, tables, "cover_fetches")))
+    return _cv.real_covers(decoded).select("url", "width", "height")
+
+
+def cover_fetch_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every needed cover URL without a usable cover, with the reason."""
+    return _covers.cover_fetch_errors(_work(spark, tables), table(spark, tables, "cover_fetches"))
+
+
+def refetch_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Needed cover URLs worth fetching again."""
+    return _covers.refetch_candidates(_work(spark, tables), table(spark, tables, "cover_fetches"))
+
+
+def embed_cover_images(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
+    """One embedding per real cover URL of the fetch log, from the supplied image encoder."""
+    latest = _cv.latest_fetches(table(spark, tables, "cover_fetches"))
+    return _covers.embedded_covers(latest, encoder_factory, batch_size).select("url", "image_embedding")
+
+
+def cover_embeddings(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
+    """The embedding table: one row per recent fiction ISBN with a real cover."""
+    curated = cur.recent_fiction(_dump(spark, tables))
+    return _covers.cover_embeddings(curated, table(spark, tables, "cover_fetches"), encoder_factory, batch_size)
+
+
+def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, state_dir: str | None = None,
+                           stops: int = 2, buckets: int = 4) -> DataFrame:
+    """The embedding table built by a run that is stopped ``stops`` times and restarted."""
+    from librarium.plans.resume import resume_cover_embeddings
+    from librarium.session import scratch_path
+
+    state = state_dir or scratch_path(spark, "cover-embedding-run")
+    out = f"{state}/final"
+    curated = cur.recent_fiction(_dump(spark, tables))
+    fetches = table(spark, tables, "cover_fetches")
+    for _ in range(stops):
+        if resume_cover_embeddings(spark, curated, fetches, encoder_factory, state, out, buckets=buckets, max_rounds=1):
+            break
+    while not resume_cover_embeddings(spark, curated, fetches, encoder_factory, state, out, buckets=buckets):
+        pass
+    return spark.read.parquet(out)
