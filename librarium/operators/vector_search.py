@@ -1,0 +1,262 @@
+"""Exact and probed nearest-neighbour search between a query table and a vector corpus.
+
+Scoring every query against every corpus row one pair at a time would build
+``queries x corpus`` rows and run interpreted array functions per pair.
+Instead both sides are *packed*: corpus rows are gathered into blocks of up
+to ``corpus_block`` vectors inside each task (no shuffle), and queries into
+blocks of up to ``query_block`` vectors.  A block join pairs every corpus
+block with every query block that must see it (all of them for exact search;
+the blocks of the probed cells for inverted-file search).  Each pair is scored
+in one ``mapInPandas`` call with a matrix product, and only each query's local
+best ``offset + k`` rows leave the task.  A final per-query ``row_number``
+picks the global answer from those candidates.
+
+The query blocks are broadcast when their total size is under
+``broadcast_bytes``; above that, the join shuffles both sides by block id.
+
+Scores are exact: the matrix product only pre-selects candidates with a
+safety margin, and the candidates are re-scored with a per-row reduction in
+double precision that depends only on the two vectors.  Equal vectors
+therefore always get equal scores, wherever they sit in a block.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COSINE = "cosine"
+L2 = "l2"
+PAIRS = "pairs"
+
+_MARGIN = 1e-9
+
+
+def _pack(df: DataFrame, vec_col: str, carry: Sequence[str], group: Sequence[str], max_rows: int,
+          prefix: str) -> DataFrame:
+    """Gather rows into blocks: one output row per block with ``<prefix>n``, ``<prefix>dim``,
+    ``<prefix>mat`` (float32 bytes) and one array column per carried column."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    schema = T.StructType(
+        [T.StructField(g, fields[g]) for g in group]
+        + [T.StructField(f"{prefix}n", T.IntegerType()), T.StructField(f"{prefix}dim", T.IntegerType()),
+           T.StructField(f"{prefix}mat", T.BinaryType())]
+        + [T.StructField(f"{prefix}{c}", T.ArrayType(fields[c])) for c in carry]
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            groups = batch.groupby(list(group), sort=False, dropna=False) if group else [((), batch)]
+            for key, part_all in groups:
+                key = key if isinstance(key, tuple) else (key,)
+                for start in range(0, len(part_all), max_rows):
+                    part = part_all.iloc[start : start + max_rows]
+                    mat = np.stack([np.asarray(v, dtype=np.float32) for v in part[vec_col]])
+                    row = dict(zip(group, key))
+                    row.update({f"{prefix}n": len(part), f"{prefix}dim": mat.shape[1], f"{prefix}mat": mat.tobytes()})
+                    for c in carry:
+                        row[f"{prefix}{c}"] = [None if _missing(x) else x for x in part[c].tolist()]
+                    rows.append(row)
+            if rows:
+                yield pd.DataFrame(rows, columns=schema.fieldNames())
+
+    return df.select(*group, vec_col, *carry).mapInPandas(run, schema)
+
+
+def _missing(x) -> bool:
+    return x is None or (isinstance(x, float) and math.isnan(x))
+
+
+def _matrix(buf: bytes, n: int, dim: int) -> np.ndarray:
+    return np.frombuffer(buf, dtype=np.float32).reshape(n, dim).astype(np.float64)
+
+
+def _order_keys(urls: list, titles: list) -> np.ndarray:
+    """Integer ranks of ``(url, title)`` in code-point order (nulls first), for tie-breaking."""
+    def key(i):
+        return (urls[i] is not None, urls[i] or "", titles[i] is not None, titles[i] or "")
+
+    keyed = sorted(range(len(urls)), key=key)
+    ranks = np.empty(len(urls), dtype=np.int64)
+    ranks[keyed] = np.arange(len(urls))
+    return ranks
+
+
+def _local_best(exact_fn, approx: np.ndarray, want: int, higher: bool, order: np.ndarray, dedupe_keys):
+    """Indices and exact scores of the best ``want`` rows of one query (after optional de-duplication)."""
+    n = len(approx)
+    sign = 1.0 if higher else -1.0
+    score = sign * approx
+    m = min(n, max(4 * want, want + 8))
+    while True:
+        if m >= n:
+            cand = np.arange(n)
+            cutoff = -np.inf
+        else:
+            t = np.partition(-score, m - 1)[m - 1] * -1.0
+            margin = _MARGIN * max(1.0, abs(t))
+            cand = np.nonzero(score >= t - 2 * margin)[0]
+            cutoff = t - margin
+        exact = exact_fn(cand)
+        s = sign * exact
+        ranked = cand[np.lexsort((order[cand], -s))]
+        s_of = dict(zip(cand.tolist(), s.tolist()))
+        chosen, seen = [], set()
+        for i in ranked.tolist():
+            if dedupe_keys is not None:
+                key = (dedupe_keys[i], s_of[i])
+                if key in seen:
+                    continue
+                seen.add(key)
+            chosen.append(i)
+            if len(chosen) == want:
+                break
+        if m >= n or (len(chosen) == want and s_of[chosen[-1]] >= cutoff):
+            return chosen, [sign * s_of[i] for i in chosen]
+        m *= 4
+
+
+def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str], query_key: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = {query_key: [], **{c: [] for c in carry}, "cos_sim": [], "l2": []}
+            for row in batch.to_dict("records"):
+                V = _matrix(row["c_mat"], row["c_n"], row["c_dim"])
+                Q = _matrix(row["q_mat"], row["q_n"], row["q_dim"])
+                qids = row[f"q_{query_key}"]
+                cols = {c: row[f"c_{c}"] for c in carry}
+                vnorm = np.sqrt(np.sum(V * V, axis=1))
+                qnorm = np.sqrt(np.sum(Q * Q, axis=1))
+                if metric == PAIRS:
+                    for j in range(len(qids)):
+                        dots = np.sum(V * Q[j], axis=1)
+                        denom = vnorm * qnorm[j]
+                        cos = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
+                        l2 = np.sum((V - Q[j]) ** 2, axis=1)
+                        out[query_key].extend([qids[j]] * len(V))
+                        for c in carry:
+                            out[c].extend(cols[c])
+                        out["cos_sim"].extend(cos.tolist())
+                        out["l2"].extend(l2.tolist())
+                    continue
+                order = _order_keys(cols["image_url"], cols.get("title", [None] * len(cols["image_url"])))
+                keys = cols[dedupe_on] if dedupe_on else None
+                if metric == COSINE:
+                    unit_v = V / np.where(vnorm > 0, vnorm, 1.0)[:, None]
+                    unit_q = Q / np.where(qnorm > 0, qnorm, 1.0)[:, None]
+                    approx_all = unit_v @ unit_q.T
+                else:
+                    approx_all = (vnorm ** 2)[:, None] + (qnorm ** 2)[None, :] - 2.0 * (V @ Q.T)
+                for j in range(len(qids)):
+                    q = Q[j]
+                    if metric == COSINE:
+                        def exact(idx, q=q, qn=qnorm[j]):
+                            dots = np.sum(V[idx] * q, axis=1)
+                            denom = vnorm[idx] * qn
+                            return np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
+                        chosen, scores = _local_best(exact, approx_all[:, j], want, True, order, keys)
+                        out["cos_sim"].extend(scores)
+                        out["l2"].extend([None] * len(chosen))
+                    else:
+                        def exact(idx, q=q):
+                            return np.sum((V[idx] - q) ** 2, axis=1)
+                        chosen, scores = _local_best(exact, approx_all[:, j], want, False, order, keys)
+                        out["l2"].extend(scores)
+                        out["cos_sim"].extend([None] * len(chosen))
+                    out[query_key].extend([qids[j]] * len(chosen))
+                    for c in carry:
+                        out[c].extend([cols[c][i] for i in chosen])
+            if out[query_key]:
+                yield pd.DataFrame(out)
+
+    return run
+
+
+def block_scores(
+    corpus: DataFrame, queries: DataFrame, metric: str, *, want: int = 0, dedupe_on: str | None = None,
+    vec_col: str = "image_embedding", query_vec_col: str = "query_embedding", query_key: str = "query_id",
+    carry: Sequence[str] = ("image_url", "title"), corpus_block: int = 4096, query_block: int = 1024,
+    join_on: str | None = None, broadcast_bytes: int = 256 << 20,
+) -> DataFrame:
+    """Score query blocks against corpus blocks.
+
+    ``metric`` is ``'pairs'`` (every pair, with ``cos_sim`` and ``l2``),
+    ``'cosine'`` or ``'l2'`` (each query's local best ``want`` rows per corpus
+    block, de-duplicated on ``(dedupe_on, score)`` when asked).  With
+    ``join_on`` (a column on both sides, such as a cell id) a corpus block
+    only meets the query blocks with the same value; otherwise every query
+    block meets every corpus block.  Output: ``query_key``, the carried
+    columns, ``cos_sim`` and ``l2`` (the unused one null).
+    """
+    carry = list(dict.fromkeys(["image_url", *carry]))
+    size = queries.agg(F.count("*").alias("n"), F.max(F.size(query_vec_col)).alias("d")).first()
+    n_queries, dim = size["n"], size["d"] or 0
+    if n_queries == 0:
+        return _empty(corpus, carry, query_key)
+    blocks = max(1, math.ceil(n_queries / query_block))
+    qb = F.pmod(F.xxhash64(F.col(query_key)), F.lit(blocks)).cast("int")
+    group = ["__qb"] + ([join_on] if join_on else [])
+    qpacked = _pack(queries.withColumn("__qb", qb).withColumnRenamed(query_vec_col, "__qv"),
+                    "__qv", [query_key], group, query_block, "q_")
+    cgroup = [join_on] if join_on else []
+    cpacked = _pack(corpus.withColumnRenamed(vec_col, "__cv"), "__cv", carry, cgroup, corpus_block, "c_")
+    if join_on:
+        keys = [join_on]
+    else:
+        cpacked = cpacked.withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        keys = ["__qb"]
+    if n_queries * dim * 4 <= broadcast_bytes:
+        qpacked = F.broadcast(qpacked)
+    joined = cpacked.join(qpacked, keys)
+    fields = {f.name: f.dataType for f in corpus.schema.fields}
+    qtype = {f.name: f.dataType for f in queries.schema.fields}[query_key]
+    schema = T.StructType(
+        [T.StructField(query_key, qtype)] + [T.StructField(c, fields[c]) for c in carry]
+        + [T.StructField("cos_sim", T.DoubleType()), T.StructField("l2", T.DoubleType())]
+    )
+    return joined.mapInPandas(_score_fn(metric, want, dedupe_on, carry, query_key), schema)
+
+
+def _empty(corpus, carry, query_key):
+    cols = [F.lit(None).cast("long").alias(query_key)] + [F.col(c) for c in carry]
+    return corpus.select(*cols, F.lit(None).cast("double").alias("cos_sim"),
+                         F.lit(None).cast("double").alias("l2")).limit(0)
+
+
+def top_k_cosine(candidates: DataFrame, k: int, offset: int = 0, dedupe_on: str | None = None,
+                 query_key: str = "query_id") -> DataFrame:
+    """Global answer from cosine candidates: ranks ``offset+1 .. offset+k`` by score desc, URL asc.
+
+    Rows still tied (repeated covers with different titles) are ordered by title, nulls first.
+
+    With ``dedupe_on``, rows of one query sharing that column and the score
+    collapse first to the one with the smallest URL.
+    """
+    if dedupe_on:
+        others = [c for c in candidates.columns if c not in (query_key, dedupe_on, "cos_sim", "image_url")]
+        kept = candidates.groupBy(query_key, dedupe_on, "cos_sim").agg(
+            F.min(F.struct("image_url", *others)).alias("__r")
+        )
+        candidates = kept.select(query_key, dedupe_on, "cos_sim", "__r.*")
+    order = Window.partitionBy(query_key).orderBy(
+        F.col("cos_sim").desc(), F.col("image_url").asc(), F.col("title").asc_nulls_first()
+    )
+    ranked = candidates.withColumn("__rn", F.row_number().over(order))
+    ranked = ranked.filter((F.col("__rn") > offset) & (F.col("__rn") <= offset + k))
+    return ranked.withColumn("rank", (F.col("__rn") - offset).cast("int")).drop("__rn")
+
+
+def top_k_l2(candidates: DataFrame, k: int, query_key: str = "query_id") -> DataFrame:
+    """Global answer from L2 candidates: the ``k`` smallest distances, ties by URL."""
+    order = Window.partitionBy(query_key).orderBy(
+        F.col("l2").asc(), F.col("image_url").asc(), F.col("title").asc_nulls_first()
+    )
+    ranked = candidates.withColumn("__rn", F.row_number().over(order)).filter(F.col("__rn") <= k)
+    return ranked.withColumn("rank", F.col("__rn").cast("int")).drop("__rn")

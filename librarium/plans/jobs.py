@@ -19,6 +19,7 @@ from librarium.operators import profile as pr
 from librarium.plans import catalogue as cat
 from librarium.plans import covers as _covers
 from librarium.plans import curation as cur
+from librarium.plans import search as _search
 from librarium.sources.dump import parse_delta_lines, read_delta_lines_with_header
 
 
@@ -301,3 +302,89 @@ def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, st
     while not resume_cover_embeddings(spark, curated, fetches, encoder_factory, state, out, buckets=buckets):
         pass
     return spark.read.parquet(out)
+
+
+# --- search ------------------------------------------------------------------------------------
+
+
+def _requests(spark, tables):
+    return table(spark, tables, "search_requests")
+
+
+def _covers_table(spark, tables):
+    return table(spark, tables, "cover_vectors")
+
+
+def search_request_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each search request can be searched, and why not."""
+    return _search.request_validation(_requests(spark, tables))
+
+
+def score_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable request scored against every usable corpus cover."""
+    return _search.score_pairs(_requests(spark, tables), _covers_table(spark, tables))
+
+
+def dedupe_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored pairs with equal title and score collapsed per request."""
+    return _search.dedupe_hits(_search.score_pairs(_requests(spark, tables), _covers_table(spark, tables)))
+
+
+def top_k_cosine(spark: SparkSession, tables: str) -> DataFrame:
+    """The four highest-cosine covers per request, no de-duplication."""
+    return _search.top_k_cosine(_requests(spark, tables), _covers_table(spark, tables), k=4, offset=0)
+
+
+def top_k_l2(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact three nearest collection covers by L2 per text request."""
+    return _search.top_k_l2(_requests(spark, tables), _covers_table(spark, tables), k=3)
+
+
+def attach_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact L2 hits with title, description and cover URL."""
+    return _search.attach_fields(_requests(spark, tables), _covers_table(spark, tables), k=3)
+
+
+def text_search_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """15 covers per text request by cosine, best hit skipped, duplicates removed."""
+    return _search.search_by_text(_requests(spark, tables), _covers_table(spark, tables), k=15, offset=1)
+
+
+def text_search_offset0(spark: SparkSession, tables: str) -> DataFrame:
+    """4 covers per text request by cosine, best hit kept, duplicates removed."""
+    return _search.search_by_text(_requests(spark, tables), _covers_table(spark, tables), k=4, offset=0)
+
+
+def image_search_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """15 covers per image request by cosine, best hit skipped, duplicates removed."""
+    return _search.search_by_image(_requests(spark, tables), _covers_table(spark, tables), k=15, offset=1)
+
+
+def nonempty_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Cover rows carrying a non-empty embedding."""
+    c = _covers_table(spark, tables)
+    return c.filter(F.col("image_embedding").isNotNull() & (F.size("image_embedding") > 0))
+
+
+def validate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cover row with the reason it cannot enter the vector collection, if any."""
+    from librarium.functions.vectors import title_reason, vector_reason
+
+    c = _covers_table(spark, tables)
+    reason = F.coalesce(vector_reason(F.col("image_embedding")), title_reason(F.col("title")))
+    return c.select("key", "isbn_single", "image_url", reason.alias("reason"))
+
+
+def dedupe_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """The search corpus with repeated covers (same title and vector) removed."""
+    from librarium.operators.corpus import dedupe_corpus as _dedupe
+
+    return _dedupe(_search.valid_corpus(_covers_table(spark, tables)))
+
+
+def vector_collection_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The vector collection rows with unique ids."""
+    from librarium.operators.corpus import collection_table
+
+    valid, _ = collection_table(_covers_table(spark, tables))
+    return valid
