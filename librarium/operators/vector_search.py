@@ -67,7 +67,7 @@ def _pack(df: DataFrame, vec_col: str, carry: Sequence[str], group: Sequence[str
             if rows:
                 yield pd.DataFrame(rows, columns=schema.fieldNames())
 
-    return df.select(*group, vec_col, *carry).mapInPandas(run, schema)
+    return df.select(*dict.fromkeys([*group, vec_col, *carry])).mapInPandas(run, schema)
 
 
 def _missing(x) -> bool:

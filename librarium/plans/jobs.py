@@ -388,3 +388,90 @@ def vector_collection_load(spark: SparkSession, tables: str) -> DataFrame:
 
     valid, _ = collection_table(_covers_table(spark, tables))
     return valid
+
+
+def embed_query_texts(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
+    """The supplied text encoder's vector for each text request (null when it cannot encode)."""
+    from librarium.operators.embedding import embed_texts
+
+    text_requests = _requests(spark, tables).filter(_search.request_mode() == "text")
+    return embed_texts(text_requests, encoder_factory, batch_size=batch_size)
+
+
+def embedding_csv_roundtrip(spark: SparkSession, tables: str, scratch: str | None = None) -> DataFrame:
+    """Cover vectors exported as CSV with comma-joined floats and parsed back."""
+    from librarium.functions.vectors import vector_to_string
+    from librarium.session import scratch_path
+    from librarium.sources.staged import read_embedding_csv, write_embedding_csv
+    from pyspark.sql import types as T
+
+    path = scratch or scratch_path(spark, "embedding-csv")
+    rows = _covers_table(spark, tables).filter(
+        F.col("image_embedding").isNotNull() & (F.size("image_embedding") > 0)
+        & ~F.exists("image_embedding", lambda x: x.isNull())
+    )
+    write_embedding_csv(rows.select("key", "isbn_single", "image_url", "image_embedding"), path)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in
+                           ("key", "isbn_single", "image_url", "image_embedding_str")])
+    back = read_embedding_csv(spark, path, schema)
+    return back.select("key", "isbn_single", "image_url", "image_embedding_str", "image_embedding")
+
+
+def dump_to_search_corpus(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
+    """Dump to vector collection: curate, embed the covers, validate and give ids."""
+    from librarium.operators.corpus import collection_table
+
+    curated = cur.recent_fiction(_dump(spark, tables))
+    embedded = _covers.cover_embeddings(curated, table(spark, tables, "cover_fetches"), encoder_factory, batch_size)
+    valid, _ = collection_table(embedded)
+    return valid
+
+
+# --- inverted-file index ------------------------------------------------------------------------
+
+
+def ivf_train(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0) -> DataFrame:
+    """Centroids of ``nlist`` L2 cells trained on the collection rows."""
+    from librarium.operators.ivf import train_centroids
+
+    return train_centroids(_search.collection_rows(_covers_table(spark, tables)), nlist=nlist, seed=seed)
+
+
+def ivf_assign(spark: SparkSession, tables: str, centroids: DataFrame | None = None) -> DataFrame:
+    """Every collection row filed under its nearest centroid (trained here when none is given)."""
+    from librarium.operators.ivf import assign_cells, centroid_matrix
+
+    rows = _search.collection_rows(_covers_table(spark, tables))
+    if centroids is None:
+        centroids = ivf_train(spark, tables)
+    return assign_cells(rows, centroid_matrix(centroids)).select("image_url", "isbn_single", "title", "cell_id")
+
+
+def ivf_build(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0) -> DataFrame:
+    """The collection rows with their cell after training the index."""
+    from librarium.plans.index import build_index
+
+    _, assigned = build_index(_covers_table(spark, tables), nlist, seed)
+    return assigned.select("image_url", "isbn_single", "cell_id")
+
+
+def ivf_search(spark: SparkSession, tables: str, nprobe: int = 16, nlist: int = 768) -> DataFrame:
+    """Top three hits per text request among the ``nprobe`` nearest cells."""
+    from librarium.plans.index import build_index, ivf_search as _ivf_search
+
+    centroids, assigned = build_index(_covers_table(spark, tables), nlist)
+    return _ivf_search(_requests(spark, tables), assigned, centroids, 3, nprobe)
+
+
+def ivf_recall(spark: SparkSession, tables: str, nlist: int = 768) -> DataFrame:
+    """Recall@3 of the indexed search against exact search for several probe counts."""
+    from librarium.plans.index import ivf_recall as _ivf_recall
+
+    return _ivf_recall(_requests(spark, tables), _covers_table(spark, tables), nlist=nlist)
+
+
+def indexed_search(spark: SparkSession, tables: str, nprobe: int = 64) -> DataFrame:
+    """Titles of the three nearest covers per text request through the index."""
+    from librarium.plans.index import indexed_search as _indexed
+
+    return _indexed(_requests(spark, tables), _covers_table(spark, tables), nprobe=nprobe)
