@@ -38,25 +38,42 @@ def merge_revisions(dump: DataFrame, delta: DataFrame, keep_type: str | None = E
     on the order in which delta files are applied, and applying the same lines
     again changes nothing.
     """
-    base = dump.filter(F.col("revision").isNotNull()).select(
+    return _winners(dump_candidates(dump).unionByName(delta_candidates(delta)), keep_type)
+
+
+# Fields of a revision in the order that decides which revision wins.
+WINNER_FIELDS = ("revision", "last_modified", "src", "file_name", "line_no", "json_column", "type")
+
+
+def dump_candidates(dump: DataFrame) -> DataFrame:
+    """``key, __w``: each dump row with a revision as a candidate (source 0, no file position)."""
+    return dump.filter(F.col("revision").isNotNull()).select(
         "key",
         F.struct(
-            "revision",
-            "last_modified",
-            F.lit(0).alias("src"),
-            F.lit(None).cast("string").alias("file_name"),
-            F.lit(None).cast("long").alias("line_no"),
-            "json_column",
-            "type",
+            "revision", "last_modified", F.lit(0).alias("src"), F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("long").alias("line_no"), "json_column", "type",
         ).alias("__w"),
     )
-    fresh = delta.select(
+
+
+def delta_candidates(delta: DataFrame) -> DataFrame:
+    """``key, __w``: each good delta line as a candidate (source 1, with its file position)."""
+    return delta.select(
         "key",
-        F.struct(
-            "revision", "last_modified", F.lit(1).alias("src"), "file_name", "line_no", "json_column", "type"
-        ).alias("__w"),
+        F.struct("revision", "last_modified", F.lit(1).alias("src"), "file_name", "line_no", "json_column",
+                 "type").alias("__w"),
     )
-    return _winners(base.unionByName(fresh), keep_type)
+
+
+def stored_candidates(state: DataFrame) -> DataFrame:
+    """``key, __w`` from a table of winners that keeps every ordering field."""
+    return state.select("key", F.struct(*WINNER_FIELDS).alias("__w"))
+
+
+def winners_with_order(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of each key with all its ordering fields (every type kept)."""
+    won = candidates.groupBy("key").agg(F.max("__w").alias("__w"))
+    return won.select("key", *[F.col(f"__w.{f}").alias(f) for f in WINNER_FIELDS])
 
 
 def _winners(candidates: DataFrame, keep_type: str | None) -> DataFrame:

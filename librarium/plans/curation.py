@@ -29,18 +29,19 @@ def english_editions(dump: DataFrame) -> DataFrame:
     return ed.filter_language(ed.project_editions(dump))
 
 
-def curate(editions: DataFrame, min_pages: int = 100, min_year: int = 2010, whole_word: bool = False) -> DataFrame:
+def curate(editions: DataFrame, min_pages: int = 100, min_year: int = 2010, whole_word: bool = False,
+           keep=()) -> DataFrame:
     """Apply the six curation conditions to projected editions.
 
-    Columns: the ten edition fields, ``number_of_pages`` as the parsed int,
-    then ``year``.
+    Columns: ``keep`` columns, the ten edition fields (``number_of_pages`` as
+    the parsed int), then ``year``.
     """
     df = ed.filter_language(editions)
     df = ed.exclude_subjects(df, ("juvenile", "children"))
     df = ed.require_subject(df, "fiction", whole_word=whole_word)
     df = ed.filter_min_pages(df, min_pages)
     df = ed.filter_min_year(df, min_year)
-    return df.select(*EDITION_FIELDS, "year")
+    return df.select(*keep, *EDITION_FIELDS, "year")
 
 
 def recent_fiction(dump: DataFrame, min_pages: int = 100, min_year: int = 2010, whole_word: bool = False) -> DataFrame:
