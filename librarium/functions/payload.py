@@ -43,7 +43,8 @@ def _parse_wrapped(json_text: Column) -> Column:
 
 
 # An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) not
-# preceded by a backslash.  Spark's JSON writer emits these when it renders nested values.
+# preceded by a backslash.  Spark's JSON writer emits these, with upper-case hex digits,
+# when it renders nested values.
 _SURROGATE_PAIR = r"(?<!\\)\\u(D[89ABab][0-9A-Fa-f]{2})\\u(D[C-Fc-f][0-9A-Fa-f]{2})"
 
 
@@ -56,7 +57,7 @@ def _plain_supplementary(text: Column) -> Column:
     )
     joined = F.array_join(F.zip_with(parts, chars, lambda p, c: F.concat(p, F.coalesce(c, F.lit("")))), "")
     nested = text.startswith("{") | text.startswith("[")
-    return F.when(nested & text.rlike(_SURROGATE_PAIR), joined).otherwise(text)
+    return F.when(nested & text.contains("\\uD"), joined).otherwise(text)
 
 
 def _object_of(parsed: Column) -> Column:
