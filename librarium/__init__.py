@@ -17,4 +17,22 @@ Every function takes and returns DataFrames (or Columns); none collects a
 table to the driver.
 """
 
+import sys
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    The batch functions run by ``mapInPandas`` and ``applyInPandas`` then
+    carry their own code, so executors need no installed copy of the package.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

@@ -183,7 +183,7 @@ def block_scores(
     corpus: DataFrame, queries: DataFrame, metric: str, *, want: int = 0, dedupe_on: str | None = None,
     vec_col: str = "image_embedding", query_vec_col: str = "query_embedding", query_key: str = "query_id",
     carry: Sequence[str] = ("image_url", "title"), corpus_block: int = 4096, query_block: int = 1024,
-    join_on: str | None = None, broadcast_bytes: int = 256 << 20,
+    join_on: str | None = None, broadcast_bytes: int = 256 << 20, size: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Score query blocks against corpus blocks.
 
@@ -196,8 +196,10 @@ def block_scores(
     columns, ``cos_sim`` and ``l2`` (the unused one null).
     """
     carry = list(dict.fromkeys(["image_url", *carry]))
-    size = queries.agg(F.count("*").alias("n"), F.max(F.size(query_vec_col)).alias("d")).first()
-    n_queries, dim = size["n"], size["d"] or 0
+    if size is None:
+        found = queries.agg(F.count("*").alias("n"), F.max(F.size(query_vec_col)).alias("d")).first()
+        size = (found["n"], found["d"] or 0)
+    n_queries, dim = size
     if n_queries == 0:
         return _empty(corpus, carry, query_key)
     blocks = max(1, math.ceil(n_queries / query_block))

@@ -1,9 +1,17 @@
 import os
 import tempfile
 
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import tests
+
+# Test encoders are defined in this package; send their code with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[tests.__name__])
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
