@@ -119,12 +119,9 @@ def recent_fiction_current(spark: SparkSession, tables: str) -> DataFrame:
     return cat.recent_fiction_current(_dump(spark, tables))
 
 
-def staged_csv_roundtrip(spark: SparkSession, tables: str, scratch: str | None = None) -> DataFrame:
-    """Recent fiction written as headed CSV shards and read back with its explicit schema."""
-    from librarium.session import scratch_path
-
-    path = scratch or scratch_path(spark, "staged-recent-fiction")
-    cur.stage_recent_fiction(_dump(spark, tables), path, shards=8)
+def staged_csv_roundtrip(spark: SparkSession, tables: str, path: str, shards: int = 500) -> DataFrame:
+    """Recent fiction written as ``shards`` headed CSV files at ``path`` and read back with its schema."""
+    cur.stage_recent_fiction(_dump(spark, tables), path, shards=shards)
     return cur.read_curated(spark, path)
 
 
@@ -286,13 +283,16 @@ def cover_embeddings(spark: SparkSession, tables: str, encoder_factory, batch_si
     return _covers.cover_embeddings(curated, table(spark, tables, "cover_fetches"), encoder_factory, batch_size)
 
 
-def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, state_dir: str | None = None,
+def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, state_dir: str,
                            stops: int = 2, buckets: int = 4) -> DataFrame:
-    """The embedding table built by a run that is stopped ``stops`` times and restarted."""
+    """The embedding table built by a run that is stopped ``stops`` times and restarted.
+
+    ``state_dir`` holds the run's stored bytes, embeddings and failures, and
+    the final table (``<state_dir>/final``).
+    """
     from librarium.plans.resume import resume_cover_embeddings
-    from librarium.session import scratch_path
 
-    state = state_dir or scratch_path(spark, "cover-embedding-run")
+    state = state_dir
     out = f"{state}/final"
     curated = cur.recent_fiction(_dump(spark, tables))
     fetches = table(spark, tables, "cover_fetches")
@@ -382,12 +382,22 @@ def dedupe_corpus(spark: SparkSession, tables: str) -> DataFrame:
     return _dedupe(_search.valid_corpus(_covers_table(spark, tables)))
 
 
-def vector_collection_load(spark: SparkSession, tables: str) -> DataFrame:
-    """The vector collection rows with unique ids."""
+def vector_collection_load(spark: SparkSession, tables: str, path: str | None = None,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """The vector collection rows with unique ids.
+
+    With ``path``, the collection there is dropped and recreated, rejected rows
+    go to ``quarantine_path`` with their reason, the ids are checked for
+    uniqueness, and the written table is returned.
+    """
     from librarium.operators.corpus import collection_table
+    from librarium.sources.collection import write_vector_collection
 
-    valid, _ = collection_table(_covers_table(spark, tables))
-    return valid
+    valid, rejected = collection_table(_covers_table(spark, tables))
+    if path is None:
+        return valid
+    write_vector_collection(spark, valid, path, rejected, quarantine_path)
+    return spark.read.parquet(path)
 
 
 def embed_query_texts(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
@@ -398,14 +408,11 @@ def embed_query_texts(spark: SparkSession, tables: str, encoder_factory, batch_s
     return embed_texts(text_requests, encoder_factory, batch_size=batch_size)
 
 
-def embedding_csv_roundtrip(spark: SparkSession, tables: str, scratch: str | None = None) -> DataFrame:
-    """Cover vectors exported as CSV with comma-joined floats and parsed back."""
-    from librarium.functions.vectors import vector_to_string
-    from librarium.session import scratch_path
+def embedding_csv_roundtrip(spark: SparkSession, tables: str, path: str) -> DataFrame:
+    """Cover vectors exported as CSV at ``path`` with comma-joined floats and parsed back."""
     from librarium.sources.staged import read_embedding_csv, write_embedding_csv
     from pyspark.sql import types as T
 
-    path = scratch or scratch_path(spark, "embedding-csv")
     rows = _covers_table(spark, tables).filter(
         F.col("image_embedding").isNotNull() & (F.size("image_embedding") > 0)
         & ~F.exists("image_embedding", lambda x: x.isNull())
@@ -417,14 +424,13 @@ def embedding_csv_roundtrip(spark: SparkSession, tables: str, scratch: str | Non
     return back.select("key", "isbn_single", "image_url", "image_embedding_str", "image_embedding")
 
 
-def dump_to_search_corpus(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
-    """Dump to vector collection: curate, embed the covers, validate and give ids."""
-    from librarium.operators.corpus import collection_table
+def dump_to_search_corpus(spark: SparkSession, tables: str, encoder_factory, root: str, batch_size: int = 64,
+                          shards: int = 500) -> DataFrame:
+    """Dump to vector collection, each stage written below ``root``; returns the collection."""
+    from librarium.plans.corpus import build_search_corpus
 
-    curated = cur.recent_fiction(_dump(spark, tables))
-    embedded = _covers.cover_embeddings(curated, table(spark, tables, "cover_fetches"), encoder_factory, batch_size)
-    valid, _ = collection_table(embedded)
-    return valid
+    return build_search_corpus(spark, _dump(spark, tables), table(spark, tables, "cover_fetches"), encoder_factory,
+                               root, batch_size=batch_size, shards=shards)
 
 
 # --- inverted-file index ------------------------------------------------------------------------

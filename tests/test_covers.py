@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from librarium.operators import covers as cv
@@ -65,3 +66,30 @@ def test_latest_fetch_is_one_row_per_url(spark, tables):
     latest = cv.latest_fetches(fetches)
     assert latest.count() == fetches.select("url").distinct().count()
     assert latest.filter(F.col("ok") & (F.col("status") != 200)).count() == 0
+
+
+class Tiled:
+    """512 values: the mean colour repeated, a stand-in with the collection's vector length."""
+
+    def __call__(self, images):
+        return [np.resize(img.reshape(-1, 3).mean(axis=0).astype(np.float32), 512) for img in images]
+
+
+def tiled_factory():
+    return Tiled()
+
+
+def test_dump_to_collection_stages_and_limits(spark, tables, scratch):
+    from librarium.plans.corpus import build_search_corpus
+
+    folder = tables["sf0.01"]
+    dump, fetches = jobs.table(spark, folder, "edition_dump"), jobs.table(spark, folder, "cover_fetches")
+    loaded = build_search_corpus(spark, dump, fetches, tiled_factory, os.path.join(scratch, "a"), shards=4)
+    embedded = covers.cover_embeddings(curation.recent_fiction(dump), fetches, tiled_factory)
+    expected = embedded.filter(F.col("title").isNotNull() & (F.octet_length("title") <= 500)).count()
+    assert loaded.count() == expected > 0
+    assert loaded.select("id").distinct().count() == expected
+    for stage in ("staged", "embeddings", "failures", "collection", "rejected"):
+        assert os.path.isdir(os.path.join(scratch, "a", stage))
+    short = build_search_corpus(spark, dump, fetches, mean_colour_factory, os.path.join(scratch, "b"), shards=4)
+    assert short.count() == 0
