@@ -209,12 +209,21 @@ def block_scores(
                     "__qv", [query_key], group, query_block, "q_")
     cgroup = [join_on] if join_on else []
     cpacked = _pack(corpus.withColumnRenamed(vec_col, "__cv"), "__cv", carry, cgroup, corpus_block, "c_")
+    small = n_queries * dim * 4 <= broadcast_bytes
     if join_on:
         keys = [join_on]
     else:
         cpacked = cpacked.withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         keys = ["__qb"]
-    if n_queries * dim * 4 <= broadcast_bytes:
+        if not small:
+            # Spread the block join over a grid of (query block, corpus group) so it is not
+            # limited to one reducer per query block: corpus blocks go to one group each and
+            # every query block is copied to every group.
+            groups = max(1, int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")) // blocks)
+            cpacked = cpacked.withColumn("__cg", F.pmod(F.xxhash64("c_mat"), F.lit(groups)).cast("int"))
+            qpacked = qpacked.withColumn("__cg", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+            keys = ["__qb", "__cg"]
+    if small:
         qpacked = F.broadcast(qpacked)
     joined = cpacked.join(qpacked, keys)
     fields = {f.name: f.dataType for f in corpus.schema.fields}

@@ -20,6 +20,7 @@ from librarium.functions.text import COVER_URL_TEMPLATE, cover_url, cover_url_sq
 from librarium.operators import covers as cv
 from librarium.operators.editions import ISBN_CARRIED, explode_isbns
 from librarium.operators.embedding import embed_images
+from librarium.operators.joins import salted_join
 from librarium.sources.staged import write_embedding_csv
 
 EMBEDDING_COLUMNS = ISBN_CARRIED + ("isbn_single", "image_url", "image_embedding")
@@ -84,12 +85,19 @@ def embedded_covers(latest: DataFrame, encoder_factory: Callable, batch_size: in
 
 
 def cover_embeddings(curated: DataFrame, fetches: DataFrame, encoder_factory: Callable, batch_size: int = 64,
-                     decoder=None) -> DataFrame:
-    """One row per curated ISBN whose cover is real, with its embedding; repeats stay repeated."""
+                     decoder=None, hot_rows: int = 100_000) -> DataFrame:
+    """One row per curated ISBN whose cover is real, with its embedding; repeats stay repeated.
+
+    The ISBN rows are joined to the per-URL embeddings with hot URLs (more
+    than ``hot_rows`` ISBN rows, such as a shared placeholder ISBN) salted
+    across tasks.
+    """
     work = cover_work_list(curated)
     _, latest = needed_fetches(work, fetches)
     vectors = embedded_covers(latest, encoder_factory, batch_size, decoder)
-    joined = work.join(vectors, work["image_url"] == vectors["url"])
+    counts = cover_url_list(work).select(F.col("image_url").alias("key"), F.col("n_rows").alias("n"))
+    joined = salted_join(work, vectors, "image_url", "url", counts, hot_rows=hot_rows,
+                         order_cols=("key", "isbn_pos", "isbn_single"))
     return joined.select(*EMBEDDING_COLUMNS)
 
 

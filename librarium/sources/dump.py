@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from librarium.functions.payload import parse_json_object
+from librarium.operators.joins import join_small
 
 DUMP_SCHEMA = T.StructType(
     [
@@ -55,16 +56,16 @@ def _drop_cr(col: str) -> Column:
 
 
 def split_delta_lines(lines: DataFrame) -> DataFrame:
-    """Split raw delta lines and give each a rejection ``reason`` (null for a good line).
+    """Split raw delta lines and give each a rejection ``reason`` (null for a good line); the raw ``line`` is kept.
 
     A good line splits into exactly five fields with a non-empty type and key,
     an integer revision, an ISO-8601 local date-time and one JSON object.  One
     leading byte-order mark and one trailing carriage return are dropped first.
     """
-    no_bom = F.when(F.substring("line", 1, 1) == "﻿", F.expr("substring(line, 2)")).otherwise(F.col("line"))
-    df = lines.select("file_name", "line_no", no_bom.alias("__l"))
-    df = df.select("file_name", "line_no", _drop_cr("__l").alias("__l"))
-    df = df.select("file_name", "line_no", F.split("__l", "\t", -1).alias("__f"))
+    no_bom = F.when(F.substring("line", 1, 1) == "\ufeff", F.expr("substring(line, 2)")).otherwise(F.col("line"))
+    df = lines.select("file_name", "line_no", "line", no_bom.alias("__l"))
+    df = df.select("file_name", "line_no", "line", _drop_cr("__l").alias("__l"))
+    df = df.select("file_name", "line_no", "line", F.split("__l", "\t", -1).alias("__f"))
     f = lambda i: F.try_element_at("__f", F.lit(i))
     rev_text, ts_text = f(3), f(4)
     revision = F.when(rev_text.rlike(_INT), rev_text.try_cast("int"))
@@ -72,6 +73,7 @@ def split_delta_lines(lines: DataFrame) -> DataFrame:
     df = df.select(
         "file_name",
         "line_no",
+        "line",
         F.size("__f").alias("__n"),
         f(1).alias("type"),
         f(2).alias("key"),
@@ -101,12 +103,7 @@ def parse_delta_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = split.filter(F.col("reason").isNull()).select(
         "file_name", "line_no", "type", "key", "revision", "last_modified", "json_column"
     )
-    rejected = (
-        split.filter(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "reason")
-        .join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"], "left")
-        .select("file_name", "line_no", "line", "reason")
-    )
+    rejected = split.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return good, rejected
 
 
@@ -120,11 +117,12 @@ def read_delta_lines_with_header(lines: DataFrame) -> DataFrame:
     the calendar date its field starts with, if any.
 
     The first line number of each file comes from a grouped minimum, which
-    Spark pre-aggregates before the shuffle, so a very large file costs no more
-    than a small one.
+    Spark pre-aggregates before the shuffle; that one-row-per-file table is
+    broadcast back to the lines (after a size check), so a file holding most
+    of the lines never lands on one reducer.
     """
     firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("__first"))
-    body = lines.join(firsts, "file_name").filter(F.col("line_no") != F.col("__first"))
+    body = join_small(lines, firsts, "file_name").filter(F.col("line_no") != F.col("__first"))
     body = body.select(_drop_cr("line").alias("__l"))
     body = body.filter(F.trim("__l") != "")
     body = body.select(F.split("__l", "\t", -1).alias("__f"))

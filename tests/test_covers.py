@@ -93,3 +93,14 @@ def test_dump_to_collection_stages_and_limits(spark, tables, scratch):
         assert os.path.isdir(os.path.join(scratch, "a", stage))
     short = build_search_corpus(spark, dump, fetches, mean_colour_factory, os.path.join(scratch, "b"), shards=4)
     assert short.count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from librarium.operators.joins import salted_join
+
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)], "id int, k string")
+    small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(7)], "key2 string, v double")
+    counts = big.groupBy(F.col("k").alias("key")).agg(F.count("*").alias("n"))
+    salted = salted_join(big, small, "k", "key2", counts, hot_rows=50, salts=8, order_cols=("id",))
+    plain = big.join(small, big["k"] == small["key2"])
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())

@@ -66,8 +66,8 @@ def _brute(corpus_rows, query_rows, k, offset, metric):
     return out
 
 
-@pytest.mark.parametrize("corpus_block,query_block", [(7, 3), (64, 2), (1000, 1000)])
-def test_matches_brute_force(spark, corpus_block, query_block):
+@pytest.mark.parametrize("corpus_block,query_block,broadcast_bytes", [(7, 3, 1 << 28), (64, 2, 0), (1000, 1000, 1 << 28)])
+def test_matches_brute_force(spark, corpus_block, query_block, broadcast_bytes):
     rng = np.random.default_rng(11)
     centers = rng.normal(size=(5, 16)) * 4
     corpus_rows = []
@@ -81,16 +81,18 @@ def test_matches_brute_force(spark, corpus_block, query_block):
     queries = spark.createDataFrame(query_rows, "query_id long, query_embedding array<float>")
     f32 = [(a, b, np.asarray(c, dtype=np.float32).tolist()) for a, b, c in corpus_rows]
     cand = vs.block_scores(corpus, queries, vs.COSINE, want=6, dedupe_on="title", corpus_block=corpus_block,
-                           query_block=query_block)
+                           query_block=query_block, broadcast_bytes=broadcast_bytes)
     got = {}
     for r in vs.top_k_cosine(cand, 5, 1, dedupe_on="title").orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["image_url"])
     assert got == _brute(f32, query_rows, 5, 1, "cos")
-    cand = vs.block_scores(corpus, queries, vs.L2, want=4, corpus_block=corpus_block, query_block=query_block)
+    cand = vs.block_scores(corpus, queries, vs.L2, want=4, corpus_block=corpus_block, query_block=query_block,
+                           broadcast_bytes=broadcast_bytes)
     got = {}
     for r in vs.top_k_l2(cand, 4).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["image_url"])
     assert got == _brute(f32, query_rows, 4, 0, "l2")
-    pairs = vs.block_scores(corpus, queries, vs.PAIRS, corpus_block=corpus_block, query_block=query_block)
+    pairs = vs.block_scores(corpus, queries, vs.PAIRS, corpus_block=corpus_block, query_block=query_block,
+                            broadcast_bytes=broadcast_bytes)
     assert pairs.count() == len(corpus_rows) * len(query_rows)
     assert pairs.filter(F.col("l2") < 0).count() == 0
