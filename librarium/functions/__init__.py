@@ -16,7 +16,9 @@ from librarium.functions.text import (
     parse_pages,
 )
 from librarium.functions.vectors import (
+    cosine_similarity,
     has_bad_element,
+    l2_squared,
     parse_vector_string,
     vector_reason,
     vector_to_string,
@@ -25,10 +27,12 @@ from librarium.functions.vectors import (
 __all__ = [
     "EDITION_FIELDS",
     "COVER_URL_TEMPLATE",
+    "cosine_similarity",
     "cover_url",
     "edition_columns",
     "extract_year",
     "has_bad_element",
+    "l2_squared",
     "mentions",
     "mentions_word",
     "parse_json_object",

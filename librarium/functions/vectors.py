@@ -32,6 +32,26 @@ def title_reason(title: Column, max_bytes: int = COLLECTION_MAX_TITLE_BYTES) ->
     )
 
 
+def cosine_similarity(a: Column, b: Column) -> Column:
+    """Cosine similarity of two vectors in double precision; 0 when either norm is 0.
+
+    A per-row SQL expression for scoring a few pairs (for example in a
+    ``SELECT``); bulk search uses the block scorer in
+    :mod:`librarium.operators.vector_search` instead.
+    """
+    pairs = F.arrays_zip(a.cast("array<double>").alias("x"), b.cast("array<double>").alias("y"))
+    dot = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["x"] * p["y"])
+    na = F.sqrt(F.aggregate(a.cast("array<double>"), F.lit(0.0), lambda acc, x: acc + x * x))
+    nb = F.sqrt(F.aggregate(b.cast("array<double>"), F.lit(0.0), lambda acc, x: acc + x * x))
+    return F.when((na * nb) > 0, dot / (na * nb)).when(a.isNotNull() & b.isNotNull(), F.lit(0.0))
+
+
+def l2_squared(a: Column, b: Column) -> Column:
+    """Sum of squared element differences in double precision."""
+    pairs = F.arrays_zip(a.cast("array<double>").alias("x"), b.cast("array<double>").alias("y"))
+    return F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + (p["x"] - p["y"]) * (p["x"] - p["y"]))
+
+
 def vector_to_string(vec: Column) -> Column:
     """The vector as decimal text joined by commas, each value reading back to the same float."""
     return F.concat_ws(",", vec.cast("array<string>"))

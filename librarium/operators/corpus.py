@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from librarium.functions.vectors import COLLECTION_DIM, COLLECTION_MAX_TITLE_BYTES, title_reason, vector_reason
 
 
+def drop_empty_embeddings(df: DataFrame, col: str = "image_embedding") -> DataFrame:
+    """Keep rows whose vector is non-null with at least one element; values are not checked here."""
+    return df.filter(F.col(col).isNotNull() & (F.size(col) > 0))
+
+
+def validate_vectors(covers: DataFrame, dim: int = COLLECTION_DIM,
+                     max_title_bytes: int = COLLECTION_MAX_TITLE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejected)`` against the collection's limits; ``rejected`` carries the first failing ``reason``."""
+    reason = F.coalesce(vector_reason(F.col("image_embedding"), dim), title_reason(F.col("title"), max_title_bytes))
+    flagged = covers.withColumn("reason", reason)
+    return flagged.filter(F.col("reason").isNull()).drop("reason"), flagged.filter(F.col("reason").isNotNull())
+
+
 def dedupe_corpus(corpus: DataFrame) -> DataFrame:
     """One row per (title, vector): the one with the smallest ``image_url``, then ``key``, then ``isbn_single``.
 
@@ -32,10 +45,5 @@ def collection_table(covers: DataFrame, dim: int = COLLECTION_DIM,
     gives the same ids when a task is retried.  ``rejected`` keeps the other
     rows with their ``reason``.
     """
-    reason = F.coalesce(vector_reason(F.col("image_embedding"), dim), title_reason(F.col("title"), max_title_bytes))
-    flagged = covers.withColumn("reason", reason)
-    valid = flagged.filter(F.col("reason").isNull()).select(
-        F.monotonically_increasing_id().alias("id"), "title", "image_embedding"
-    )
-    rejected = flagged.filter(F.col("reason").isNotNull())
-    return valid, rejected
+    valid, rejected = validate_vectors(covers, dim, max_title_bytes)
+    return valid.select(F.monotonically_increasing_id().alias("id"), "title", "image_embedding"), rejected

@@ -18,6 +18,18 @@ from pyspark.sql import types as T
 
 from librarium.operators.imagecodec import decode_image
 
+FETCH_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
@@ -51,6 +63,41 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
+def fetch_covers(urls: DataFrame, fetcher_factory: Callable, attempt: int = 1, url_col: str = "image_url",
+                 tasks: int | None = None) -> DataFrame:
+    """Download each distinct URL once with a supplied fetcher; returns rows in the fetch-log layout.
+
+    ``fetcher_factory()`` is called once per task and returns ``fetch(url) ->
+    (status, content_type, content)``; an exception is recorded as ``error``
+    with a null status, and the job continues.  URLs are made distinct first
+    and spread over ``tasks`` partitions, which also bounds how many requests
+    run at once.  Downloads have side effects, so callers should store the
+    result (for example append it to the fetch log) before using it further.
+    """
+    import datetime
+
+    distinct = urls.select(F.col(url_col).alias("url")).filter(F.col("url").isNotNull()).distinct()
+    if tasks:
+        distinct = distinct.repartition(tasks, "url")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fetch = fetcher_factory()
+        for batch in batches:
+            rows = []
+            for url in batch["url"]:
+                when = datetime.datetime.now()
+                try:
+                    status, content_type, content = fetch(url)
+                    rows.append((url, attempt, when, status, content_type, content, None))
+                except Exception as exc:
+                    rows.append((url, attempt, when, None, None, None, f"{type(exc).__name__}: {exc}"))
+            frame = pd.DataFrame(rows, columns=FETCH_LOG_SCHEMA.fieldNames())
+            frame["status"] = frame["status"].astype("Int32")
+            yield frame
+
+    return distinct.mapInPandas(run, FETCH_LOG_SCHEMA)
+
+
 def _decoder_batches(decoder: Callable[[bytes], tuple]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,7 +145,7 @@ def decode_covers(latest: DataFrame, decoder: Callable[[bytes], tuple] | None =
     return decoded.filter(F.col("decode_error").isNull()).select("url", "width", "height", "rgb")
 
 
-def real_covers(decoded: DataFrame) -> DataFrame:
+def drop_placeholder_covers(decoded: DataFrame) -> DataFrame:
     """Drop the 1x1 placeholder images served for unknown ISBNs; 1x2 and 2x1 stay."""
     return decoded.filter(~((F.col("width") == 1) & (F.col("height") == 1)))
 

@@ -79,7 +79,7 @@ def refetch_candidates(work: DataFrame, fetches: DataFrame, decoder=None) -> Dat
 
 def embedded_covers(latest: DataFrame, encoder_factory: Callable, batch_size: int = 64, decoder=None) -> DataFrame:
     """``url, image_embedding`` for every real cover among the latest downloads; empty vectors dropped."""
-    real = cv.real_covers(cv.decode_covers(latest, decoder))
+    real = cv.drop_placeholder_covers(cv.decode_covers(latest, decoder))
     embedded = embed_images(real, encoder_factory, batch_size=batch_size)
     return embedded.filter(F.size("image_embedding") > 0)
 

@@ -258,7 +258,7 @@ def decode_covers(spark: SparkSession, tables: str) -> DataFrame:
 def placeholder_covers(spark: SparkSession, tables: str) -> DataFrame:
     """URLs whose latest download is a real cover (decodable and not 1x1), with its size."""
     decoded = _cv.decode_covers(_cv.latest_fetches(table(spark, tables, "cover_fetches")))
-    return _cv.real_covers(decoded).select("url", "width", "height")
+    return _cv.drop_placeholder_covers(decoded).select("url", "width", "height")
 
 
 def cover_fetch_errors(spark: SparkSession, tables: str) -> DataFrame:

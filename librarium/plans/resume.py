@@ -88,7 +88,7 @@ def resume_cover_embeddings(
                 .alias("reason"),
             )
             bad.filter(F.col("reason").isNotNull()).write.mode("append").parquet(failures_path)
-            real = cv.real_covers(_store(spark, bodies_path, _BODY_SCHEMA).join(to_embed.select("url"), "url", "left_semi")
+            real = cv.drop_placeholder_covers(_store(spark, bodies_path, _BODY_SCHEMA).join(to_embed.select("url"), "url", "left_semi")
                                   .transform(lambda d: cv.decode_covers(d.withColumn("ok", F.lit(True)), decoder)))
             embed_images(real, encoder_factory, batch_size=batch_size).write.mode("append").parquet(vectors_path)
             rounds += 1

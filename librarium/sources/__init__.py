@@ -9,8 +9,10 @@ from librarium.sources.dump import (
 )
 from librarium.sources.staged import (
     read_embedding_csv,
+    read_embeddings,
     read_staged_csv,
     write_embedding_csv,
+    write_embeddings,
     write_report,
     write_sharded,
 )
@@ -22,9 +24,11 @@ __all__ = [
     "read_delta_lines_with_header",
     "read_dump",
     "read_embedding_csv",
+    "read_embeddings",
     "read_staged_csv",
     "split_delta_lines",
     "write_embedding_csv",
+    "write_embeddings",
     "write_report",
     "write_sharded",
     "write_vector_collection",

@@ -76,3 +76,22 @@ def read_embedding_csv(
     """
     df = read_staged_csv(spark, path, schema)
     return df.withColumn(vector_col, parse_vector_string(F.col(f"{vector_col}_str")))
+
+
+def write_embeddings(df: DataFrame, path: str, fmt: str = "csv", vector_col: str = "image_embedding",
+                     mode: str = "errorifexists") -> None:
+    """Write an embedding table: CSV with the vector as comma-joined text, or any other format as is."""
+    if fmt == "csv":
+        write_embedding_csv(df, path, vector_col, mode)
+    else:
+        df.write.mode(mode).format(fmt).save(path)
+
+
+def read_embeddings(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None,
+                    vector_col: str = "image_embedding") -> DataFrame:
+    """Load a search corpus: Parquet (or another typed format) as is, or an embedding CSV parsed back."""
+    if fmt == "csv":
+        if schema is None:
+            raise ValueError("reading an embedding CSV needs its schema")
+        return read_embedding_csv(spark, path, schema, vector_col)
+    return spark.read.format(fmt).load(path)

@@ -42,7 +42,7 @@ def start_cover_embedding_stream(spark: SparkSession, fetches: DataFrame, encode
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = cv.latest_fetches(batch)
-        vectors = embed_images(cv.real_covers(cv.decode_covers(latest)), encoder_factory, batch_size=batch_size)
+        vectors = embed_images(cv.drop_placeholder_covers(cv.decode_covers(latest)), encoder_factory, batch_size=batch_size)
         fresh = latest.join(vectors, "url", "left").select(*_STATE_COLUMNS)
         current = read_latest(spark, table_root)
         candidates = fresh if current is None else current.unionByName(fresh)

@@ -104,3 +104,28 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_join(big, small, "k", "key2", counts, hot_rows=50, salts=8, order_cols=("id",))
     plain = big.join(small, big["k"] == small["key2"])
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+class DictFetcher:
+    """Serves bodies from a dictionary; unknown URLs raise, like a transport error."""
+
+    bodies = {"u/a.jpg": (200, "image/gif", b"GIF89a-made-up-body"), "u/b.jpg": (404, "text/html", b"<html>no</html>")}
+
+    def __call__(self, url):
+        if url not in self.bodies:
+            raise TimeoutError("read timed out")
+        return self.bodies[url]
+
+
+def dict_fetcher_factory():
+    return DictFetcher()
+
+
+def test_fetch_covers_once_per_url_and_records_errors(spark):
+    from librarium.operators.covers import fetch_covers
+
+    urls = spark.createDataFrame([("u/a.jpg",), ("u/a.jpg",), ("u/b.jpg",), ("u/c.jpg",), (None,)], "image_url string")
+    log = {r["url"]: r for r in fetch_covers(urls, dict_fetcher_factory, tasks=2).collect()}
+    assert set(log) == {"u/a.jpg", "u/b.jpg", "u/c.jpg"}
+    assert log["u/a.jpg"]["status"] == 200 and log["u/b.jpg"]["status"] == 404
+    assert log["u/c.jpg"]["status"] is None and "timed out" in log["u/c.jpg"]["error"]

@@ -96,3 +96,16 @@ def test_matches_brute_force(spark, corpus_block, query_block, broadcast_bytes):
                             broadcast_bytes=broadcast_bytes)
     assert pairs.count() == len(corpus_rows) * len(query_rows)
     assert pairs.filter(F.col("l2") < 0).count() == 0
+
+
+def test_column_scores_match_block_scores(spark):
+    from librarium.functions.vectors import cosine_similarity, l2_squared
+
+    corpus, queries = small_frames(spark)
+    pairs = corpus.crossJoin(queries).select(
+        "image_url", cosine_similarity(F.col("image_embedding"), F.col("query_embedding")).alias("c"),
+        l2_squared(F.col("image_embedding"), F.col("query_embedding")).alias("d"))
+    got = {r["image_url"]: (r["c"], r["d"]) for r in pairs.collect()}
+    blocks = {r["image_url"]: (r["cos_sim"], r["l2"]) for r in vs.block_scores(corpus, queries, vs.PAIRS).collect()}
+    for url, (c, d) in blocks.items():
+        assert got[url][0] == pytest.approx(c, abs=1e-12) and got[url][1] == pytest.approx(d)
