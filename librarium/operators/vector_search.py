@@ -78,14 +78,14 @@ def _matrix(buf: bytes, n: int, dim: int) -> np.ndarray:
     return np.frombuffer(buf, dtype=np.float32).reshape(n, dim).astype(np.float64)
 
 
-def _order_keys(urls: list, titles: list) -> np.ndarray:
-    """Integer ranks of ``(url, title)`` in code-point order (nulls first), for tie-breaking."""
+def _order_keys(first: list, second: list) -> np.ndarray:
+    """Integer ranks of ``(first, second)`` in code-point order (nulls first), for tie-breaking."""
     def key(i):
-        return (urls[i] is not None, urls[i] or "", titles[i] is not None, titles[i] or "")
+        return (first[i] is not None, first[i] or "", second[i] is not None, second[i] or "")
 
-    keyed = sorted(range(len(urls)), key=key)
-    ranks = np.empty(len(urls), dtype=np.int64)
-    ranks[keyed] = np.arange(len(urls))
+    keyed = sorted(range(len(first)), key=key)
+    ranks = np.empty(len(first), dtype=np.int64)
+    ranks[keyed] = np.arange(len(first))
     return ranks
 
 
@@ -123,7 +123,8 @@ def _local_best(exact_fn, approx: np.ndarray, want: int, higher: bool, order: np
         m *= 4
 
 
-def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str], query_key: str):
+def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str], query_key: str,
+              tie: Sequence[str] = ("image_url", "title")):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = {query_key: [], **{c: [] for c in carry}, "cos_sim": [], "l2": []}
@@ -146,7 +147,8 @@ def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str
                         out["cos_sim"].extend(cos.tolist())
                         out["l2"].extend(l2.tolist())
                     continue
-                order = _order_keys(cols["image_url"], cols.get("title", [None] * len(cols["image_url"])))
+                blank = [None] * len(cols["image_url"])
+                order = _order_keys(cols.get(tie[0], blank), cols.get(tie[1], blank))
                 keys = cols[dedupe_on] if dedupe_on else None
                 if metric == COSINE:
                     unit_v = V / np.where(vnorm > 0, vnorm, 1.0)[:, None]
@@ -184,6 +186,7 @@ def block_scores(
     vec_col: str = "image_embedding", query_vec_col: str = "query_embedding", query_key: str = "query_id",
     carry: Sequence[str] = ("image_url", "title"), corpus_block: int = 4096, query_block: int = 1024,
     join_on: str | None = None, broadcast_bytes: int = 256 << 20, size: tuple[int, int] | None = None,
+    tie: Sequence[str] = ("image_url", "title"),
 ) -> DataFrame:
     """Score query blocks against corpus blocks.
 
@@ -232,7 +235,7 @@ def block_scores(
         [T.StructField(query_key, qtype)] + [T.StructField(c, fields[c]) for c in carry]
         + [T.StructField("cos_sim", T.DoubleType()), T.StructField("l2", T.DoubleType())]
     )
-    return joined.mapInPandas(_score_fn(metric, want, dedupe_on, carry, query_key), schema)
+    return joined.mapInPandas(_score_fn(metric, want, dedupe_on, carry, query_key, tuple(tie)), schema)
 
 
 def _empty(corpus, carry, query_key):
@@ -264,10 +267,11 @@ def top_k_cosine(candidates: DataFrame, k: int, offset: int = 0, dedupe_on: str
     return ranked.withColumn("rank", (F.col("__rn") - offset).cast("int")).drop("__rn")
 
 
-def top_k_l2(candidates: DataFrame, k: int, query_key: str = "query_id") -> DataFrame:
-    """Global answer from L2 candidates: the ``k`` smallest distances, ties by URL."""
+def top_k_l2(candidates: DataFrame, k: int, query_key: str = "query_id",
+             tie: Sequence[str] = ("image_url", "title")) -> DataFrame:
+    """Global answer from L2 candidates: the ``k`` smallest distances, ties by the ``tie`` columns."""
     order = Window.partitionBy(query_key).orderBy(
-        F.col("l2").asc(), F.col("image_url").asc(), F.col("title").asc_nulls_first()
+        F.col("l2").asc(), *[F.col(c).asc_nulls_first() for c in tie]
     )
     ranked = candidates.withColumn("__rn", F.row_number().over(order)).filter(F.col("__rn") <= k)
     return ranked.withColumn("rank", F.col("__rn").cast("int")).drop("__rn")

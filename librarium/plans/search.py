@@ -44,7 +44,7 @@ def request_validation(requests: DataFrame, dim: int = COLLECTION_DIM) -> DataFr
     """``query_id, mode, status``: whether each request can be searched, and why not."""
     text = F.col("query_text")
     status = (
-        F.when((request_mode() == "text") & (text.isNull() | (F.trim(text) == "")), F.lit("empty_text"))
+        F.when((request_mode() == "text") & (text.isNull() | text.rlike(r"(?U)^\s*$")), F.lit("empty_text"))
         .when(F.col("query_embedding").isNull(), F.lit("no_embedding"))
         .otherwise(F.coalesce(vector_reason(F.col("query_embedding"), dim), F.lit("ok")))
     )

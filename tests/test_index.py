@@ -67,3 +67,25 @@ def test_index_write_is_partitioned_by_cell(spark, frames, scratch):
         f"cell_id={i}" for i in range(4)]
     back = spark.read.parquet(os.path.join(scratch, "cells")).filter(F.col("cell_id") == 2)
     assert "PartitionFilters: [isnotnull(cell_id" in back._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_indexed_search_recall(spark, tables, scale):
+    folder = tables[scale]
+    requests, covers = table(spark, folder, "search_requests"), table(spark, folder, "cover_vectors")
+    exact = {}
+    for r in search.top_k_l2(requests, covers, 3).collect():
+        exact.setdefault(r["query_id"], []).append(round(r["distance"], 6))
+    got = {}
+    for r in index.indexed_search(requests, covers).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["title"], round(r["distance"], 6)))
+    shares = []
+    for qid, dists in exact.items():
+        hits = sorted(got.get(qid, []))
+        assert [h[0] for h in hits] == list(range(1, len(hits) + 1))
+        found = [h[2] for h in hits]
+        shares.append(sum(1 for d in found if d <= max(dists)) / len(dists))
+    assert sum(shares) / len(shares) >= 0.9
+    rows = {(r["title"], round(r["distance"], 6)) for r in search.score_pairs(requests, covers)
+            .select("title", F.col("l2").alias("distance")).collect()}
+    assert all((t, d) in rows for hits in got.values() for _, t, d in hits)
