@@ -21,6 +21,7 @@ from librarium.operators import covers as cv
 from librarium.operators.editions import ISBN_CARRIED, explode_isbns
 from librarium.operators.embedding import embed_images
 from librarium.operators.joins import salted_join
+from librarium.session import materialize
 from librarium.sources.staged import write_embedding_csv
 
 EMBEDDING_COLUMNS = ISBN_CARRIED + ("isbn_single", "image_url", "image_embedding")
@@ -90,9 +91,10 @@ def cover_embeddings(curated: DataFrame, fetches: DataFrame, encoder_factory: Ca
 
     The ISBN rows are joined to the per-URL embeddings with hot URLs (more
     than ``hot_rows`` ISBN rows, such as a shared placeholder ISBN) salted
-    across tasks.
+    across tasks.  The ISBN rows feed three branches, so they are computed
+    once and read back from the checkpoint folder.
     """
-    work = cover_work_list(curated)
+    work = materialize(cover_work_list(curated))
     _, latest = needed_fetches(work, fetches)
     vectors = embedded_covers(latest, encoder_factory, batch_size, decoder)
     counts = cover_url_list(work).select(F.col("image_url").alias("key"), F.col("n_rows").alias("n"))

@@ -226,7 +226,9 @@ def explode_isbns_both(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _work(spark, tables):
-    return _covers.cover_work_list(cur.recent_fiction(_dump(spark, tables)))
+    from librarium.session import materialize
+
+    return materialize(_covers.cover_work_list(cur.recent_fiction(_dump(spark, tables))))
 
 
 def recent_fiction_isbns(spark: SparkSession, tables: str) -> DataFrame:

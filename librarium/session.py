@@ -25,3 +25,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the checkpoint root for this run's intermediate data."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, when it feeds several branches of a job.
+
+    The rows are written with ``checkpoint()`` to the session's checkpoint
+    folder, so every branch reads them back instead of recomputing them from
+    the source, and a lost executor does not force a recomputation either.
+    Without a checkpoint folder the DataFrame is returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)

@@ -19,7 +19,14 @@ from librarium.operators.revisions import (
 from librarium.plans.curation import curate
 from librarium.functions.payload import EDITION_FIELDS, edition_columns, with_payload
 from librarium.sources.dump import parse_delta_lines
-from librarium.streaming.tables import latest_version, read_latest, write_version
+from librarium.streaming.tables import (
+    is_complete,
+    latest_version,
+    read_latest,
+    version_path,
+    write_once,
+    write_version,
+)
 
 
 def start_catalogue_stream(spark: SparkSession, dump: DataFrame, lines: DataFrame, table_root: str,
@@ -36,8 +43,10 @@ def start_catalogue_stream(spark: SparkSession, dump: DataFrame, lines: DataFram
         write_version(winners_with_order(dump_candidates(dump)), table_root, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if is_complete(spark, version_path(table_root, batch_id + 1)):
+            return
         good, rejected = parse_delta_lines(batch)
-        rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+        write_once(rejected, f"{quarantine_root}/batch={batch_id}")
         current = read_latest(spark, table_root)
         merged = winners_with_order(stored_candidates(current).unionByName(delta_candidates(good))).persist()
         write_version(merged, table_root, batch_id + 1)

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from librarium.operators import covers as cv
 from librarium.operators.embedding import embed_images
 from librarium.plans.search import search_by_text
-from librarium.streaming.tables import latest_version, read_latest, write_version
+from librarium.streaming.tables import is_complete, read_latest, version_path, write_once, write_version
 
 
 def start_text_search_stream(requests: DataFrame, corpus: DataFrame, out_root: str, checkpoint: str,
                              k: int = 15, offset: int = 1, trigger: dict | None = None):
     """Answer each micro-batch of requests against the static corpus.
 
-    The answers of batch ``b`` are written to ``<out_root>/batch=<b>`` and
-    rewritten if the batch is replayed, so each request is answered once.  A
+    The answers of batch ``b`` are written to ``<out_root>/batch=<b>`` once,
+    even when the batch is replayed, so each request is answered once.  A
     request's hits depend only on it and the corpus.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        search_by_text(batch, corpus, k=k, offset=offset).write.mode("overwrite").parquet(
-            f"{out_root}/batch={batch_id}")
+        write_once(search_by_text(batch, corpus, k=k, offset=offset), f"{out_root}/batch={batch_id}")
 
     writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -41,6 +40,8 @@ def start_cover_embedding_stream(spark: SparkSession, fetches: DataFrame, encode
     URLs whose latest fetch changed in a batch are decoded and embedded.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if is_complete(spark, version_path(table_root, batch_id + 1)):
+            return
         latest = cv.latest_fetches(batch)
         vectors = embed_images(cv.drop_placeholder_covers(cv.decode_covers(latest)), encoder_factory, batch_size=batch_size)
         fresh = latest.join(vectors, "url", "left").select(*_STATE_COLUMNS)

@@ -46,6 +46,24 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(version_path(root, v))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already finished it.
+
+    A replayed micro-batch produces the same rows, so a finished write is
+    kept; an unfinished one (left by a failed attempt of the same batch) is
+    replaced.
+    """
+    if not is_complete(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+
+
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write (or rewrite, on replay) version ``version`` of the table."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    """Write version ``version`` of the table, once."""
+    write_once(df, version_path(root, version))
