@@ -10,8 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from librarium.functions.payload import parse_string_array
+from librarium.functions.vectors import title_reason, vector_reason
+from librarium.operators import ivf
+from librarium.operators.corpus import collection_table
+from librarium.operators.corpus import dedupe_corpus as dedupe_corpus_rows
+from librarium.operators.embedding import embed_texts
+from librarium.plans import index
+from librarium.plans.corpus import build_search_corpus
+from librarium.plans.resume import resume_cover_embeddings
+from librarium.session import materialize
+from librarium.sources.collection import write_vector_collection
+from librarium.sources.staged import read_embedding_csv, write_embedding_csv
 from librarium.functions.text import extract_year, parse_pages
 from librarium.operators import covers as _cv
 from librarium.operators import editions as ed
@@ -226,7 +238,6 @@ def explode_isbns_both(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _work(spark, tables):
-    from librarium.session import materialize
 
     return materialize(_covers.cover_work_list(cur.recent_fiction(_dump(spark, tables))))
 
@@ -292,8 +303,6 @@ def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, st
     ``state_dir`` holds the run's stored bytes, embeddings and failures, and
     the final table (``<state_dir>/final``).
     """
-    from librarium.plans.resume import resume_cover_embeddings
-
     state = state_dir
     out = f"{state}/final"
     curated = cur.recent_fiction(_dump(spark, tables))
@@ -370,8 +379,6 @@ def nonempty_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Every cover row with the reason it cannot enter the vector collection, if any."""
-    from librarium.functions.vectors import title_reason, vector_reason
-
     c = _covers_table(spark, tables)
     reason = F.coalesce(vector_reason(F.col("image_embedding")), title_reason(F.col("title")))
     return c.select("key", "isbn_single", "image_url", reason.alias("reason"))
@@ -379,9 +386,7 @@ def validate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def dedupe_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """The search corpus with repeated covers (same title and vector) removed."""
-    from librarium.operators.corpus import dedupe_corpus as _dedupe
-
-    return _dedupe(_search.valid_corpus(_covers_table(spark, tables)))
+    return dedupe_corpus_rows(_search.valid_corpus(_covers_table(spark, tables)))
 
 
 def vector_collection_load(spark: SparkSession, tables: str, path: str | None = None,
@@ -392,9 +397,6 @@ def vector_collection_load(spark: SparkSession, tables: str, path: str | None =
     go to ``quarantine_path`` with their reason, the ids are checked for
     uniqueness, and the written table is returned.
     """
-    from librarium.operators.corpus import collection_table
-    from librarium.sources.collection import write_vector_collection
-
     valid, rejected = collection_table(_covers_table(spark, tables))
     if path is None:
         return valid
@@ -404,17 +406,12 @@ def vector_collection_load(spark: SparkSession, tables: str, path: str | None =
 
 def embed_query_texts(spark: SparkSession, tables: str, encoder_factory, batch_size: int = 64) -> DataFrame:
     """The supplied text encoder's vector for each text request (null when it cannot encode)."""
-    from librarium.operators.embedding import embed_texts
-
     text_requests = _requests(spark, tables).filter(_search.request_mode() == "text")
     return embed_texts(text_requests, encoder_factory, batch_size=batch_size)
 
 
 def embedding_csv_roundtrip(spark: SparkSession, tables: str, path: str) -> DataFrame:
     """Cover vectors exported as CSV at ``path`` with comma-joined floats and parsed back."""
-    from librarium.sources.staged import read_embedding_csv, write_embedding_csv
-    from pyspark.sql import types as T
-
     rows = _covers_table(spark, tables).filter(
         F.col("image_embedding").isNotNull() & (F.size("image_embedding") > 0)
         & ~F.exists("image_embedding", lambda x: x.isNull())
@@ -429,8 +426,6 @@ def embedding_csv_roundtrip(spark: SparkSession, tables: str, path: str) -> Data
 def dump_to_search_corpus(spark: SparkSession, tables: str, encoder_factory, root: str, batch_size: int = 64,
                           shards: int = 500) -> DataFrame:
     """Dump to vector collection, each stage written below ``root``; returns the collection."""
-    from librarium.plans.corpus import build_search_corpus
-
     return build_search_corpus(spark, _dump(spark, tables), table(spark, tables, "cover_fetches"), encoder_factory,
                                root, batch_size=batch_size, shards=shards)
 
@@ -440,46 +435,34 @@ def dump_to_search_corpus(spark: SparkSession, tables: str, encoder_factory, roo
 
 def ivf_train(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0) -> DataFrame:
     """Centroids of ``nlist`` L2 cells trained on the collection rows."""
-    from librarium.operators.ivf import train_centroids
-
-    return train_centroids(_search.collection_rows(_covers_table(spark, tables)), nlist=nlist, seed=seed)
+    return ivf.train_centroids(_search.collection_rows(_covers_table(spark, tables)), nlist=nlist, seed=seed)
 
 
 def ivf_assign(spark: SparkSession, tables: str, centroids: DataFrame | None = None) -> DataFrame:
     """Every collection row filed under its nearest centroid (trained here when none is given)."""
-    from librarium.operators.ivf import assign_cells, centroid_matrix
-
     rows = _search.collection_rows(_covers_table(spark, tables))
     if centroids is None:
         centroids = ivf_train(spark, tables)
-    return assign_cells(rows, centroid_matrix(centroids)).select("image_url", "isbn_single", "title", "cell_id")
+    return ivf.assign_cells(rows, ivf.centroid_matrix(centroids)).select("image_url", "isbn_single", "title", "cell_id")
 
 
 def ivf_build(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0) -> DataFrame:
     """The collection rows with their cell after training the index."""
-    from librarium.plans.index import build_index
-
-    _, assigned = build_index(_covers_table(spark, tables), nlist, seed)
+    _, assigned = index.build_index(_covers_table(spark, tables), nlist, seed)
     return assigned.select("image_url", "isbn_single", "cell_id")
 
 
 def ivf_search(spark: SparkSession, tables: str, nprobe: int = 16, nlist: int = 768) -> DataFrame:
     """Top three hits per text request among the ``nprobe`` nearest cells."""
-    from librarium.plans.index import build_index, ivf_search as _ivf_search
-
-    centroids, assigned = build_index(_covers_table(spark, tables), nlist)
-    return _ivf_search(_requests(spark, tables), assigned, centroids, 3, nprobe)
+    centroids, assigned = index.build_index(_covers_table(spark, tables), nlist)
+    return index.ivf_search(_requests(spark, tables), assigned, centroids, 3, nprobe)
 
 
 def ivf_recall(spark: SparkSession, tables: str, nlist: int = 768) -> DataFrame:
     """Recall@3 of the indexed search against exact search for several probe counts."""
-    from librarium.plans.index import ivf_recall as _ivf_recall
-
-    return _ivf_recall(_requests(spark, tables), _covers_table(spark, tables), nlist=nlist)
+    return index.ivf_recall(_requests(spark, tables), _covers_table(spark, tables), nlist=nlist)
 
 
 def indexed_search(spark: SparkSession, tables: str, nprobe: int = 64) -> DataFrame:
     """Titles of the three nearest covers per text request through the index."""
-    from librarium.plans.index import indexed_search as _indexed
-
-    return _indexed(_requests(spark, tables), _covers_table(spark, tables), nprobe=nprobe)
+    return index.indexed_search(_requests(spark, tables), _covers_table(spark, tables), nprobe=nprobe)
