@@ -215,6 +215,11 @@ def catalogue_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return catalogue
 
 
+def stale_delta_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Good delta lines older than their record's current revision in the dump."""
+    return cat.stale_delta_lines(_dump(spark, tables), table(spark, tables, "dump_delta_lines"))
+
+
 # --- ISBN expansion -------------------------------------------------------------------------
 
 
