@@ -123,6 +123,47 @@ def _local_best(exact_fn, approx: np.ndarray, want: int, higher: bool, order: np
         m *= 4
 
 
+_SMALL_BLOCK = 1 << 22
+
+
+def _rank_small_block(out, metric, want, V, Q, vnorm, qnorm, qids, cols, carry, order, keys, query_key):
+    """Rank a small corpus block for all its queries at once.
+
+    Exact scores of every pair are computed with the same per-row reduction
+    as the large-block path, so a pair scores identically on either path.
+    """
+    if metric == COSINE:
+        dots = (V[:, None, :] * Q[None, :, :]).sum(axis=-1)
+        denom = vnorm[:, None] * qnorm[None, :]
+        score = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
+        key = -score
+    else:
+        score = ((V[:, None, :] - Q[None, :, :]) ** 2).sum(axis=-1)
+        key = score
+    ranked = np.lexsort((np.broadcast_to(order[:, None], key.shape), key), axis=0)
+    for j in range(len(qids)):
+        chosen, seen = [], set()
+        for i in ranked[:, j].tolist():
+            if keys is not None:
+                k = (keys[i], float(score[i, j]))
+                if k in seen:
+                    continue
+                seen.add(k)
+            chosen.append(i)
+            if len(chosen) == want:
+                break
+        out[query_key].extend([qids[j]] * len(chosen))
+        for c in carry:
+            out[c].extend([cols[c][i] for i in chosen])
+        values = [float(score[i, j]) for i in chosen]
+        if metric == COSINE:
+            out["cos_sim"].extend(values)
+            out["l2"].extend([None] * len(chosen))
+        else:
+            out["l2"].extend(values)
+            out["cos_sim"].extend([None] * len(chosen))
+
+
 def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str], query_key: str,
               tie: Sequence[str] = ("image_url", "title")):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,6 +191,10 @@ def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str
                 blank = [None] * len(cols["image_url"])
                 order = _order_keys(cols.get(tie[0], blank), cols.get(tie[1], blank))
                 keys = cols[dedupe_on] if dedupe_on else None
+                if len(V) * len(qids) * V.shape[1] <= _SMALL_BLOCK and len(V) <= 4 * want + 8:
+                    _rank_small_block(out, metric, want, V, Q, vnorm, qnorm, qids, cols, carry, order, keys,
+                                      query_key)
+                    continue
                 if metric == COSINE:
                     unit_v = V / np.where(vnorm > 0, vnorm, 1.0)[:, None]
                     unit_q = Q / np.where(qnorm > 0, qnorm, 1.0)[:, None]
