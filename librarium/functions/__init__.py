@@ -2,6 +2,7 @@
 
 from librarium.functions.payload import (
     EDITION_FIELDS,
+    STRICT_JSON,
     edition_columns,
     parse_json_object,
     parse_string_array,
@@ -26,6 +27,7 @@ from librarium.functions.vectors import (
 
 __all__ = [
     "EDITION_FIELDS",
+    "STRICT_JSON",
     "COVER_URL_TEMPLATE",
     "cosine_similarity",
     "cover_url",

@@ -32,6 +32,9 @@ EDITION_FIELDS = (
     "languages",
 )
 
+# Strict JSON: Spark's reader would otherwise accept single-quoted strings and NaN literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _MARK_KEY = "\u0001"
 _MARK_VALUE = "\u0002"
 _MARK_SUFFIX = '\n,{"\\u0001":"\\u0002"}]'
@@ -39,7 +42,7 @@ _MARK_SUFFIX = '\n,{"\\u0001":"\\u0002"}]'
 
 def _parse_wrapped(json_text: Column) -> Column:
     wrapped = F.concat(F.lit("["), json_text, F.lit(_MARK_SUFFIX))
-    return F.from_json(wrapped, "array<map<string,string>>")
+    return F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
 
 
 # An escaped UTF-16 surrogate pair (a character outside the Basic Multilingual Plane) not
@@ -102,4 +105,4 @@ def parse_string_array(text: Column) -> Column:
     becomes its compact JSON text and a JSON null element stays null.
     """
     trimmed = F.ltrim(text)
-    return F.when(trimmed.startswith("["), F.from_json(text, "array<string>"))
+    return F.when(trimmed.startswith("["), F.from_json(text, "array<string>", STRICT_JSON))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from librarium.functions.payload import EDITION_FIELDS, edition_columns, with_payload
+from librarium.functions.payload import EDITION_FIELDS, STRICT_JSON, edition_columns, with_payload
 
 
 def subject_counts(entries: DataFrame) -> DataFrame:
@@ -40,9 +40,14 @@ def year_counts(editions: DataFrame) -> DataFrame:
 
 
 def language_codes(languages):
-    """Distinct language codes listed in a ``languages`` JSON text (``[{"key": "/languages/xxx"}]``)."""
-    items = F.from_json(F.when(F.ltrim(languages).startswith("["), languages), "array<map<string,string>>")
-    keys = F.transform(items, lambda m: m.getItem("key"))
+    """Distinct language codes listed in a ``languages`` JSON text (``[{"key": "/languages/xxx"}]``).
+
+    Each element is read on its own, so a malformed element (a bare string,
+    a nested list) does not hide the others.
+    """
+    items = F.from_json(F.when(F.ltrim(languages).startswith("["), languages), "array<string>", STRICT_JSON)
+    objects = F.filter(items, lambda e: e.startswith("{"))
+    keys = F.transform(objects, lambda e: F.from_json(e, "map<string,string>", STRICT_JSON).getItem("key"))
     codes = F.transform(
         F.filter(keys, lambda k: k.startswith("/languages/")), lambda k: F.substring(k, len("/languages/") + 1, 1 << 30)
     )

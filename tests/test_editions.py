@@ -96,7 +96,8 @@ def test_payload_rendering_laws(spark):
 
 def test_unreadable_payloads(spark):
     # Deliberately malformed payloads, made up for the test.
-    bad = ['{"title":"x"} trailing', '[1,2]', '{"title":"trunc', '"str"', '{"a":1}{"b":2}', "", None, "null"]
+    bad = ['{"title":"x"} trailing', '[1,2]', '{"title":"trunc', '"str"', '{"a":1}{"b":2}', "", None, "null",
+           "{'title': 'single quotes'}", '{"n": NaN}', '{"a":1,}']
     rows = [("/type/edition", f"/books/M{i}", 1, None, t) for i, t in enumerate(bad)]
     rows.append(("/type/edition", "/books/OK", 1, None, '  {"title":"fine"}  '))
     projected = ed.project_editions(dump(spark, rows)).collect()
@@ -132,3 +133,13 @@ def test_whole_word_fiction_is_a_subset(spark):
 
 def test_fields_in_order(spark):
     assert tuple(cur.recent_fiction(dump(spark)).columns) == EDITION_FIELDS + ("year",)
+
+
+def test_language_codes_read_each_element(spark):
+    from librarium.operators.profile import language_codes
+
+    rows = [('["eng", {"key":"/languages/fre"}]',), ('[{"key":"/languages/eng"},{"key":5},null,{"key":"/languages/eng"}]',),
+            ('{"key":"/languages/ger"}',), ("[]",), (None,), ('[[1],{"key":"/languages/spa","x":{"a":1}}]',)]
+    df = spark.createDataFrame(rows, "languages string")
+    got = [r[0] for r in df.select(language_codes(F.col("languages"))).collect()]
+    assert got == [["fre"], ["eng"], None, [], None, ["spa"]]
