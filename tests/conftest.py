@@ -20,8 +20,8 @@ def data_root() -> str:
     return root.rstrip("/")
 
 
-@pytest.fixture(scope="session")
-def spark():
+def build_session() -> SparkSession:
+    """A local session for tests, with its own scratch, checkpoint and warehouse folders."""
     scratch = tempfile.mkdtemp(prefix="librarium-tests-")
     session = (
         SparkSession.builder.master("local[4]")
@@ -36,6 +36,12 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session()
     yield session
     session.stop()
 

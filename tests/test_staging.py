@@ -30,6 +30,10 @@ def test_staged_csv_keeps_awkward_text(spark, scratch):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
 
 
+def _bits(values):
+    return [b"nan" if math.isnan(x) else struct.pack(">f", x) for x in values]
+
+
 def test_embedding_csv_is_bit_exact(spark, scratch):
     values = [0.1, 1e-5, -3.4028235e38, 1.4e-45, float("nan"), 0.0, -0.0, 123456.789]
     df = spark.createDataFrame([("k", values), ("j", [2.5])], "key string, image_embedding array<float>")
@@ -39,8 +43,7 @@ def test_embedding_csv_is_bit_exact(spark, scratch):
     from pyspark.sql.types import _parse_datatype_string
 
     back = {r["key"]: r["image_embedding"] for r in read_embedding_csv(spark, path, _parse_datatype_string(schema)).collect()}
-    bits = lambda xs: [struct.pack(">f", x) if not math.isnan(x) else b"nan" for x in xs]
-    assert bits(back["k"]) == bits([struct.unpack(">f", struct.pack(">f", v))[0] for v in values])
+    assert _bits(back["k"]) == _bits([struct.unpack(">f", struct.pack(">f", v))[0] for v in values])
 
 
 def test_dump_reader_and_report(spark, scratch):
