@@ -59,5 +59,8 @@ def cover_url(isbn: Column, template: str = COVER_URL_TEMPLATE) -> Column:
 def cover_url_sql_body(template: str = COVER_URL_TEMPLATE) -> str:
     """The SQL body of the cover URL rule, for registering it as a session function."""
     head, _, tail = template.partition("{isbn}")
-    quote = lambda s: "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"CASE WHEN isbn <> '' THEN concat({quote(head)}, isbn, {quote(tail)}) END"
+    return f"CASE WHEN isbn <> '' THEN concat({_sql_string(head)}, isbn, {_sql_string(tail)}) END"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

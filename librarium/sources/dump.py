@@ -50,6 +50,11 @@ def read_dump(spark: SparkSession, path: str, header: bool = False) -> DataFrame
     )
 
 
+def _field(i: int) -> Column:
+    """The ``i``-th tab-separated field (1-based) of the split line, null when the line is shorter."""
+    return F.try_element_at(F.col("__f"), F.lit(i))
+
+
 def _drop_cr(col: str) -> Column:
     c = F.col(col)
     return F.when(c.endswith("\r"), F.expr(f"substring({col}, 1, length({col}) - 1)")).otherwise(c)
@@ -66,7 +71,7 @@ def split_delta_lines(lines: DataFrame) -> DataFrame:
     df = lines.select("file_name", "line_no", "line", no_bom.alias("__l"))
     df = df.select("file_name", "line_no", "line", _drop_cr("__l").alias("__l"))
     df = df.select("file_name", "line_no", "line", F.split("__l", "\t", -1).alias("__f"))
-    f = lambda i: F.try_element_at("__f", F.lit(i))
+    f = _field
     rev_text, ts_text = f(3), f(4)
     revision = F.when(rev_text.rlike(_INT), rev_text.try_cast("int"))
     last_modified = F.when(ts_text.rlike(_ISO_LOCAL), ts_text.try_cast("timestamp_ntz"))
@@ -126,7 +131,7 @@ def read_delta_lines_with_header(lines: DataFrame) -> DataFrame:
     body = body.select(_drop_cr("line").alias("__l"))
     body = body.filter(F.trim("__l") != "")
     body = body.select(F.split("__l", "\t", -1).alias("__f"))
-    f = lambda i: F.try_element_at("__f", F.lit(i))
+    f = _field
     rev_text, ts_text = f(3), f(4)
     return body.select(
         f(1).alias("type"),
