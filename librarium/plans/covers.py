@@ -116,3 +116,14 @@ EMBEDDING_CSV_SCHEMA = T.StructType(
     + [T.StructField("isbn_single", T.StringType()), T.StructField("image_url", T.StringType()),
        T.StructField("image_embedding_str", T.StringType())]
 )
+
+
+def cover_size_profile(fetches: DataFrame, decoder=None) -> DataFrame:
+    """Decoded sizes of the latest successful downloads: ``width, height, covers`` (null size = undecodable).
+
+    Shows how many downloads are 1x1 placeholders, how many do not decode,
+    and which sizes the real covers come in.
+    """
+    latest = cv.latest_fetches(fetches).filter(F.col("ok"))
+    decoded = cv.decode_bodies(latest, decoder)
+    return decoded.groupBy("width", "height").agg(F.count("*").alias("covers"))

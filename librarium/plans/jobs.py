@@ -279,6 +279,11 @@ def placeholder_covers(spark: SparkSession, tables: str) -> DataFrame:
     return _cv.drop_placeholder_covers(decoded).select("url", "width", "height")
 
 
+def cover_size_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How many latest successful downloads decode to each image size (null size: undecodable)."""
+    return _covers.cover_size_profile(table(spark, tables, "cover_fetches"))
+
+
 def cover_fetch_errors(spark: SparkSession, tables: str) -> DataFrame:
     """Every needed cover URL without a usable cover, with the reason."""
     return _covers.cover_fetch_errors(_work(spark, tables), table(spark, tables, "cover_fetches"))

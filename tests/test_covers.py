@@ -129,3 +129,21 @@ def test_fetch_covers_once_per_url_and_records_errors(spark):
     assert set(log) == {"u/a.jpg", "u/b.jpg", "u/c.jpg"}
     assert log["u/a.jpg"]["status"] == 200 and log["u/b.jpg"]["status"] == 404
     assert log["u/c.jpg"]["status"] is None and "timed out" in log["u/c.jpg"]["error"]
+
+
+def test_cover_size_profile_matches_decoding_each_body(spark, tables):
+    from collections import Counter
+
+    from librarium.operators.imagecodec import decode_image
+
+    folder = tables["odd"]
+    latest = [r for r in cv.latest_fetches(jobs.table(spark, folder, "cover_fetches")).collect() if r["ok"]]
+    expected = Counter()
+    for r in latest:
+        try:
+            w, h, _ = decode_image(r["content"])
+            expected[(w, h)] += 1
+        except ValueError:
+            expected[(None, None)] += 1
+    got = {(r["width"], r["height"]): r["covers"] for r in jobs.cover_size_profile(spark, folder).collect()}
+    assert got == dict(expected)
