@@ -57,13 +57,13 @@ def payload_maps(spark: SparkSession, tables: str) -> DataFrame:
     return ed.payload_maps(_dump(spark, tables))
 
 
-def extract_year_job(spark: SparkSession, tables: str) -> DataFrame:
+def publication_years(spark: SparkSession, tables: str) -> DataFrame:
     """``key, publish_date, year`` for every dump row."""
     e = ed.project_editions(_dump(spark, tables))
     return e.select("key", "publish_date", extract_year(F.col("publish_date")).alias("year"))
 
 
-def parse_pages_job(spark: SparkSession, tables: str) -> DataFrame:
+def page_counts(spark: SparkSession, tables: str) -> DataFrame:
     """``key, number_of_pages, pages`` for every dump row."""
     e = ed.project_editions(_dump(spark, tables))
     return e.select("key", "number_of_pages", parse_pages(F.col("number_of_pages")).alias("pages"))
