@@ -63,39 +63,53 @@ def _plain_supplementary(text: Column) -> Column:
     return F.when(nested & text.contains("\\uD"), joined).otherwise(text)
 
 
-def _object_of(parsed: Column) -> Column:
+def _object_of(parsed: Column, plain_values: bool = True) -> Column:
     marker = F.element_at(F.element_at(parsed, 2), F.lit(_MARK_KEY))
     ok = (F.size(parsed) == 2) & (marker == F.lit(_MARK_VALUE))
     payload = F.element_at(parsed, 1)
-    return F.when(ok, F.transform_values(payload, lambda k, v: _plain_supplementary(v)))
+    if plain_values:
+        payload = F.transform_values(payload, lambda k, v: _plain_supplementary(v))
+    return F.when(ok, payload)
 
 
-def parse_json_object(json_text: Column) -> Column:
+def parse_json_object(json_text: Column, plain_values: bool = True) -> Column:
     """The payload as ``map<string,string>``, or null when it is not exactly one JSON object.
 
     Use :func:`with_payload` when the map feeds filters: as a plain column
     expression the optimizer may copy the parse into every pushed-down
     predicate.
     """
-    return _object_of(_parse_wrapped(json_text))
+    return _object_of(_parse_wrapped(json_text), plain_values)
 
 
-def with_payload(df: DataFrame, json_col: str = "json_column", out: str = "payload") -> DataFrame:
+def with_payload(df: DataFrame, json_col: str = "json_column", out: str = "payload",
+                 plain_values: bool = False) -> DataFrame:
     """Append ``out``, the parsed payload map, computed exactly once per row.
 
     The map is produced by a ``Generate`` node over a one-element array.  Filters
     on the map then stay above that node instead of being pushed below it with
     a copy of the JSON parse each.
+
+    Nested values (lists, objects) may still hold escaped characters outside
+    the Basic Multilingual Plane; :func:`edition_columns` and :func:`plain_value`
+    write them plainly for the fields that are read.  ``plain_values=True``
+    does so for every entry of the map instead, at the cost of a function call
+    per entry.
     """
     tmp = "__payload_parsed"
     keep = [c for c in df.columns if c != out]
     staged = df.select(*keep, _parse_wrapped(F.col(json_col)).alias(tmp))
-    return staged.select(*keep, F.explode(F.array(_object_of(F.col(tmp)))).alias(out))
+    return staged.select(*keep, F.explode(F.array(_object_of(F.col(tmp), plain_values))).alias(out))
+
+
+def plain_value(payload: Column, field: str) -> Column:
+    """The text of one payload field, with nested values' supplementary characters written plainly."""
+    return _plain_supplementary(payload.getItem(field))
 
 
 def edition_columns(payload: str = "payload", fields=EDITION_FIELDS) -> list[Column]:
     """Columns lifting ``fields`` out of a payload map, one string column each."""
-    return [F.col(payload).getItem(f).alias(f) for f in fields]
+    return [plain_value(F.col(payload), f).alias(f) for f in fields]
 
 
 def parse_string_array(text: Column) -> Column:

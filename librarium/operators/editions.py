@@ -28,7 +28,7 @@ def project_editions(dump: DataFrame, fields=EDITION_FIELDS) -> DataFrame:
 
 def payload_maps(dump: DataFrame) -> DataFrame:
     """The dump column ``key`` with the whole payload as ``map<string,string>``."""
-    return with_payload(dump.select("key", "json_column")).select("key", "payload")
+    return with_payload(dump.select("key", "json_column"), plain_values=True).select("key", "payload")
 
 
 def filter_language(editions: DataFrame, code: str = "eng") -> DataFrame:

@@ -86,7 +86,7 @@ def split_delta_lines(lines: DataFrame) -> DataFrame:
         last_modified.alias("last_modified"),
         f(5).alias("json_column"),
     )
-    payload_ok = parse_json_object(F.col("json_column")).isNotNull()
+    payload_ok = parse_json_object(F.col("json_column"), plain_values=False).isNotNull()
     reason = (
         F.when(F.col("__n") != 5, F.lit("field_count"))
         .when((F.col("type") == "") | (F.col("key") == ""), F.lit("empty_type_or_key"))
