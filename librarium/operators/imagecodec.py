@@ -1,7 +1,7 @@
 """A small decoder for the cover formats the catalogue receives: PNG and GIF.
 
 It is the default per-image helper of the cover decoding job and can be
-replaced by any callable with the same contract: bytes in, ``(width, height,
+replaced by any callable with the same interface: bytes in, ``(width, height,
 rgb)`` out, raising ``ValueError`` when the bytes are not a decodable image.
 The format is told from the bytes, never from a reported content type.
 
