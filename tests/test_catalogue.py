@@ -25,6 +25,7 @@ def test_reapplying_and_reordering_delta_lines(spark, tables):
 
 
 def test_latest_editions_drop_deleted_records(spark):
+    # Dump rows made up for the test.
     rows = [
         ("/type/edition", "/books/A", 1, None, '{"title": "old"}'),
         ("/type/delete", "/books/A", 2, None, "{}"),
@@ -50,6 +51,7 @@ def test_parsed_lines_and_header_reading_counts(spark, tables):
 
 
 def test_duplicate_isbns_count_keys_once(spark):
+    # Records and ISBNs made up for the test.
     rows = [
         ("/type/edition", "/books/A", 1, None, '{"isbn_10": ["0000000000", "0000000000"], "isbn_13": ["1"]}'),
         ("/type/edition", "/books/B", 1, None, '{"isbn_10": ["0000000000", ""], "isbn_13": null}'),

@@ -109,6 +109,7 @@ def test_salted_join_equals_plain_join(spark):
 class DictFetcher:
     """Serves bodies from a dictionary; unknown URLs raise, like a transport error."""
 
+    # URLs and bodies made up for the test.
     bodies = {"u/a.jpg": (200, "image/gif", b"GIF89a-made-up-body"), "u/b.jpg": (404, "text/html", b"<html>no</html>")}
 
     def __call__(self, url):

@@ -9,6 +9,7 @@ from librarium.operators import editions as ed
 from librarium.plans import curation as cur
 from librarium.sources.dump import DUMP_SCHEMA
 
+# A representative edition record, made up for the test; EDGES varies it one field at a time.
 BASE = {
     "key": "/books/B1M", "title": "Book", "isbn_13": ["9780000000001"], "isbn_10": ["000000001X"],
     "publish_date": "March 3, 2015", "subjects": ["Fiction"], "genres": ["Novel"], "number_of_pages": 320,
