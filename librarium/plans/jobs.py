@@ -450,7 +450,8 @@ def ivf_train(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0)
 
 def ivf_assign(spark: SparkSession, tables: str, centroids: DataFrame | None = None) -> DataFrame:
     """Every collection row filed under its nearest centroid (trained here when none is given)."""
-    rows = _search.collection_rows(_covers_table(spark, tables))
+    rows = _search.collection_rows(_covers_table(spark, tables)).select(
+        "image_url", "isbn_single", "title", "image_embedding")
     if centroids is None:
         centroids = ivf_train(spark, tables)
     return ivf.assign_cells(rows, ivf.centroid_matrix(centroids)).select("image_url", "isbn_single", "title", "cell_id")
