@@ -12,7 +12,10 @@ best ``offset + k`` rows leave the task.  A final per-query ``row_number``
 picks the global answer from those candidates.
 
 The query blocks are broadcast when their total size is under
-``broadcast_bytes``; above that, the join shuffles both sides by block id.
+``broadcast_bytes`` (a bound checked with one small aggregation).  Above
+that, the block join is shuffled on a grid of (query block, corpus group)
+keys, so it spreads over about ``spark.sql.shuffle.partitions`` tasks: each
+corpus block goes to one group and each query block is copied to every group.
 
 Scores are exact: the matrix product only pre-selects candidates with a
 safety margin, and the candidates are re-scored with a per-row reduction in
