@@ -81,15 +81,11 @@ def resume_cover_embeddings(
         to_embed = bodies.join(vectors.select("url"), "url", "left_anti").join(failures.select("url"), "url", "left_anti")
         if not to_embed.isEmpty():
             decoded = cv.decode_bodies(to_embed, decoder)
-            bad = decoded.select(
-                "url",
-                F.when(F.col("decode_error").isNotNull(), F.lit("undecodable"))
-                .when((F.col("width") == 1) & (F.col("height") == 1), F.lit("placeholder"))
-                .alias("reason"),
-            )
-            bad.filter(F.col("reason").isNotNull()).write.mode("append").parquet(failures_path)
-            real = cv.drop_placeholder_covers(_store(spark, bodies_path, _BODY_SCHEMA).join(to_embed.select("url"), "url", "left_semi")
-                                  .transform(lambda d: cv.decode_covers(d.withColumn("ok", F.lit(True)), decoder)))
+            verdict = F.when(F.col("decode_error").isNotNull(), F.lit("undecodable")).when(
+                (F.col("width") == 1) & (F.col("height") == 1), F.lit("placeholder"))
+            decoded.select("url", verdict.alias("reason")).filter(F.col("reason").isNotNull()).write.mode(
+                "append").parquet(failures_path)
+            real = cv.drop_placeholder_covers(decoded.filter(F.col("decode_error").isNull()))
             embed_images(real, encoder_factory, batch_size=batch_size).write.mode("append").parquet(vectors_path)
             rounds += 1
     vectors = _store(spark, vectors_path, _VECTOR_SCHEMA).filter(F.size("image_embedding") > 0)
