@@ -167,6 +167,57 @@ def _rank_small_block(out, metric, want, V, Q, vnorm, qnorm, qids, cols, carry,
             out["cos_sim"].extend([None] * len(chosen))
 
 
+_PAIR_CHUNK = 1 << 14
+
+
+def _exact_pairs(metric, V, Q, vnorm, qnorm, rows, queries):
+    """Exact scores of the (row, query) pairs, with the same per-row reduction as every other path."""
+    exact = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIR_CHUNK):
+        a, b = rows[start : start + _PAIR_CHUNK], queries[start : start + _PAIR_CHUNK]
+        if metric == COSINE:
+            dots = (V[a] * Q[b]).sum(axis=1)
+            denom = vnorm[a] * qnorm[b]
+            exact[start : start + _PAIR_CHUNK] = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
+        else:
+            exact[start : start + _PAIR_CHUNK] = ((V[a] - Q[b]) ** 2).sum(axis=1)
+    return exact
+
+
+def _rank_large_block(metric, want, V, Q, vnorm, qnorm, approx, order, keys):
+    """Best ``want`` rows of every query of a block, selected for all queries at once.
+
+    Returns ``(rows, queries, scores, unresolved)``: the chosen pairs and the
+    query indexes whose candidate set turned out too small (many duplicates or
+    ties), which the caller ranks one by one.
+    """
+    n, _ = approx.shape
+    higher = metric == COSINE
+    score = approx if higher else -approx
+    m = min(n, max(4 * want, want + 8))
+    t = -np.partition(-score, m - 1, axis=0)[m - 1]
+    margin = _MARGIN * np.maximum(1.0, np.abs(t))
+    rows, queries = np.nonzero(score >= (t - 2 * margin)[None, :])
+    exact = _exact_pairs(metric, V, Q, vnorm, qnorm, rows, queries)
+    s = exact if higher else -exact
+    ranked = np.lexsort((order[rows], -s, queries))
+    rows, queries, s, exact = rows[ranked], queries[ranked], s[ranked], exact[ranked]
+    if keys is not None:
+        dup = pd.DataFrame({"q": queries, "k": [keys[i] for i in rows.tolist()], "s": s}).duplicated(["q", "k", "s"])
+        kept = ~dup.to_numpy()
+        rows, queries, s, exact = rows[kept], queries[kept], s[kept], exact[kept]
+    starts = np.r_[0, np.nonzero(np.diff(queries))[0] + 1] if len(queries) else np.zeros(0, dtype=np.int64)
+    sizes = np.diff(np.r_[starts, len(queries)])
+    position = np.arange(len(queries)) - np.repeat(starts, sizes)
+    take = position < want
+    last = starts + np.minimum(sizes, want) - 1
+    group_q = queries[starts]
+    ok = (sizes >= want) & (s[last] >= (t - margin)[group_q])
+    bad = set(range(approx.shape[1])) - set(group_q[ok].tolist())
+    keep = take & np.isin(queries, group_q[ok])
+    return rows[keep], queries[keep], exact[keep], sorted(bad)
+
+
 def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str], query_key: str,
               tie: Sequence[str] = ("image_url", "title")):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,7 +255,17 @@ def _score_fn(metric: str, want: int, dedupe_on: str | None, carry: Sequence[str
                     approx_all = unit_v @ unit_q.T
                 else:
                     approx_all = (vnorm ** 2)[:, None] + (qnorm ** 2)[None, :] - 2.0 * (V @ Q.T)
-                for j in range(len(qids)):
+                pending = range(len(qids))
+                if len(V) > max(4 * want, want + 8):
+                    rows, qs, scores, pending = _rank_large_block(metric, want, V, Q, vnorm, qnorm, approx_all,
+                                                                  order, keys)
+                    out[query_key].extend([qids[j] for j in qs.tolist()])
+                    for c in carry:
+                        out[c].extend([cols[c][i] for i in rows.tolist()])
+                    values = scores.tolist()
+                    out["cos_sim" if metric == COSINE else "l2"].extend(values)
+                    out["l2" if metric == COSINE else "cos_sim"].extend([None] * len(values))
+                for j in pending:
                     q = Q[j]
                     if metric == COSINE:
                         def exact(idx, q=q, qn=qnorm[j]):

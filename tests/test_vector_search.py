@@ -109,3 +109,18 @@ def test_column_scores_match_block_scores(spark):
     blocks = {r["image_url"]: (r["cos_sim"], r["l2"]) for r in vs.block_scores(corpus, queries, vs.PAIRS).collect()}
     for url, (c, d) in blocks.items():
         assert got[url][0] == pytest.approx(c, abs=1e-12) and got[url][1] == pytest.approx(d)
+
+
+def test_many_copies_of_the_best_cover(spark):
+    # 150 copies of one cover right next to the query, then 50 distinct covers further away.
+    rng = np.random.default_rng(5)
+    q = np.ones(8, dtype=np.float32)
+    rows = [(f"c{i:03d}", "same", (q * 1.01).tolist()) for i in range(150)]
+    rows += [(f"o{i:03d}", f"t{i}", (q + rng.normal(size=8)).astype(np.float32).tolist()) for i in range(50)]
+    corpus = spark.createDataFrame(rows, "image_url string, title string, image_embedding array<float>")
+    queries = spark.createDataFrame([(7, q.tolist())], "query_id long, query_embedding array<float>")
+    want = _brute([(a, b, c) for a, b, c in rows], [(7, q.tolist())], 5, 1, "cos")[7]
+    for block in (40, 1000):
+        cand = vs.block_scores(corpus, queries, vs.COSINE, want=6, dedupe_on="title", corpus_block=block)
+        got = [r["image_url"] for r in vs.top_k_cosine(cand, 5, 1, dedupe_on="title").orderBy("rank").collect()]
+        assert got == want
