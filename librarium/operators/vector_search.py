@@ -167,7 +167,7 @@ def _rank_small_block(out, metric, want, V, Q, vnorm, qnorm, qids, cols, carry,
             out["cos_sim"].extend([None] * len(chosen))
 
 
-_PAIR_CHUNK = 1 << 14
+_PAIR_CHUNK = 1 << 11
 
 
 def _exact_pairs(metric, V, Q, vnorm, qnorm, rows, queries):
@@ -193,11 +193,11 @@ def _rank_large_block(metric, want, V, Q, vnorm, qnorm, approx, order, keys):
     """
     n, _ = approx.shape
     higher = metric == COSINE
-    score = approx if higher else -approx
-    m = min(n, max(4 * want, want + 8))
-    t = -np.partition(-score, m - 1, axis=0)[m - 1]
+    score = np.ascontiguousarray((approx if higher else -approx).T)
+    m = min(n, want if keys is None else 2 * want)
+    t = -np.partition(-score, m - 1, axis=1)[:, m - 1]
     margin = _MARGIN * np.maximum(1.0, np.abs(t))
-    rows, queries = np.nonzero(score >= (t - 2 * margin)[None, :])
+    queries, rows = np.nonzero(score >= (t - 2 * margin)[:, None])
     exact = _exact_pairs(metric, V, Q, vnorm, qnorm, rows, queries)
     s = exact if higher else -exact
     ranked = np.lexsort((order[rows], -s, queries))
