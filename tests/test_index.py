@@ -89,3 +89,10 @@ def test_indexed_search_recall(spark, tables, scale):
     rows = {(r["title"], round(r["distance"], 6)) for r in search.score_pairs(requests, covers)
             .select("title", F.col("l2").alias("distance")).collect()}
     assert all((t, d) in rows for hits in got.values() for _, t, d in hits)
+
+
+def test_index_over_a_corpus_without_valid_vectors(spark, frames):
+    requests, covers = frames
+    broken = covers.withColumn("image_embedding", F.slice("image_embedding", 1, 5))
+    assert index.indexed_search(requests, broken, nlist=8).count() == 0
+    assert [r["recall"] for r in index.ivf_recall(requests, broken, nlist=8).collect()] in ([], [0.0])
