@@ -96,3 +96,11 @@ def test_index_over_a_corpus_without_valid_vectors(spark, frames):
     broken = covers.withColumn("image_embedding", F.slice("image_embedding", 1, 5))
     assert index.indexed_search(requests, broken, nlist=8).count() == 0
     assert [r["recall"] for r in index.ivf_recall(requests, broken, nlist=8).collect()] in ([], [0.0])
+
+
+def test_exact_search_over_a_corpus_without_valid_vectors(spark, frames):
+    requests, covers = frames
+    broken = covers.withColumn("image_embedding", F.slice("image_embedding", 1, 5))
+    assert search.search_by_text(requests, broken, k=15, offset=1).count() == 0
+    assert search.score_pairs(requests, broken).count() == 0
+    assert search.top_k_l2(requests, broken).count() == 0
