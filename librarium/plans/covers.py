@@ -20,7 +20,7 @@ from librarium.functions.text import COVER_URL_TEMPLATE, cover_url, cover_url_sq
 from librarium.operators import covers as cv
 from librarium.operators.editions import ISBN_CARRIED, explode_isbns
 from librarium.operators.embedding import embed_images
-from librarium.operators.joins import salted_join
+from librarium.operators.joins import BROADCAST_ROWS, salted_join
 from librarium.session import materialize
 from librarium.sources.staged import write_embedding_csv
 
@@ -58,10 +58,20 @@ def cover_work_list_sql(spark: SparkSession, exploded: DataFrame, view: str = "i
     )
 
 
-def needed_fetches(work: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(needed URLs, their latest downloads)``, each with one row per URL."""
+def needed_fetches(work: DataFrame, fetches: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``(needed URLs, their latest downloads)``, each with one row per URL.
+
+    When the needed URLs number at most ``broadcast_rows`` they are broadcast
+    and the download log is filtered before its per-URL aggregation, so
+    downloads of other URLs are never shuffled.  Otherwise the log is reduced
+    to one row per URL first and then joined.
+    """
     needed = cover_url_list(work).select("image_url")
-    latest = cv.latest_fetches(fetches).join(needed.withColumnRenamed("image_url", "url"), "url", "left_semi")
+    urls = needed.withColumnRenamed("image_url", "url")
+    if urls.count() <= broadcast_rows:
+        latest = cv.latest_fetches(fetches.join(F.broadcast(urls), "url", "left_semi"))
+    else:
+        latest = cv.latest_fetches(fetches).join(urls, "url", "left_semi")
     return needed, latest
 
 

@@ -148,3 +148,12 @@ def test_cover_size_profile_matches_decoding_each_body(spark, tables):
             expected[(None, None)] += 1
     got = {(r["width"], r["height"]): r["covers"] for r in jobs.cover_size_profile(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_needed_fetches_same_with_and_without_broadcast(spark, tables):
+    folder = tables["odd"]
+    work = covers.cover_work_list(curation.recent_fiction(jobs.table(spark, folder, "edition_dump")))
+    fetches = jobs.table(spark, folder, "cover_fetches")
+    _, small = covers.needed_fetches(work, fetches)
+    _, large = covers.needed_fetches(work, fetches, broadcast_rows=0)
+    assert _rows(small) == _rows(large) and small.count() > 0
