@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from librarium.functions.payload import parse_string_array, with_payload
-from librarium.operators.joins import salted_join
+from librarium.operators.joins import BROADCAST_ROWS, salted_join
 from librarium.operators.revisions import latest_revisions, merge_revisions
 from librarium.plans.curation import recent_fiction
 from librarium.sources.dump import parse_delta_lines
@@ -66,18 +66,23 @@ def write_catalogue(spark: SparkSession, dump: DataFrame, delta_lines: DataFrame
     return spark.read.parquet(table_path)
 
 
-def stale_delta_lines(dump: DataFrame, delta_lines: DataFrame, hot_rows: int = 100_000) -> DataFrame:
+def stale_delta_lines(dump: DataFrame, delta_lines: DataFrame, hot_rows: int = 100_000,
+                      broadcast_keys: int = BROADCAST_ROWS) -> DataFrame:
     """Good delta lines older than their record's current revision in the dump: lines that cannot take effect.
 
     ``current_revision`` is the dump's greatest revision of the key (any
-    type).  Lines of brand-new keys are never stale.  The per-key maxima are a
-    hash aggregate; lines of a very busy record are salted across tasks in
-    the join.
+    type).  Lines of brand-new keys are never stale.  Only the dump's key and
+    revision columns are read; when the delta keys number at most
+    ``broadcast_keys`` they are broadcast and the dump is filtered to them
+    before the per-key maximum.  Lines of a very busy record are salted across
+    tasks in the join.
     """
     good, _ = parse_delta_lines(delta_lines)
-    current = dump.filter(F.col("revision").isNotNull()).groupBy(F.col("key").alias("__k")).agg(
-        F.max("revision").alias("current_revision"))
     counts = good.groupBy(F.col("key").alias("key")).agg(F.count("*").alias("n"))
+    revisions = dump.filter(F.col("revision").isNotNull()).select("key", "revision")
+    if counts.count() <= broadcast_keys:
+        revisions = revisions.join(F.broadcast(counts.select("key")), "key", "left_semi")
+    current = revisions.groupBy(F.col("key").alias("__k")).agg(F.max("revision").alias("current_revision"))
     joined = salted_join(good, current, "key", "__k", counts, hot_rows=hot_rows, order_cols=("file_name", "line_no"))
     stale = joined.filter(F.col("revision") < F.col("current_revision"))
     return stale.select("file_name", "line_no", "key", "revision", "current_revision")
