@@ -5,6 +5,7 @@ from librarium.sources.dump import (
     parse_delta_lines,
     read_delta_lines_with_header,
     read_dump,
+    save_dump_table,
     split_delta_lines,
 )
 from librarium.sources.staged import (
@@ -26,6 +27,7 @@ __all__ = [
     "read_embedding_csv",
     "read_embeddings",
     "read_staged_csv",
+    "save_dump_table",
     "split_delta_lines",
     "write_embedding_csv",
     "write_embeddings",

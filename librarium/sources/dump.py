@@ -140,3 +140,13 @@ def read_delta_lines_with_header(lines: DataFrame) -> DataFrame:
         F.when(ts_text.rlike(_ISO_DATE_PREFIX), F.substring(ts_text, 1, 10).try_cast("date")).alias("last_modified"),
         f(5).alias("json_column"),
     )
+
+
+def save_dump_table(dump: DataFrame, name: str, buckets: int = 512, mode: str = "errorifexists") -> None:
+    """Store a dump as a catalog table bucketed and sorted by ``key``.
+
+    Jobs that pick each record's current revision group by ``key``; over a
+    table bucketed this way Spark plans those aggregations without a shuffle,
+    so repeated runs over a large dump do not move the payloads again.
+    """
+    dump.write.mode(mode).bucketBy(buckets, "key").sortBy("key").saveAsTable(name)

@@ -60,3 +60,15 @@ def test_duplicate_isbns_count_keys_once(spark):
     dump = spark.createDataFrame(rows, "type string, key string, revision int, last_modified timestamp_ntz, json_column string")
     got = {r["isbn"]: r["n_keys"] for r in catalogue.duplicate_isbns(catalogue.latest_editions(dump)).collect()}
     assert got == {"0000000000": 2, "1": 2}
+
+
+def test_bucketed_dump_needs_no_shuffle_for_current_revisions(spark, tables):
+    from librarium.sources.dump import save_dump_table
+
+    dump = jobs.table(spark, tables["sf0.001"], "edition_dump")
+    save_dump_table(dump, "dump_by_key", buckets=4, mode="overwrite")
+    stored = spark.table("dump_by_key")
+    latest = latest_revisions(stored)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert _rows(latest) == _rows(latest_revisions(dump))
