@@ -10,16 +10,20 @@ broadcasts the per-URL side when it is small or splits the skewed partitions.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql import types as T
 
 from librarium.functions.text import COVER_URL_TEMPLATE, cover_url, cover_url_sql_body
 from librarium.operators import covers as cv
 from librarium.operators.editions import ISBN_CARRIED, explode_isbns
 from librarium.operators.embedding import embed_images
+from librarium.operators.imagecodec import decode_image
 from librarium.operators.joins import BROADCAST_ROWS, salted_join
 from librarium.session import materialize
 from librarium.sources.staged import write_embedding_csv
@@ -137,3 +141,46 @@ def cover_size_profile(fetches: DataFrame, decoder=None) -> DataFrame:
     latest = cv.latest_fetches(fetches).filter(F.col("ok"))
     decoded = cv.decode_bodies(latest, decoder)
     return decoded.groupBy("width", "height").agg(F.count("*").alias("covers"))
+
+
+def register_functions(spark: SparkSession, template: str = COVER_URL_TEMPLATE, fetcher_factory: Callable | None = None,
+                       encoder_factory: Callable | None = None, decoder=None) -> None:
+    """Make the cover functions callable from SQL in this session.
+
+    ``get_image_url(isbn)`` is always registered (a SQL function).  With a
+    fetcher and an encoder factory, ``get_image_embedding(url)`` is registered
+    too: an Arrow-batched pandas UDF that downloads, decodes and embeds the
+    covers of a whole batch at once, creating the fetcher and encoder once per
+    task.  A missing URL, a failed download, an undecodable body or a 1x1
+    placeholder gives an empty vector; encoder errors fail the query.  For
+    large runs prefer :func:`cover_embeddings`, which fetches each distinct
+    URL once and stores the bytes.
+    """
+    register_cover_url_function(spark, template)
+    if fetcher_factory is None or encoder_factory is None:
+        return
+    decode = decoder or decode_image
+
+    def embed_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        fetch = fetcher_factory()
+        encode = encoder_factory()
+        for urls in batches:
+            out, images, slots = [], [], []
+            for url in urls:
+                out.append(np.zeros(0, dtype=np.float32))
+                if not isinstance(url, str) or url == "":
+                    continue
+                try:
+                    _, _, body = fetch(url)
+                    width, height, rgb = decode(body)
+                except Exception:
+                    continue
+                if width == 1 and height == 1:
+                    continue
+                images.append(np.frombuffer(rgb, dtype=np.uint8).reshape(height, width, 3))
+                slots.append(len(out) - 1)
+            for slot, vector in zip(slots, encode(images) if images else []):
+                out[slot] = np.asarray(vector, dtype=np.float32)
+            yield pd.Series(out)
+
+    spark.udf.register("get_image_embedding", pandas_udf(embed_batches, "array<float>"))

@@ -157,3 +157,34 @@ def test_needed_fetches_same_with_and_without_broadcast(spark, tables):
     _, small = covers.needed_fetches(work, fetches)
     _, large = covers.needed_fetches(work, fetches, broadcast_rows=0)
     assert _rows(small) == _rows(large) and small.count() > 0
+
+
+class PngFetcher:
+    """Serves a 2x3 PNG, a 1x1 PNG and an error page, all made up for the test."""
+
+    def __init__(self):
+        from tests.test_imagecodec import encode_png
+
+        self.bodies = {
+            "u/real.png": (200, "image/png", encode_png(np.full((3, 2, 3), 60, dtype=np.uint8), 2, [0])),
+            "u/tiny.png": (200, "image/png", encode_png(np.zeros((1, 1, 3), dtype=np.uint8), 2, [0])),
+            "u/error": (404, "text/html", b"<html>missing</html>"),
+        }
+
+    def __call__(self, url):
+        return self.bodies[url]
+
+
+def png_fetcher_factory():
+    return PngFetcher()
+
+
+def test_sql_functions(spark):
+    covers.register_functions(spark, fetcher_factory=png_fetcher_factory, encoder_factory=mean_colour_factory)
+    rows = spark.sql(
+        "SELECT u, get_image_embedding(u) AS e, get_image_url('123') AS url FROM VALUES "
+        "('u/real.png'), ('u/tiny.png'), ('u/error'), ('u/unknown'), (NULL) AS t(u)").collect()
+    got = {r["u"]: r["e"] for r in rows}
+    assert got["u/real.png"] == [60.0, 60.0, 60.0, 2.0, 3.0]
+    assert got["u/tiny.png"] == [] and got["u/error"] == [] and got["u/unknown"] == [] and got[None] == []
+    assert rows[0]["url"] == "https://covers.example.net/b/isbn/123.jpg"
