@@ -36,6 +36,11 @@ _READ_OPTIONS = {
 }
 
 
+# The embedding CSV marks nulls explicitly, so an empty vector (empty text) and a missing one differ.
+_EMBEDDING_WRITE_OPTIONS = {**_WRITE_OPTIONS, "nullValue": "\\N"}
+_EMBEDDING_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": "\\N"}
+
+
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as headed CSV; by default fail instead of overwriting an existing report."""
     df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
@@ -61,10 +66,15 @@ def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_embedding_csv(
     df: DataFrame, path: str, vector_col: str = "image_embedding", mode: str = "errorifexists"
 ) -> None:
-    """Write rows as headed CSV with the vector replaced by comma-joined ``image_embedding_str``."""
+    """Write rows as headed CSV with the vector replaced by comma-joined ``image_embedding_str``.
+
+    Nulls are written as ``\\N``, so empty text and empty vectors read back as
+    empty rather than null.
+    """
     cols = [c for c in df.columns if c != vector_col]
-    out = df.select(*cols, vector_to_string(F.col(vector_col)).alias(f"{vector_col}_str"))
-    out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    text = F.when(F.col(vector_col).isNotNull(), vector_to_string(F.col(vector_col)))
+    out = df.select(*cols, text.alias(f"{vector_col}_str"))
+    out.write.mode(mode).options(**_EMBEDDING_WRITE_OPTIONS).csv(path)
 
 
 def read_embedding_csv(
@@ -74,7 +84,7 @@ def read_embedding_csv(
 
     ``schema`` describes the file's columns, with ``<vector_col>_str`` as a string.
     """
-    df = read_staged_csv(spark, path, schema)
+    df = spark.read.options(**_EMBEDDING_READ_OPTIONS).schema(schema).csv(path)
     return df.withColumn(vector_col, parse_vector_string(F.col(f"{vector_col}_str")))
 
 

@@ -63,3 +63,32 @@ def test_dump_reader_and_report(spark, scratch):
         raise AssertionError("an existing report was overwritten")
     except Exception as exc:
         assert "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc)
+
+
+def test_collection_writer_replaces_and_checks_ids(spark, scratch):
+    import pytest
+
+    from librarium.sources.collection import write_vector_collection
+
+    path = os.path.join(scratch, "collection")
+    rows = spark.createDataFrame([(1, "a", [0.5]), (2, "b", [1.5])], "id long, title string, image_embedding array<float>")
+    assert write_vector_collection(spark, rows, path) == 2
+    assert write_vector_collection(spark, rows.limit(1), path) == 1
+    twice = rows.unionByName(rows)
+    with pytest.raises(ValueError):
+        write_vector_collection(spark, twice, os.path.join(scratch, "dup"))
+
+
+def test_embedding_table_in_both_formats(spark, scratch):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from librarium.sources.staged import read_embeddings, write_embeddings
+
+    df = spark.createDataFrame([("k", [0.25, -1.0]), ("j", [])], "key string, image_embedding array<float>")
+    write_embeddings(df, os.path.join(scratch, "p"), fmt="parquet")
+    write_embeddings(df, os.path.join(scratch, "c"), fmt="csv")
+    as_parquet = {r["key"]: r["image_embedding"] for r in read_embeddings(spark, os.path.join(scratch, "p")).collect()}
+    schema = _parse_datatype_string("key string, image_embedding_str string")
+    as_csv = {r["key"]: r["image_embedding"] for r in
+              read_embeddings(spark, os.path.join(scratch, "c"), fmt="csv", schema=schema).collect()}
+    assert as_parquet == as_csv == {"k": [0.25, -1.0], "j": []}
