@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that store intermediate results or cut lineage write below it, so the
-    data survives the loss of any executor.  It must be set by whoever owns
-    the session.
+    Data stored below it survives the loss of any executor.  A session on this
+    machine alone may leave it unset and gets a new temporary folder; on a
+    cluster that is an error, because executors would not see such a folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="librarium-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -27,15 +32,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, when it feeds several branches of a job.
 
     The rows are written with ``checkpoint()`` to the session's checkpoint
     folder, so every branch reads them back instead of recomputing them from
     the source, and a lost executor does not force a recomputation either.
-    Without a checkpoint folder the DataFrame is returned unchanged.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        return df
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
+
+    Meant for stored tables of a few narrow columns, whose rows are cheap to
+    count; beyond the bound the join shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
