@@ -76,9 +76,8 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, round
     start = materialize(seeds.select("host", F.inline(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("trusted").cast("double").alias("mass")),
         F.struct(F.lit("distrust").alias("kind"), F.col("blocked").cast("double").alias("mass"))))).filter("mass > 0"))
-    total = start.groupBy("kind").agg(F.sum("mass").alias("all"))
-    everyone = total.agg(F.sum("all").alias("everyone"))
-    start = materialize(start.crossJoin(F.broadcast(everyone)).select("kind", "host", (F.col("mass") / F.col("everyone")).alias("mass")))
+    everyone = start.agg(F.sum("mass")).first()[0] or 1.0
+    start = materialize(start.withColumn("mass", F.col("mass") / everyone))
     rank, edges_side = start, broadcast_if_small(graph)
     for step in range(1, rounds + 1):
         moved = rank.withColumnRenamed("host", "src").join(edges_side, ["kind", "src"]).select(

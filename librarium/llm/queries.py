@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from librarium.llm import contamination as passages
 from librarium.llm import hosts, language, lines, mixing, tokens
+from librarium.llm import near_copies as copies
 from librarium.session import scratch_path
 
 #: Which sites' pages to take; a rule fits its host and all subdomains, if the path starts alike.
@@ -75,3 +76,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.filter(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return copies.near_copies(table(spark, folder, "documents"))
