@@ -58,7 +58,7 @@ class LanguageModel:
         return self.languages[best], float(odds[best]), bool(odds[best] >= self.threshold)
 
 
-def train(features: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 5, rate: float = 20.0,
+def train(features: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 5, rate: float = 0.05,
           accuracy: float = 0.99, seed: int = 5) -> LanguageModel:
     """Fits embeddings and softmax by stochastic gradient descent.
 
@@ -74,9 +74,15 @@ def train(features: np.ndarray, labels: list[str], dims: int = 16, epochs: int =
     aside = np.arange(len(labels)) % 5 == 4
     embedding = random.normal(0, 0.1, (BUCKETS, dims))
     weights, bias = random.normal(0, 0.1, (dims, len(languages))), np.zeros(len(languages))
+    squares = [np.full_like(part, 1e-12) for part in (embedding, weights, bias)]
+
+    def descend(part: np.ndarray, square: np.ndarray, slope: np.ndarray, at=slice(None)) -> None:
+        """A step as long as ``rate`` at first, and shorter the more a value has moved."""
+        square[at] += slope**2
+        part[at] -= rate * slope / np.sqrt(square[at])
+
     rows = np.flatnonzero(~aside)
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
+    for _ in range(epochs):
         for batch in np.array_split(random.permutation(rows), max(1, len(rows) // 32)):
             buckets = features[batch]
             hidden = embedding[buckets].mean(1)
@@ -84,13 +90,13 @@ def train(features: np.ndarray, labels: list[str], dims: int = 16, epochs: int =
             error = odds / odds.sum(1, keepdims=True)
             error[np.arange(len(batch)), truth[batch]] -= 1
             error /= len(batch)
-            back = error @ weights.T / features.shape[1]
-            weights -= step * hidden.T @ error
-            bias -= 0.1 * error.sum(0)
             used, where = np.unique(buckets, return_inverse=True)
             share = np.zeros((len(batch), len(used)))
-            np.add.at(share, (np.repeat(np.arange(len(batch)), buckets.shape[1]), where.ravel()), 1.0)
-            embedding[used] -= step * 50 * (share.T @ back)
+            np.add.at(share, (np.repeat(np.arange(len(batch)), buckets.shape[1]), where.ravel()), 1 / buckets.shape[1])
+            slope = share.T @ (error @ weights.T)
+            descend(weights, squares[1], hidden.T @ error)
+            descend(bias, squares[2], error.sum(0))
+            descend(embedding, squares[0], slope, used)
     table = (embedding @ weights).astype(np.float32)
     check = aside if aside.any() else ~aside
     logits = table[features[check]].mean(1) + bias

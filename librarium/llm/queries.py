@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from librarium.llm import contamination as passages
-from librarium.llm import hosts, language, lines, mixing, tokens
+from librarium.llm import hosts, language, lines, mixing, pseudo_likelihood, tokens, vector_search
 from librarium.llm import near_copies as copies
 from librarium.session import scratch_path
 
@@ -81,3 +81,16 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return copies.near_copies(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by inner product of every fiftieth embedding."""
+    points = vector_search.whole_vectors(table(spark, folder, "embeddings"))
+    return vector_search.search(points, points.filter("vec_id % 50 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's words are predicted from both sides by a network trained on all documents."""
+    docs = table(spark, folder, "documents")
+    words = pseudo_likelihood.vocabulary(docs)
+    return pseudo_likelihood.score(docs, words, pseudo_likelihood.train(docs, words))
