@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from librarium.llm import contamination as passages
-from librarium.llm import hosts, language, lines, mixing, pseudo_likelihood, tokens, vector_search
+from librarium.llm import hosts, language, lines, mixing, pseudo_likelihood, repeats, tokens, vector_search
 from librarium.llm import near_copies as copies
 from librarium.session import scratch_path
 
@@ -94,3 +94,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     words = pseudo_likelihood.vocabulary(docs)
     return pseudo_likelihood.score(docs, words, pseudo_likelihood.train(docs, words))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with another one."""
+    return repeats.repeated_passages(table(spark, folder, "documents")).select("doc_id", "start", "stop", "other")
