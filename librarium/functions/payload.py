@@ -118,5 +118,8 @@ def parse_string_array(text: Column) -> Column:
     Elements keep their order, repeats and exact text; a non-string element
     becomes its compact JSON text and a JSON null element stays null.
     """
-    trimmed = F.ltrim(text)
-    return F.when(trimmed.startswith("["), F.from_json(text, "array<string>", STRICT_JSON))
+    # As one of two elements, the text must be exactly one array; anything after it spoils the whole.
+    wrapped = F.concat(F.lit("["), text, F.lit(',["end"]]'))
+    parsed = F.from_json(wrapped, "array<array<string>>", STRICT_JSON)
+    whole = (F.size(parsed) == 2) & (F.element_at(F.element_at(parsed, 2), 1) == "end")
+    return F.when(F.ltrim(text).startswith("[") & whole, F.element_at(parsed, 1))

@@ -47,6 +47,8 @@ def _decode_png(data: bytes) -> tuple[int, int, bytes]:
         if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
             raise ValueError("bad chunk checksum")
         if kind == b"IHDR":
+            if length != 13:
+                raise ValueError("bad header length")
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"PLTE":
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)

@@ -21,7 +21,7 @@ from librarium.operators.embedding import embed_texts
 from librarium.plans import index
 from librarium.plans.corpus import build_search_corpus
 from librarium.plans.resume import resume_cover_embeddings
-from librarium.session import materialize
+from librarium.session import materialize, scratch_path
 from librarium.sources.collection import write_vector_collection
 from librarium.sources.staged import read_embedding_csv, write_embedding_csv
 from librarium.functions.text import extract_year, parse_pages
@@ -198,9 +198,14 @@ def duplicate_isbns(spark: SparkSession, tables: str) -> DataFrame:
     return cat.duplicate_isbns(cat.latest_editions(_dump(spark, tables)))
 
 
-def parse_dump_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Good delta-file lines as typed dump records."""
-    good, _ = parse_delta_lines(table(spark, tables, "dump_delta_lines"))
+def parse_dump_lines(spark: SparkSession, tables: str, quarantine_path: str | None = None) -> DataFrame:
+    """Good delta-file lines as typed dump records.
+
+    The rejected lines are written to ``quarantine_path`` with file, line number
+    and reason; by default to a new folder below the session's checkpoint folder.
+    """
+    good, rejected = parse_delta_lines(table(spark, tables, "dump_delta_lines"))
+    rejected.write.parquet(quarantine_path or scratch_path(spark, "rejected-lines"))
     return good
 
 
@@ -448,13 +453,19 @@ def ivf_train(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0)
     return ivf.train_centroids(_search.collection_rows(_covers_table(spark, tables)), nlist=nlist, seed=seed)
 
 
-def ivf_assign(spark: SparkSession, tables: str, centroids: DataFrame | None = None) -> DataFrame:
-    """Every collection row filed under its nearest centroid (trained here when none is given)."""
+def ivf_assign(spark: SparkSession, tables: str, centroids: DataFrame | None = None, path: str | None = None) -> DataFrame:
+    """Every collection row filed under its nearest centroid (trained here when none is given).
+
+    The rows are written to ``path`` partitioned by cell and read back; by
+    default that is a new folder below the session's checkpoint folder.
+    """
     rows = _search.collection_rows(_covers_table(spark, tables)).select(
         "image_url", "isbn_single", "title", "image_embedding")
     if centroids is None:
         centroids = ivf_train(spark, tables)
-    return ivf.assign_cells(rows, ivf.centroid_matrix(centroids)).select("image_url", "isbn_single", "title", "cell_id")
+    path = path or scratch_path(spark, "cells")
+    ivf.assign_cells(rows, ivf.centroid_matrix(centroids)).write.partitionBy("cell_id").parquet(path)
+    return spark.read.parquet(path).select("image_url", "isbn_single", "title", "cell_id")
 
 
 def ivf_build(spark: SparkSession, tables: str, nlist: int = 768, seed: int = 0) -> DataFrame:

@@ -144,3 +144,14 @@ def test_language_codes_read_each_element(spark):
     df = spark.createDataFrame(rows, "languages string")
     got = [r[0] for r in df.select(language_codes(F.col("languages"))).collect()]
     assert got == [["fre"], ["eng"], None, [], None, ["spa"]]
+
+
+def test_string_array_must_be_the_whole_text(spark):
+    from pyspark.sql import functions as F
+
+    from librarium.functions.payload import parse_string_array
+
+    # Made-up list texts; the second to fourth are not exactly one array.
+    texts = ['["a", null, "b"]', '["a"] tail', '["a"],["b"]', '{"a": 1}', " [] ", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_string_array(F.col("t")).alias("a"))
+    assert [r.a for r in sorted(rows.collect())] == [["a", None, "b"], None, None, None, [], None]

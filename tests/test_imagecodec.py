@@ -81,3 +81,18 @@ def test_truncated_png_is_rejected():
     for cut in (len(png) - 5, len(png) // 2, 20):
         with pytest.raises(ValueError):
             decode_image(png[:cut])
+
+
+def test_short_header_chunk_is_undecodable():
+    import struct
+    import zlib
+
+    import pytest
+
+    from librarium.operators import imagecodec
+
+    # A deliberately corrupted image: its header is a byte short, with a valid checksum.
+    body = b"IHDR" + bytes(12)
+    data = b"\x89PNG\r\n\x1a\n" + struct.pack(">I", 12) + body + struct.pack(">I", zlib.crc32(body))
+    with pytest.raises(ValueError, match="header"):
+        imagecodec.decode_image(data)
