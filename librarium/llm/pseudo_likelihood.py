@@ -131,17 +131,17 @@ def _trained(batches: Iterator[pa.RecordBatch], words: Vocabulary, start: np.nda
                     network.step(context[part], classes[picked[part]], rate)
             seen += len(picked)
     if seen:
-        yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([(network.flat().astype(np.float64) * seen).tobytes()])], ["n", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([network.flat().tobytes()])], ["n", "values"])
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n, total = 0.0, None
     for batch in batches:
         for row in batch.to_pylist():
-            values = np.frombuffer(row["sums"])
+            values = row["n"] * np.frombuffer(row["values"], np.float32).astype(np.float64)
             n, total = n + row["n"], values if total is None else total + values
     if total is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])], ["n", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([(total / n).astype(np.float32).tobytes()])], ["n", "values"])
 
 
 def train(docs: DataFrame, words: Vocabulary, rounds: int = 3, share: int = 16) -> Network:
@@ -153,12 +153,12 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = 3, share: int = 16)
     for turn in range(rounds):
         start, rate = network.flat(), 0.5 / (1 + turn)
         trained = docs.select("text").mapInArrow(
-            lambda b, s=start, t=turn, r=rate: _trained(b, words, s, share, t, r), "n double, sums binary")
-        # Eight tasks add up the networks, and eight rows come back however many tasks there were.
-        parts = trained.repartition(8).mapInArrow(_summed, "n double, sums binary").collect()
+            lambda b, s=start, t=turn, r=rate: _trained(b, words, s, share, t, r), "n double, values binary")
+        # Eight tasks average the networks, and eight rows come back however many tasks there were.
+        parts = trained.repartition(8).mapInArrow(_averaged, "n double, values binary").collect()
         if not parts:
             break
-        network.load(sum(np.frombuffer(p.sums) for p in parts) / sum(p.n for p in parts))
+        network.load(sum(p.n * np.frombuffer(p["values"], np.float32).astype(np.float64) for p in parts) / sum(p.n for p in parts))
     return network
 
 
