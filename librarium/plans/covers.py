@@ -26,7 +26,7 @@ from librarium.operators.embedding import embed_images
 from librarium.operators.imagecodec import decode_image
 from librarium.operators.joins import BROADCAST_ROWS, salted_join
 from librarium.session import materialize
-from librarium.sources.staged import write_embedding_csv
+from librarium.sources.staged import read_embedding_csv, write_embedding_csv
 
 EMBEDDING_COLUMNS = ISBN_CARRIED + ("isbn_single", "image_url", "image_embedding")
 
@@ -132,6 +132,11 @@ EMBEDDING_CSV_SCHEMA = T.StructType(
 )
 
 
+def read_cover_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The embedding table that :func:`write_cover_embeddings` wrote at ``path``."""
+    return read_embedding_csv(spark, path, EMBEDDING_CSV_SCHEMA).select(*EMBEDDING_COLUMNS)
+
+
 def cover_size_profile(fetches: DataFrame, decoder=None) -> DataFrame:
     """Decoded sizes of the latest successful downloads: ``width, height, covers`` (null size = undecodable).
 

@@ -8,6 +8,8 @@ collecting it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,8 @@ from librarium.plans import curation as cur
 from librarium.plans import search as _search
 from librarium.sources.dump import parse_delta_lines, read_delta_lines_with_header
 
+logger = logging.getLogger(__name__)
+
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A catalogue table of the folder ``tables``."""
@@ -133,7 +137,8 @@ def recent_fiction_current(spark: SparkSession, tables: str) -> DataFrame:
 
 def staged_csv_roundtrip(spark: SparkSession, tables: str, path: str, shards: int = 500) -> DataFrame:
     """Recent fiction written as ``shards`` headed CSV files at ``path`` and read back with its schema."""
-    cur.stage_recent_fiction(_dump(spark, tables), path, shards=shards)
+    kept = cur.stage_recent_fiction(_dump(spark, tables), path, shards=shards)
+    logger.info("%d recent fiction rows written to %s", kept, path)
     return cur.read_curated(spark, path)
 
 
@@ -311,6 +316,14 @@ def cover_embeddings(spark: SparkSession, tables: str, encoder_factory, batch_si
     return _covers.cover_embeddings(curated, table(spark, tables, "cover_fetches"), encoder_factory, batch_size)
 
 
+def cover_embedding_files(spark: SparkSession, tables: str, encoder_factory, root: str, batch_size: int = 64) -> DataFrame:
+    """The embedding table written as CSV (``<root>/embeddings``) and read back; failed URLs go to ``<root>/failures``."""
+    curated = cur.recent_fiction(_dump(spark, tables))
+    _covers.write_cover_embeddings(curated, table(spark, tables, "cover_fetches"), encoder_factory,
+                                   f"{root}/embeddings", f"{root}/failures", batch_size)
+    return _covers.read_cover_embeddings(spark, f"{root}/embeddings")
+
+
 def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, state_dir: str,
                            stops: int = 2, buckets: int = 4) -> DataFrame:
     """The embedding table built by a run that is stopped ``stops`` times and restarted.

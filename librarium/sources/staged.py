@@ -36,9 +36,9 @@ _READ_OPTIONS = {
 }
 
 
-# The embedding CSV marks nulls explicitly, so an empty vector (empty text) and a missing one differ.
-_EMBEDDING_WRITE_OPTIONS = {**_WRITE_OPTIONS, "nullValue": "\\N"}
-_EMBEDDING_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": "\\N"}
+# Tables that a later stage reads mark nulls, so that empty and missing text (or vectors) differ.
+_STAGE_WRITE_OPTIONS = {**_WRITE_OPTIONS, "nullValue": "\\N"}
+_STAGE_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": "\\N"}
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -50,17 +50,18 @@ def write_sharded(df: DataFrame, path: str, shards: int = 500, fmt: str = "csv",
     """Spread rows evenly over ``shards`` files so the next stage gets parallel input.
 
     A round-robin repartition balances the files whatever the key distribution.
+    CSV files write nulls as ``\\N``; :func:`read_staged_csv` reads them back as null.
     """
     writer = df.repartition(shards).write.mode(mode)
     if fmt == "csv":
-        writer.options(**_WRITE_OPTIONS).csv(path)
+        writer.options(**_STAGE_WRITE_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV shards back with an explicit schema, multi-line text intact."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_STAGE_READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_embedding_csv(
@@ -74,7 +75,7 @@ def write_embedding_csv(
     cols = [c for c in df.columns if c != vector_col]
     text = F.when(F.col(vector_col).isNotNull(), vector_to_string(F.col(vector_col)))
     out = df.select(*cols, text.alias(f"{vector_col}_str"))
-    out.write.mode(mode).options(**_EMBEDDING_WRITE_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_STAGE_WRITE_OPTIONS).csv(path)
 
 
 def read_embedding_csv(
@@ -84,7 +85,7 @@ def read_embedding_csv(
 
     ``schema`` describes the file's columns, with ``<vector_col>_str`` as a string.
     """
-    df = spark.read.options(**_EMBEDDING_READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**_STAGE_READ_OPTIONS).schema(schema).csv(path)
     return df.withColumn(vector_col, parse_vector_string(F.col(f"{vector_col}_str")))
 
 

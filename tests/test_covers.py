@@ -51,6 +51,15 @@ def test_resumed_run_equals_uninterrupted_run(spark, tables, scratch):
     assert stored.count() == stored.select("url").distinct().count()
 
 
+def test_embedding_files_hold_the_table_and_the_failures(spark, tables, scratch):
+    root = os.path.join(scratch, "run")
+    back = jobs.cover_embedding_files(spark, tables["odd"], mean_colour_factory, root)
+    whole = jobs.cover_embeddings(spark, tables["odd"], mean_colour_factory)
+    assert back.columns == whole.columns and _rows(back) == _rows(whole) != []
+    failures = spark.read.parquet(f"{root}/failures")
+    assert _rows(failures) == _rows(jobs.cover_fetch_errors(spark, tables["odd"])) != []
+
+
 def test_text_encoder_nulls_and_failures(spark):
     # Search texts made up for the test.
     df = spark.createDataFrame(

@@ -12,21 +12,17 @@ from librarium.sources.staged import read_embedding_csv, write_embedding_csv, wr
 from tests.test_editions import EDGES, edition
 
 
-def _norm(df):
-    """Rows as a sorted list; an empty string may come back from CSV as null."""
-    return sorted((tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr)
-
-
 def test_staged_csv_keeps_awkward_text(spark, scratch):
     rows = EDGES + [
         edition(40, title="  padded\ttitle, with comma  ", isbn_10=["0306406152"]),
+        edition(42, title="", description=""),
         edition(41, title="Титул 書名", description='line one\r\nline "two"\n\nline four'),
     ]
     curated = curation.recent_fiction(spark.createDataFrame(rows, DUMP_SCHEMA))
     path = os.path.join(scratch, "staged")
     assert curation.stage_recent_fiction(spark.createDataFrame(rows, DUMP_SCHEMA), path, shards=4) == curated.count()
     back = curation.read_curated(spark, path)
-    assert _norm(back) == _norm(curated)
+    assert sorted(back.collect(), key=repr) == sorted(curated.collect(), key=repr)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
 
 
