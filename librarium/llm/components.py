@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from librarium.session import materialize
+from librarium.session import stored
 
 
 def _hook(edges: DataFrame, upward: bool) -> DataFrame:
     """Ties the larger (``upward``) or the smaller neighbours of every node to the least node among them."""
     near = edges.union(edges.select("b", "a")) if upward else edges
-    least = materialize(near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
+    least = stored(near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
     tied = near.join(least, "a")
     tied = tied.filter("b > a") if upward else tied.union(least.select("a", F.col("a").alias("b"), "least"))
-    return materialize(tied.select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b").distinct())
+    return stored(tied.select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps that keep the components and halve distances until
     every node hangs on its component's least node.
     """
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
     state = None
     while True:
         edges = _hook(_hook(edges, True), False)

@@ -23,9 +23,9 @@ from pyspark.sql.types import BooleanType
 
 from librarium.llm.components import components
 from librarium.llm.shingles import U, mix, shingle_sets
-from librarium.session import broadcast_if_small, materialize
+from librarium.session import broadcast_if_small, stored
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
 #: Points of one shingle that are searched in one tree; larger blocks are divided and every two parts meet.
 BLOCK = 4096
@@ -35,7 +35,8 @@ GATHERED = 1 << 20
 
 def set_id(shingles: np.ndarray) -> int:
     """One number for a set of shingles: documents with equal sets share it."""
-    return int(np.int64(mix(np.array([shingles.sum(dtype=U) * U(31) + np.bitwise_xor.reduce(shingles) + U(len(shingles))]))[0].view(np.int64)))
+    total, odd = shingles.sum(dtype=U, keepdims=True), np.bitwise_xor.reduce(shingles, keepdims=True)
+    return int(mix(total * U(31) + odd + U(len(shingles))).view(np.int64)[0])
 
 
 def _sizes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -88,15 +89,16 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[count > 0], "shared": count[count > 0].astype(np.int64)})
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Every wanted document's set, its group counts, and the shingles by which it is looked up."""
     for batch in batches:
         rows = []
         for s, node in zip(shingle_sets(batch.column("text"), width), batch.column("node").to_pylist()):
             if len(s) and set_id(s) == node:  # else another text of the same doc_id
-                counts = np.bincount((mix(s) >> U(58)).astype(np.int64), minlength=GROUPS).astype(np.int32)
-                # Similar sets miss at most a quarter of each other.
-                rows.append((node, len(s), s.tobytes(), counts.tobytes(), s[: len(s) // 4 + 1].view(np.int64)))
+                counts = np.bincount((mix(s) % U(GROUPS)).astype(np.int64), minlength=GROUPS)
+                missed = (100 - percent) * len(s) // 100  # as many as a similar set may lack
+                rows.append((node, len(s), s.tobytes(), np.minimum(counts, 255).astype(np.uint8).tobytes(),
+                             s[: missed + 1].view(np.int64)))
         kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],
                                          ["node", "n", "shingles", "counts", "first"])
@@ -107,28 +109,40 @@ def _needed(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def tree_pairs(n: np.ndarray, counts: np.ndarray, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points with different labels that the group counts do not rule out.
+def tree_pairs(n: np.ndarray, rest: np.ndarray, counts: np.ndarray, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of points with different labels that may be similar and have their least common shingle here.
 
-    Points are sorted by size into leaves; a leaf's bound is taken before its points'.
+    ``rest`` is how many of a set's ``n`` shingles do not precede the one by
+    which the points were found; two sets share no more than that if it is the least they share.
+    Group counts stop at 255, so what a set has beyond them is added to the bound.
+    Points are sorted by size into leaves, those of a frequent label apart; a leaf's
+    bound is taken before its points'.
     """
-    order = np.argsort(n, kind="stable")
-    n, counts, label = n[order], counts[order], label[order]
+    _, which, size = np.unique(label, return_inverse=True, return_counts=True)
+    order = np.lexsort((n, np.where(size[which] >= LEAF, which, -1)))
+    n, rest, counts, label = n[order], rest[order], counts[order], label[order]
+    beyond = n - counts.sum(1, dtype=np.int64)
     starts = np.arange(0, len(n), LEAF)
+    least_n, most_n, most_rest, most_beyond = np.minimum.reduceat(n, starts), *(np.maximum.reduceat(x, starts) for x in (n, rest, beyond))
     most = np.maximum.reduceat(counts, starts)
+    low, high = np.minimum.reduceat(label, starts), np.maximum.reduceat(label, starts)
     left, right = [], []
     for k, a in enumerate(starts):
-        leaf = counts[a : a + LEAF]
-        later = starts[k:]
-        later = later[100 * n[a : a + LEAF].max() >= percent * n[later]]
-        bound = np.minimum(most[k], most[later // LEAF]).sum(1)
-        for b in later[bound >= _needed(n[a], n[later], percent)]:
-            overlap = np.minimum(leaf[:, None], counts[None, b : b + LEAF]).sum(2)
-            fits = (overlap >= _needed(n[a : a + LEAF, None], n[None, b : b + LEAF], percent)) & (
-                label[a : a + LEAF, None] != label[None, b : b + LEAF])
-            i, j = np.nonzero(np.triu(fits, 1) if a == b else fits)
-            left.append(order[a + i])
-            right.append(order[b + j])
+        near = np.arange(k, len(starts))
+        needed = _needed(least_n[k], least_n[near], percent)
+        near = near[(np.minimum(most_rest[k], most_rest[near]) >= needed) & (np.minimum(most_n[k], most_n[near]) >= needed)
+                    & ((low[near] != high[k]) | (high[near] != low[k]))]
+        bound = np.minimum(most[k], most[near]).sum(1, dtype=np.int64) + np.minimum(most_beyond[k], most_beyond[near])
+        i = slice(a, a + LEAF)
+        for b in starts[near[bound >= _needed(least_n[k], least_n[near], percent)]]:
+            j = slice(b, b + LEAF)
+            needed = _needed(n[i, None], n[None, j], percent)
+            fits = (np.minimum(rest[i, None], rest[None, j]) >= needed) & (label[i, None] != label[None, j])
+            x, y = np.nonzero(np.triu(fits, 1) if a == b else fits)
+            overlap = np.minimum(counts[a + x], counts[b + y]).sum(1, dtype=np.int64) + np.minimum(beyond[a + x], beyond[b + y])
+            fits = overlap >= needed[x, y]
+            left.append(order[a + x[fits]])
+            right.append(order[b + y[fits]])
     return (np.concatenate(left), np.concatenate(right)) if left else (np.empty(0, int), np.empty(0, int))
 
 
@@ -136,7 +150,7 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     """Runs the tree search on every block of rows sorted by block."""
     def pairs(block):
         node = block.node.to_numpy()
-        a, b = tree_pairs(block.n.to_numpy(), np.frombuffer(b"".join(block.counts), np.int32).reshape(-1, GROUPS),
+        a, b = tree_pairs(block.n.to_numpy(), block.rest.to_numpy(), np.frombuffer(b"".join(block.counts), np.uint8).reshape(-1, GROUPS),
                           block.label.to_numpy(), percent)
         return pd.DataFrame({"a": np.maximum(node[a], node[b]), "b": np.minimum(node[a], node[b])})
 
@@ -170,7 +184,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return materialize(both.filter(similar("a_set", "b_set")).select("a", "b"))
+    return stored(both.filter(similar("a_set", "b_set")).select("a", "b"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``groups`` (``node, label``) with those joined that similar ``pairs`` of nodes link.
+
+    Most pairs need no comparison once others have joined their groups.  So every
+    node is compared with one other at first, and with eight times as many
+    in each later turn, until no pair of different groups is left.
+    """
+    tries = 1
+    while True:
+        of = lambda name: groups.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+        pairs = stored(pairs.join(of("a"), "a").join(of("b"), "b").filter("a_label != b_label").select("a", "b"))
+        if pairs.isEmpty():
+            return groups
+        chosen = stored(pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(tries))).agg(F.min("b").alias("b")).select("a", "b"))
+        similar = _verified(chosen, sets, percent)
+        if not similar.isEmpty():
+            links = similar.join(of("a"), "a").join(of("b"), "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
+            joined = components(links).withColumnRenamed("node", "label")
+            groups = stored(groups.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("label")))
+        pairs = pairs.join(chosen, ["a", "b"], "left_anti")
+        tries *= 8
 
 
 def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -183,52 +220,51 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
 
     Documents with equal sets are one node.  A node can only be linked if that
     share of its shingles occurs elsewhere; few are left after that test.  Each is first compared with
-    one neighbour, which ties most groups of copies together; then the tree search
-    looks for links between different groups only, so a large group is never paired out.
+    one neighbour, which ties many copies together; then the tree search looks for
+    pairs between different groups only, and those are compared a few at a time.
     """
     texts = docs.select("doc_id", "text")
-    known = materialize(texts.mapInArrow(lambda b: _sizes(b, width), "doc_id long, n long, node long"))
+    known = stored(texts.mapInArrow(lambda b: _sizes(b, width), "doc_id long, n long, node long"))
     total = known.agg(F.sum("n")).first()[0] or 0
     bits = max(4, int(np.ceil(np.log2(total / (2 * GATHERED) + 1))))
     packed = texts.mapInArrow(lambda b: _buckets(b, width, bits), "bucket int, codes binary, nodes binary, lengths binary")
     shared = packed.groupBy("bucket").applyInArrow(_shared, "node long, shared long")
     # Documents with equal sets report the same shingles once each; the mean undoes that.
-    nodes = materialize(known.filter("n > 0").groupBy("node").agg(
+    nodes = stored(known.filter("n > 0").groupBy("node").agg(
         F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     shared = shared.groupBy("node").agg(F.sum("shared").alias("shared"))
-    near = materialize(nodes.join(shared, "node").filter(F.col("shared") * 100 >= percent * F.col("n") * F.col("copies")))
+    near = stored(nodes.join(shared, "node").filter(F.col("shared") * 100 >= percent * F.col("n") * F.col("copies")))
 
     wanted = broadcast_if_small(near.select(F.col("doc_id").alias("of"), "node"))
-    sets = materialize(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "node").mapInArrow(
-        lambda b: _sets(b, width), "node long, n long, shingles binary, counts binary, first array<long>").dropDuplicates(["node"]))
-    lookup = materialize(sets.select("node", "n", F.explode("first").alias("first")))
-    hubs = materialize(lookup.groupBy("first").agg(F.min("node").alias("b"), F.count("*").alias("size")).filter("size > 1"))
-    lookup = materialize(lookup.join(hubs, "first"))
+    sets = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "node").mapInArrow(
+        lambda b: _sets(b, width, percent), "node long, n long, shingles binary, counts binary, first array<long>").dropDuplicates(["node"]))
+    lookup = sets.select("node", "n", F.posexplode("first").alias("place", "first")).withColumn("rest", F.col("n") - F.col("place"))
+    hubs = stored(lookup.groupBy("first").agg(
+        F.min("node").alias("b"), F.min("n").alias("least"), F.count("*").alias("size")).filter("size > 1"))
+    # A set too far through its shingles shares too few of the rest even with the smallest set here.
+    enough = (100 + percent) * F.col("rest") >= percent * (F.col("n") + F.col("least"))
+    lookup = stored(lookup.join(hubs, "first").filter(enough).select("first", "node", "n", "rest", "b", "size"))
     votes = lookup.filter("node > b").groupBy(F.col("node").alias("a"), "b").count()
     best = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    groups = materialize(components(_verified(best, sets, percent)))
+    groups = stored(sets.select("node", F.col("node").alias("label")))
+    found = components(_verified(best, sets, percent))
+    groups = stored(groups.join(found, "node", "left").select("node", F.coalesce("component", "label").alias("label")))
 
-    labelled = lookup.join(groups, "node", "left").select("first", "node", "n", "size", F.coalesce("component", "node").alias("label"))
-    labelled = materialize(labelled)
-    mixed = materialize(labelled.groupBy("first").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("first"))
+    labelled = lookup.drop("b").join(groups, "node")
+    mixed = stored(labelled.groupBy("first").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("first"))
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     part = F.pmod(F.hash("node"), parts)
     blocks = labelled.join(mixed, "first", "left_semi").withColumn("part", part).withColumn(
         "other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    blocks = blocks.select("first", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "n", "label")
+    blocks = blocks.select("first", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "n", "rest", "label")
     blocks = blocks.join(sets.select("node", "counts"), "node").repartition("first", "low", "high").sortWithinPartitions("first", "low", "high")
     pairs = blocks.mapInArrow(lambda b: _search(b, percent), "a long, b long").distinct()
-    late = _verified(pairs, sets, percent)
-    of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    late = late.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
-        F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
-    joined = components(late).withColumnsRenamed({"node": "group", "component": "whole"})
-
-    member = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group")).join(
-        joined, "group", "left").select("node", "doc_id", F.coalesce("whole", "group").alias("whole"))
-    member = materialize(member)
-    least = materialize(member.groupBy("whole").agg(F.min("doc_id").alias("component_id")))
-    final = materialize(member.join(least, "whole").select("node", "component_id"))
+    groups = _linked(pairs, sets, groups, percent)
+
+    member = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("whole"))
+    member = stored(member)
+    least = stored(member.groupBy("whole").agg(F.min("doc_id").alias("component_id")))
+    final = stored(member.join(least, "whole").select("node", "component_id"))
     return known.join(final, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -239,9 +275,9 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75, width: int = 5) -> Data
     Of repeated rows one stays too.  Documents without words all stay.
     """
     found = near_copies(docs, percent, width)
-    gone = materialize(found.filter("doc_id != component_id").select(F.col("doc_id").alias("_of")).distinct())
+    gone = stored(found.filter("doc_id != component_id").select(F.col("doc_id").alias("_of")).distinct())
     kept = docs.join(broadcast_if_small(gone), F.col("doc_id") == F.col("_of"), "left_anti")
-    repeated = materialize(found.filter("n_shingles > 0").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_of")))
+    repeated = stored(found.filter("n_shingles > 0").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_of")))
     repeated = broadcast_if_small(repeated)
     same = F.col("doc_id").eqNullSafe(F.col("_of"))
     return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))

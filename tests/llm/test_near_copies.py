@@ -41,12 +41,18 @@ def test_edited_copies_and_odd_rows(spark):
 
 def test_tree_rules_out_no_similar_pair():
     random_numbers = np.random.default_rng(2)
-    counts = random_numbers.poisson(2, (200, near_copies.GROUPS)).astype(np.int32)
+    counts = random_numbers.poisson(2, (200, near_copies.GROUPS))
+    counts[50:100] *= 90  # long texts, with groups beyond what a byte counts
     counts[100:] = np.maximum(counts[:100] - (random_numbers.random((100, near_copies.GROUPS)) < 0.1), 0)
     n, label = counts.sum(1), np.arange(200)
-    a, b = near_copies.tree_pairs(n, counts, label, 75)
+    a, b = near_copies.tree_pairs(n, n, np.minimum(counts, 255).astype(np.uint8), label, 75)
     every = {(i, j) for i in range(200) for j in range(i) if np.minimum(counts[i], counts[j]).sum() * 175 >= 75 * (n[i] + n[j])}
-    assert {(max(p), min(p)) for p in zip(a.tolist(), b.tolist())} == every and len(every) >= 100
+    found = {(max(p), min(p)) for p in zip(a.tolist(), b.tolist())}
+    assert found >= every and len(every) >= 100
+    assert {p for p in found if counts[list(p)].max() < 256} == {p for p in every if counts[list(p)].max() < 256}
+    same = np.repeat([0, 1], 100)
+    a, b = near_copies.tree_pairs(n, n, np.minimum(counts, 255).astype(np.uint8), same, 75)
+    assert {(max(p), min(p)) for p in zip(a.tolist(), b.tolist())} == {p for p in found if same[p[0]] != same[p[1]]}
 
 
 def test_long_texts_are_hashed_like_short_ones(monkeypatch):
