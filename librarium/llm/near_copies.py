@@ -31,6 +31,10 @@ LEAF = 32
 BLOCK = 4096
 #: Shingles gathered before they are sorted into buckets.
 GATHERED = 1 << 20
+#: Shingles in a bucket, about.
+BUCKET = 1 << 22
+#: The table of frequencies has ``2 ** SLOT_BITS`` bytes.
+SLOT_BITS = 22
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -39,30 +43,50 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total * U(31) + odd + U(len(shingles))).view(np.int64)[0])
 
 
+def _low(shingles: np.ndarray) -> np.ndarray:
+    """The lower half of the hash range, without the leading 0 bit: enough to tell whose shingles occur elsewhere."""
+    return shingles[: np.searchsorted(shingles, U(1 << 63))] << U(1)
+
+
 def _sizes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
-        n, node = zip(*found) if found else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64())],
-                                         ["doc_id", "n", "node"])
+        found = [(len(s), len(_low(s)), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
+        columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "low", "node"])
+
+
+PACKED = "bucket int, codes binary, nodes binary, lengths binary, credits binary, common binary, times binary"
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Shingles by their leading ``bits``: the next 32 bits of each, and whose they are as runs."""
+    """The lower half's shingles by their leading ``bits``, of many documents at once.
+
+    Those that several of these documents have are known to be shared: they
+    count as ``credits`` of their sets and travel once, in ``common``, with their
+    ``times``.  So a shingle of very many documents stays a small part of its bucket.
+    """
     def packed(sets):
-        codes, of = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         ids = np.array([set_id(s) for s in sets], np.int64)
-        bucket = (codes >> U(64 - bits)).astype(np.int32)
+        sets = [_low(s) for s in sets]
+        of, codes = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets) >> U(32 - bits)
+        every, which, times = np.unique(codes, return_inverse=True, return_counts=True)
+        bucket = (codes >> U(32)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        bucket, of, codes = bucket[order], of[order], (codes[order] << U(bits) >> U(32)).astype(np.uint32)
-        turn = np.flatnonzero(np.r_[True, (np.diff(of) != 0) | (np.diff(bucket) != 0)])
-        length = np.diff(np.r_[turn, len(of)]).astype(np.int32)
-        which, first = np.unique(bucket, return_index=True)
-        ends, cuts = np.r_[first[1:], len(of)], np.searchsorted(turn, np.r_[first, len(of)])
-        rows = [(int(b), codes[i:j].tobytes(), ids[of[turn[p:q]]].tobytes(), length[p:q].tobytes())
-                for b, i, j, p, q in zip(which, first, ends, cuts[:-1], cuts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                                          ["bucket", "codes", "nodes", "lengths"])
+        bucket, of, codes, shared = bucket[order], of[order], codes[order].astype(np.uint32), times[which[order]] > 1
+        turn = np.flatnonzero(np.r_[True, (np.diff(of) != 0) | (np.diff(bucket) != 0)]) if len(of) else np.empty(0, int)
+        credits = np.add.reduceat(shared.astype(np.int32), turn, dtype=np.int32) if len(turn) else np.empty(0, np.int32)
+        lengths = np.diff(np.r_[turn, len(of)]).astype(np.int32) - credits
+        every, times = every[times > 1], times[times > 1].astype(np.int32)
+        rows = []
+        for b in np.unique(bucket):
+            i, j = np.searchsorted(bucket, [b, b + 1])
+            p, q = np.searchsorted(turn, [i, j])
+            x, y = np.searchsorted(every >> U(32), np.array([b, b + 1], U))
+            parts = (codes[i:j][~shared[i:j]], ids[of[turn[p:q]]], lengths[p:q], credits[p:q], every[x:y].astype(np.uint32), times[x:y])
+            rows.append((int(b), *(part.tobytes() for part in parts)))
+        kinds = (pa.int32(), *[pa.binary()] * 6)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)],
+                                          [column.split()[0] for column in PACKED.split(", ")])
 
     held, size = [], 0
     for batch in batches:
@@ -77,19 +101,41 @@ def _buckets(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterat
         yield packed(held)
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """How many of each set's shingles in a bucket occur in another set too."""
+def _shared(table: pa.Table, bits: int) -> pa.Table:
+    """How many of each set's shingles in a bucket occur in another set too, and how frequent shingles are.
+
+    The one row without ``node`` holds, for every slot of the bucket's hash range,
+    the binary logarithm of its most frequent shingle's count.
+    """
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    codes, nodes, lengths = join("codes", np.uint32), join("nodes", np.int64), join("lengths", np.int32)
-    order = np.argsort(codes, kind="stable")
-    same = np.diff(codes[order]) == 0
-    found = np.zeros(len(codes), np.int32)
-    found[order] = np.r_[False, same] | np.r_[same, False]
-    count = np.add.reduceat(found, np.r_[0, np.cumsum(lengths)[:-1]])
-    return pa.table({"node": nodes[count > 0], "shared": count[count > 0].astype(np.int64)})
+    codes, common = join("codes", np.uint32), join("common", np.uint32)
+    every, which = np.unique(np.r_[codes, common], return_inverse=True)
+    count = np.bincount(which, np.r_[np.ones(len(codes)), join("times", np.int32)], len(every))
+    ends = np.cumsum(join("lengths", np.int32), dtype=np.int64)
+    found = np.r_[0, np.cumsum(count[which[: len(codes)]] > 1)]
+    total = found[ends] - found[np.r_[0, ends[:-1]]] + join("credits", np.int32)
+    most = np.zeros(1 << (SLOT_BITS - bits), np.uint8)
+    slot = every.astype(np.int64) >> (32 - SLOT_BITS + bits)
+    first = np.flatnonzero(np.r_[True, np.diff(slot) != 0])
+    most[slot[first]] = np.log2(np.maximum.reduceat(count, first)).astype(np.uint8)
+    some = total > 0
+    return pa.table({"bucket": pa.array([table.column("bucket")[0].as_py()] * (int(some.sum()) + 1), pa.int32()),
+                     "node": pa.concat_arrays([pa.array(join("nodes", np.int64)[some]), pa.nulls(1, pa.int64())]),
+                     "shared": pa.array(np.r_[total[some], 0].astype(np.int64)),
+                     "most": pa.array([None] * int(some.sum()) + [most.tobytes()], pa.binary())})
+
+
+def rare_first(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """A set's shingles in an order that is the same for all sets and begins with rare ones.
+
+    The frequency is known of the lower half of the hash range; the others follow.
+    """
+    low = _low(shingles)
+    order = np.argsort(frequency[low >> U(64 - SLOT_BITS)], kind="stable")
+    return np.r_[shingles[: len(low)][order], shingles[len(low) :]]
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Every wanted document's set, its group counts, and the shingles by which it is looked up."""
     for batch in batches:
         rows = []
@@ -98,7 +144,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
                 counts = np.bincount((mix(s) % U(GROUPS)).astype(np.int64), minlength=GROUPS)
                 missed = (100 - percent) * len(s) // 100  # as many as a similar set may lack
                 rows.append((node, len(s), s.tobytes(), np.minimum(counts, 255).astype(np.uint8).tobytes(),
-                             s[: missed + 1].view(np.int64)))
+                             rare_first(s, frequency)[: missed + 1].view(np.int64)))
         kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],
                                          ["node", "n", "shingles", "counts", "first"])
@@ -219,25 +265,32 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
     with nothing.  Repeated rows stay repeated.
 
     Documents with equal sets are one node.  A node can only be linked if that
-    share of its shingles occurs elsewhere; few are left after that test.  Each is first compared with
+    share of its shingles occurs elsewhere, which half of them show; few nodes are
+    left after that test.  They are looked up by their rarest shingles.  Each is first compared with
     one neighbour, which ties many copies together; then the tree search looks for
     pairs between different groups only, and those are compared a few at a time.
     """
     texts = docs.select("doc_id", "text")
-    known = stored(texts.mapInArrow(lambda b: _sizes(b, width), "doc_id long, n long, node long"))
-    total = known.agg(F.sum("n")).first()[0] or 0
-    bits = max(4, int(np.ceil(np.log2(total / (2 * GATHERED) + 1))))
-    packed = texts.mapInArrow(lambda b: _buckets(b, width, bits), "bucket int, codes binary, nodes binary, lengths binary")
-    shared = packed.groupBy("bucket").applyInArrow(_shared, "node long, shared long")
+    known = stored(texts.mapInArrow(lambda b: _sizes(b, width), "doc_id long, n long, low long, node long"))
+    total = known.agg(F.sum("low")).first()[0] or 0
+    bits = min(max(4, int(np.ceil(np.log2(total / BUCKET + 1)))), SLOT_BITS)
+    packed = texts.mapInArrow(lambda b: _buckets(b, width, bits), PACKED)
+    shared = stored(packed.groupBy("bucket").applyInArrow(lambda t: _shared(t, bits), "bucket int, node long, shared long, most binary"))
+    frequency = np.zeros((1 << bits, 1 << (SLOT_BITS - bits)), np.uint8)
+    for row in shared.filter("node is null").select("bucket", "most").collect():  # 2 ** SLOT_BITS bytes in all
+        frequency[row.bucket] = np.frombuffer(row.most, np.uint8)
+    frequency = frequency.ravel()
     # Documents with equal sets report the same shingles once each; the mean undoes that.
     nodes = stored(known.filter("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    shared = shared.groupBy("node").agg(F.sum("shared").alias("shared"))
-    near = stored(nodes.join(shared, "node").filter(F.col("shared") * 100 >= percent * F.col("n") * F.col("copies")))
+        F.first("n").alias("n"), F.first("low").alias("low"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    shared = shared.filter("node is not null").groupBy("node").agg(F.sum("shared").alias("shared"))
+    missed = F.floor((100 - percent) * F.col("n") / 100)
+    near = stored(nodes.join(shared, "node", "left").filter(
+        F.coalesce("shared", F.lit(0)) >= (F.col("low") - missed) * F.col("copies")).select("node", "doc_id"))
 
     wanted = broadcast_if_small(near.select(F.col("doc_id").alias("of"), "node"))
     sets = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "node").mapInArrow(
-        lambda b: _sets(b, width, percent), "node long, n long, shingles binary, counts binary, first array<long>").dropDuplicates(["node"]))
+        lambda b: _sets(b, width, percent, frequency), "node long, n long, shingles binary, counts binary, first array<long>").dropDuplicates(["node"]))
     lookup = sets.select("node", "n", F.posexplode("first").alias("place", "first")).withColumn("rest", F.col("n") - F.col("place"))
     hubs = stored(lookup.groupBy("first").agg(
         F.min("node").alias("b"), F.min("n").alias("least"), F.count("*").alias("size")).filter("size > 1"))
@@ -251,7 +304,11 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
     groups = stored(groups.join(found, "node", "left").select("node", F.coalesce("component", "label").alias("label")))
 
     labelled = lookup.drop("b").join(groups, "node")
-    mixed = stored(labelled.groupBy("first").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("first"))
+    mixed = labelled.groupBy("first").agg(
+        F.min("label").alias("x"), F.max("label").alias("y"), F.sum("rest").alias("rest"), F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("p"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("q")).filter("x < y")
+    # Of shingles that the same sets have, the earliest leaves the most of each set: the others find no more.
+    mixed = stored(mixed.groupBy("members", "p", "q").agg(F.max_by("first", F.struct("rest", "first")).alias("first")).select("first"))
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     part = F.pmod(F.hash("node"), parts)
     blocks = labelled.join(mixed, "first", "left_semi").withColumn("part", part).withColumn(
