@@ -218,7 +218,7 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar."""
+    """Those of the stored ``pairs`` (``a, b``) whose sets are similar."""
     @F.pandas_udf(BooleanType())
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
         def check(p, q):
@@ -228,7 +228,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series([check(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+    def side(name):
+        """The sets that occur as ``name`` in a pair, so that no others are moved."""
+        wanted = broadcast_if_small(pairs.select(name).distinct())
+        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set")).join(wanted, name, "left_semi")
+
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return stored(both.filter(similar("a_set", "b_set")).select("a", "b"))
 
@@ -298,7 +302,7 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
     enough = (100 + percent) * F.col("rest") >= percent * (F.col("n") + F.col("least"))
     lookup = stored(lookup.join(hubs, "first").filter(enough).select("first", "node", "n", "rest", "b", "size"))
     votes = lookup.filter("node > b").groupBy(F.col("node").alias("a"), "b").count()
-    best = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    best = stored(votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
     groups = stored(sets.select("node", F.col("node").alias("label")))
     found = components(_verified(best, sets, percent))
     groups = stored(groups.join(found, "node", "left").select("node", F.coalesce("component", "label").alias("label")))
