@@ -12,7 +12,8 @@ COLLECTION_MAX_TITLE_BYTES = 500
 
 def has_bad_element(vec: Column) -> Column:
     """True when the vector holds a null or NaN element."""
-    return F.exists(vec, lambda x: x.isNull() | F.isnan(x))
+    # NaN counts as the greatest number.
+    return F.isnan(F.array_max(vec)) | (F.size(F.array_compact(vec)) < F.size(vec))
 
 
 def vector_reason(vec: Column, dim: int = COLLECTION_DIM) -> Column:
