@@ -17,6 +17,7 @@ LENGTHS = (2, 3, 4)
 #: Subwords hashed at once, so that a very long text needs no more memory than a short one.
 PIECE = 1 << 16
 LETTER = re.compile(r"[^\W\d_]")
+DIGIT = re.compile(r"\d")
 UNKNOWN = "und"
 
 
@@ -36,39 +37,54 @@ def subwords(text: bytes) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``table[bucket]`` is the bucket's embedding times the softmax weights: a text's logits are the mean of its rows."""
+    """A text is judged by the mean of its subwords' rows of ``table``, which has two columns for each language.
+
+    The first half are logits: the bucket's embedding times the softmax weights.
+    The others are log-frequencies in that language's texts, so their mean says
+    how familiar the text looks; ``levels`` holds the least that each language accepts.
+    """
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     sharpness: float
-    threshold: float
+    levels: np.ndarray
+
+    def _mean(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        total, n = np.zeros(self.table.shape[1]), 0
+        for buckets in subwords(text.encode()):
+            total += self.table[buckets].sum(0)
+            n += len(buckets)
+        return np.split(total / max(n, 1), 2)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether the prediction is accepted."""
         if text is None or not self.languages or not LETTER.search(text):
             return UNKNOWN, 0.0, False
-        total, n = np.zeros(len(self.languages)), 0
-        for buckets in subwords(text.encode()):
-            total += self.table[buckets].sum(0)
-            n += len(buckets)
-        odds = np.exp(self.sharpness * (z := total / max(n, 1) + self.bias) - self.sharpness * z.max())
+        logits, familiar = self._mean(text)
+        odds = np.exp(self.sharpness * (z := logits + self.bias) - self.sharpness * z.max())
         odds /= odds.sum()
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best]), bool(odds[best] >= self.threshold)
+        accepted = familiar[best] >= self.levels[best]
+        if not accepted and DIGIT.search(text):  # long numbers and keys belong to no language
+            rest = " ".join(word for word in text.split() if not DIGIT.search(word))
+            accepted = LETTER.search(rest) and self._mean(rest)[1][best] >= self.levels[best]
+        return self.languages[best], float(odds[best]), bool(accepted)
 
 
 def train(features: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 5, rate: float = 0.05,
-          accuracy: float = 0.99, seed: int = 5) -> LanguageModel:
+          seed: int = 5) -> LanguageModel:
     """Fits embeddings and softmax by stochastic gradient descent.
 
     ``features`` holds a row of bucket numbers for each text.  Every fifth row
-    is set aside to calibrate: the sharpness that makes its labels likeliest,
-    and the lowest score from which on at least ``accuracy`` of the predictions are right.
+    is set aside to calibrate: the sharpness that makes its labels likeliest, and
+    how familiar texts of each language look.  The level to reach lies halfway between
+    the least familiar of them, but for one in fifty, and subwords never seen in
+    that language.  It does not depend on how many labels are right.
     """
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros(0))
     random = np.random.default_rng(seed)
     truth = np.searchsorted(languages, labels)
     aside = np.arange(len(labels)) % 5 == 4
@@ -105,14 +121,13 @@ def train(features: np.ndarray, labels: list[str], dims: int = 16, epochs: int =
         scaled = s * logits - (s * logits).max(1, keepdims=True)
         loss.append(-(scaled[np.arange(check.sum()), truth[check]] - np.log(np.exp(scaled).sum(1))).mean())
     best = float(sharpness[int(np.argmin(loss))])
-    odds = np.exp(best * logits - (best * logits).max(1, keepdims=True))
-    odds /= odds.sum(1, keepdims=True)
-    score, right = odds.max(1), odds.argmax(1) == truth[check]
-    order = np.argsort(-score)
-    enough = np.flatnonzero(np.cumsum(right[order]) >= accuracy * np.arange(1, len(order) + 1))
-    accepted = len(order) if len(enough) and enough[-1] == len(order) - 1 else (enough[-1] + 1 if len(enough) else 1)
-    threshold = 0.0 if accepted == len(order) else float(score[order[accepted - 1]])
-    return LanguageModel(languages, table, bias, best, threshold)
+    seen = np.stack([np.bincount(features[~aside & (truth == k)].ravel(), minlength=BUCKETS) for k in range(len(languages))], 1) + 0.5
+    frequency = np.log(seen / seen.sum(0)).astype(np.float32)
+    found = logits.argmax(1)
+    familiar = frequency[features[check], found[:, None]].mean(1)
+    usual = np.array([np.quantile(familiar[found == k] if (found == k).any() else familiar, 0.02) for k in range(len(languages))])
+    levels = (usual + frequency.mean(0)) / 2
+    return LanguageModel(languages, np.hstack([table, frequency]), bias, best, levels)
 
 
 def _features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
