@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from librarium.llm.shingles import U, word_hashes
-from librarium.session import materialize
+from librarium.session import materialize, stored
 
 #: Most frequent words with a class of their own, and classes that share out all others.
 FREQUENT, SHARED = 192, 64
 CLASSES = FREQUENT + SHARED
+#: Words whose counts every task holds, at most; the counts of all others are joined.
+KNOWN = 1 << 18
 #: Where the words of the window stand; the word itself is masked.
 WINDOW = (-2, -1, 1, 2)
 #: Distinct words a task gathers before it passes their counts on.
@@ -25,11 +27,23 @@ ROWS = 1 << 14
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words, sorted, with their classes, and how many words each class stands for."""
+    """Hashes of the frequent words, sorted, with their classes, and how often every word occurs.
+
+    ``counts`` (``word, n``) has all words; ``known`` holds the sorted hashes of
+    the more common ones and ``log_counts`` their counts.  ``log_totals`` are the
+    occurrences of all words that share a class, and one more for words never seen.
+    """
 
     hashes: np.ndarray
     classes: np.ndarray
-    log_words: np.ndarray
+    known: np.ndarray
+    log_counts: np.ndarray
+    log_totals: np.ndarray
+    counts: DataFrame | None
+
+    def __getstate__(self) -> dict:
+        """Tasks get the arrays only."""
+        return self.__dict__ | {"counts": None}
 
     def of(self, words: np.ndarray) -> np.ndarray:
         found = FREQUENT + (words & U(SHARED - 1)).astype(np.int32)
@@ -38,6 +52,15 @@ class Vocabulary:
             found = np.where(self.hashes[at] == words, self.classes[at], found)
         return found
 
+    def shares(self, words: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log of each word's share of its class, and which words still lack the log of their count."""
+        out, shared = -self.log_totals[classes], classes >= FREQUENT
+        if not len(self.known):
+            return out, shared
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        found = self.known[at] == words
+        return out + np.where(shared & found, self.log_counts[at], 0), shared & ~found
+
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = [(np.empty(0, U), np.empty(0, np.int64))]
@@ -60,15 +83,23 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def vocabulary(docs: DataFrame) -> Vocabulary:
-    """Counts every word of every document; only the frequent ones and a number for each shared class come back."""
+    """Counts every word of every document; the more common ones and a number for each shared class come back."""
     counts = materialize(docs.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     hashes = top.word.to_numpy(np.int64).view(U)
     order = np.argsort(hashes)
-    shared = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("part")).count().toPandas()
-    words = np.ones(CLASSES)
-    words[FREQUENT + shared.part.to_numpy(int)] = np.maximum(shared["count"].to_numpy(), 1)
-    return Vocabulary(hashes[order], order.astype(np.int32), np.log(words))
+    shared = counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("part")).agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(SHARED)
+    totals[shared.part.to_numpy(int)] = shared.n
+    np.subtract.at(totals, (hashes & U(SHARED - 1)).astype(int), top.n.to_numpy(float))
+    # Counts by their size, in steps of a few hundredths: the least size from which on a task can hold them all.
+    level = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
+    held = sizes.level[sizes["count"].cumsum() <= KNOWN]
+    known = counts.filter(level >= int(held.min())).toPandas() if len(held) else top[:0]
+    known = known.assign(word=known.word.to_numpy(np.int64).view(U)).sort_values("word")
+    return Vocabulary(hashes[order], order.astype(np.int32), known.word.to_numpy(), np.log(known.n.to_numpy(float)),
+                      np.r_[np.zeros(FREQUENT), np.log(totals + 1)], counts)
 
 
 class Network:
@@ -163,27 +194,42 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = 3, share: int = 16)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], words: Vocabulary, network: Network) -> Iterator[pa.RecordBatch]:
+    """Scores of every document, and its distinct words whose counts are still to be added, with how often it has them."""
     for batch in batches:
         counts, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+        rare, times = [], []
         for first, hashes, bounds in word_hashes(batch.column("text")):
             classes = words.of(hashes)
             context = contexts(classes, bounds)
-            said = -words.log_words[classes]
+            said, lacking = words.shares(hashes, classes)
             for i in range(0, len(classes), ROWS):
                 odds = network.forward(context[i : i + ROWS])[1]
                 said[i : i + ROWS] += np.log(odds[np.arange(len(odds)), classes[i : i + ROWS]])
             total = np.r_[0.0, np.cumsum(said)]
             rows = slice(first, first + len(bounds) - 1)
             counts[rows], sums[rows] = np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(sums)], ["doc_id", "n_words", "log_likelihood"])
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                found, n = np.unique(hashes[a:b][lacking[a:b]].view(np.int64), return_counts=True)
+                rare.append(found)
+                times.append(n)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(counts), pa.array(sums), pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))],
+            ["doc_id", "n_words", "said", "rare", "times"])
 
 
 def score(docs: DataFrame, words: Vocabulary, network: Network) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every document (``doc_id, text``).
 
     The log-likelihood sums, over all words, the log-probability of the word given its window: that of its class
-    times an even share among the words of the class.  Texts without words, and null ones, score 0 and have no mean.
+    times the word's share of the occurrences of that class.  Words never counted have the share of a word seen once.
+    Texts without words, and null ones, score 0 and have no mean.
     """
     scored = docs.select("doc_id", "text").mapInArrow(
-        lambda b: _scored(b, words, network), "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+        lambda b: _scored(b, words, network), "doc_id long, n_words long, said double, rare array<long>, times array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    # The log of a count of one is 0.
+    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))))
+    rare = rare.join(words.counts.filter("n > 1"), "word").groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("more"))
+    found = scored.select("row", "doc_id", "n_words", "said").join(rare, "row", "left")
+    return found.select("doc_id", "n_words", (F.col("said") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood")).withColumn(
+        "mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))

@@ -4,8 +4,9 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from librarium.llm import pseudo_likelihood, queries, vector_search
+from librarium.llm import pseudo_likelihood, queries, shingles, vector_search
 
 
 def brute_search(rows, chosen, k=5):
@@ -63,6 +64,26 @@ def test_ordered_text_scores_above_shuffled_text(spark):
     assert pseudo_likelihood.train(table.limit(0), pseudo_likelihood.vocabulary(table.limit(0))) is not None
 
 
+def test_words_of_a_class_score_by_their_own_counts(spark, monkeypatch):
+    names = [f"w{i}" for i in range(2000)]
+    hashes = next(shingles.word_hashes(pa.array([" ".join(names)])))[1]
+    common, other, typo = [w for w, h in zip(names, hashes) if h % np.uint64(pseudo_likelihood.SHARED) == 5][:3]
+    frequent = [f"f{i}" for i in range(pseudo_likelihood.FREQUENT)]
+    table = spark.createDataFrame([(0, " ".join(frequent * 50)), (1, " ".join([common] * 40 + [other] * 8 + [typo]))], "doc_id long, text string")
+    odd = spark.createDataFrame([(0, common), (1, other), (2, typo), (2, f"{other} {typo} {other}"), (3, None)], "doc_id long, text string")
+    network = pseudo_likelihood.Network()
+    found = []
+    for known in (pseudo_likelihood.KNOWN, 0):  # counts held by the tasks, and joined
+        monkeypatch.setattr(pseudo_likelihood, "KNOWN", known)
+        words = pseudo_likelihood.vocabulary(table)
+        found.append(sorted((r.doc_id, r.n_words, r.log_likelihood) for r in pseudo_likelihood.score(odd, words, network).collect()))
+    assert np.allclose(found[0], found[1])
+    score = {(d, n): s for d, n, s in found[0]}
+    assert math.isclose(score[0, 1] - score[1, 1], math.log(40 / 8), rel_tol=1e-6)
+    assert math.isclose(score[1, 1] - score[2, 1], math.log(8), rel_tol=1e-6)
+    assert len(score) == 5 and score[3, 0] == 0
+
+
 def test_probabilities_sum_to_one():
     network = pseudo_likelihood.Network()
     context = pseudo_likelihood.contexts(np.array([3, 1, 2]), np.array([0, 2, 3]))
