@@ -4,6 +4,10 @@ Only suffixes that start at minimisers are kept: words where the hash of the
 next few words is the least around.  Equal passages choose equal minimisers, so
 their suffixes end up side by side when sorted; neighbours are then
 compared to the right and to the left.
+
+Where a seed occurs more than twice, the nearest suffix need not be the one
+that also agrees to the left.  There, all runs of words of a passage's
+least length are looked up too.
 """
 
 from __future__ import annotations
@@ -18,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from librarium.llm.shingles import U, mix, runs, word_hashes
-from librarium.session import materialize
+from librarium.llm.shingles import U, mix, runs, wide_runs, word_hashes
+from librarium.session import broadcast_if_small, materialize, stored
 
 #: Words hashed to choose minimisers, and hashes among which the least is chosen.
 GRAM, AROUND = 8, 32
 SUFFIX = "seed long, rest binary, before binary, doc_id long, tag long, at int"
 SPAN = "doc_id long, tag long, start int, stop int, other long, edge binary"
+SPANS = ArrayType(StructType().add("start", IntegerType()).add("stop", IntegerType()).add("other", LongType()))
 
 
 def minimisers(hashes: np.ndarray) -> np.ndarray:
@@ -88,6 +93,26 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
                                          ["seed", "rest", "before", "doc_id", "tag", "at"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of all runs of ``min_words`` words that may hold one of the seeds at ``often``, with their first word's position."""
+    for batch in batches:
+        often = batch.column("often")
+        rows, hashes, starts = [np.empty(0, np.int64)], [np.empty(0, U)], [np.empty(0, np.int32)]
+        for row, words, _ in _documents(batch, min_words):
+            near = np.zeros(len(words) + 1, np.int32)
+            at = np.array(often[row].as_py(), np.int64)
+            np.add.at(near, np.maximum(at - AROUND + 1, 0), 1)
+            np.add.at(near, at + 1, -1)
+            every = wide_runs(words, min_words)
+            found = np.flatnonzero(np.cumsum(near)[: len(every)])
+            rows.append(np.full(len(found), row))
+            hashes.append(every[found])
+            starts.append(found.astype(np.int32))
+        taken = pa.array(np.concatenate(rows))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), batch.column("doc_id").take(taken),
+                                          batch.column("tag").take(taken), pa.array(np.concatenate(starts))], ["window", "doc_id", "tag", "start"])
+
+
 def _common(a: bytes, b: bytes) -> int:
     """Words that two strings of 16-bit words have in common from the start."""
     n = min(len(a), len(b)) // 2
@@ -159,6 +184,22 @@ def _merge(spans: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+def _joined(min_words: int):
+    """Runs of ``min_words`` words that overlap or touch become one span, with the least other document of each."""
+    def spans(starts: pd.Series, others: pd.Series) -> pd.Series:
+        out = []
+        for start, other in zip(starts, others):
+            order = np.argsort(start, kind="stable")
+            start, other = np.asarray(start)[order], np.asarray(other)[order]
+            first = np.flatnonzero(np.r_[True, np.diff(start) > min_words])
+            last = np.r_[first[1:], len(start)] - 1
+            out.append([{"start": a, "stop": b, "other": c} for a, b, c in zip(
+                start[first].tolist(), (start[last] + min_words).tolist(), np.minimum.reduceat(other, first).tolist())])
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(spans, SPANS)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, tag, start, stop, other``: word spans that occur in another document too.
 
@@ -173,9 +214,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", "text", F.xxhash64("text").alias("tag"))
     seeds = materialize(texts.mapInArrow(lambda b: _seeded(b, min_words), "seed long, doc_id long, tag long, at int"))
-    twice = materialize(seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("seed"))
-    wanted = seeds.join(twice, "seed").groupBy("doc_id", "tag").agg(F.collect_set("at").alias("wanted"))
-    suffixes = texts.join(wanted, ["doc_id", "tag"]).select("text", "wanted", "doc_id", "tag").mapInArrow(
+    twice = materialize(seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).filter("a < b").select("seed", (F.col("n") > 2).alias("many")))
+    wanted = materialize(seeds.join(twice, "seed").groupBy("doc_id", "tag").agg(
+        F.collect_set("at").alias("wanted"), F.collect_set(F.when(F.col("many"), F.col("at"))).alias("often")))
+    suffixes = texts.join(wanted.drop("often"), ["doc_id", "tag"]).select("text", "wanted", "doc_id", "tag").mapInArrow(
         lambda b: _suffixes(b, min_words), SUFFIX)
     order = ["seed", "rest", "doc_id", "at"]
     found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
@@ -185,7 +227,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ends.sort(key=lambda r: (r[0], r[1], r[3], r[5]))
     late = docs.sparkSession.createDataFrame(list(compare_neighbours(iter(ends), min_words)),
                                              "doc_id long, tag long, start int, stop int, other long")
-    spans = found.filter("edge is null").drop("edge").union(late).distinct()
-    kind = ArrayType(StructType().add("start", IntegerType()).add("stop", IntegerType()).add("other", LongType()))
+    often = wanted.filter(F.size("often") > 0).drop("wanted")
+    windows = stored(texts.join(often, ["doc_id", "tag"]).select("text", "often", "doc_id", "tag").mapInArrow(
+        lambda b: _windows(b, min_words), "window long, doc_id long, tag long, start int"))
+    shared = stored(windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b"))
+    held = windows.join(broadcast_if_small(shared), "window").groupBy("doc_id", "tag").agg(
+        F.collect_list("start").alias("starts"), F.collect_list(F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a"))).alias("others"))
+    whole = held.select("doc_id", "tag", F.inline(_joined(min_words)("starts", "others")))
+    spans = found.filter("edge is null").drop("edge").union(late).union(whole).distinct()
     return spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "stop", "other")).alias("spans")).select(
-        "doc_id", "tag", F.inline(F.pandas_udf(_merge, kind)("spans")))
+        "doc_id", "tag", F.inline(F.pandas_udf(_merge, SPANS)("spans")))

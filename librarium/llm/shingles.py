@@ -96,6 +96,14 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def wide_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Like ``runs``, for wide ones: made of two runs half as long or longer, and so on."""
+    out, step = hashes, 1
+    while 2 * step <= width:
+        out, step = mix(out[:-step] * U(31) + out[step:]), 2 * step
+    return mix(out[: len(hashes) - width + 1] * U(31) + out[width - step :])
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of every text; fewer words than ``width`` make one shingle, none an empty set."""
     for _, hashes, bounds in word_hashes(texts):

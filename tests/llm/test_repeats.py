@@ -52,3 +52,17 @@ def test_passages_at_the_threshold_and_odd_rows(spark):
     assert found.keys() == want.keys() == {1, 2, 3, 6, 8, 12, 13}
     assert found == want
     assert repeats.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_whose_end_stands_in_many_other_documents(spark):
+    # Invented words; pairs share 55 words, the last 40 of which fifty other documents hold too.
+    random.seed(9)
+    words = lambda n: [f"w{random.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for _ in range(12):
+        passage = words(55)
+        docs += [words(20) + passage + words(20) for _ in range(2)] + [words(30) + passage[-40:] + words(30) for _ in range(50)]
+    random.shuffle(docs)
+    docs = [(i, " ".join(w)) for i, w in enumerate(docs)]
+    found, want = covered(repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))), repeated_words(docs)
+    assert len(want) == 24 and found == want
