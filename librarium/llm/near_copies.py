@@ -17,11 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from librarium.llm.components import components
+from librarium.llm.lines import tag_of
 from librarium.llm.shingles import U, mix, shingle_sets
 from librarium.session import broadcast_if_small, stored
 
@@ -52,7 +53,7 @@ def _sizes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     for batch in batches:
         found = [(len(s), len(_low(s)), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
         columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "low", "node"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tag"), *columns], ["doc_id", "tag", "n", "low", "node"])
 
 
 PACKED = "bucket int, codes binary, nodes binary, lengths binary, credits binary, common binary, times binary"
@@ -260,13 +261,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, groups: DataFrame, percent: int)
         tries *= 8
 
 
-def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document (``doc_id, text``).
+def _first() -> Column:
+    """The row with the least ``doc_id`` of a group, null ones last; ``tag`` decides between texts that share it."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tag"))
 
-    Documents are linked when their sets of ``width``-word shingles have at
-    least ``percent`` of their union in common; ``component_id`` is the least
-    ``doc_id`` that links reach.  Texts without words, and null ones, are linked
-    with nothing.  Repeated rows stay repeated.
+
+def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """``doc_id, tag, n, kept`` of every document; ``kept`` is the first row (``doc_id, tag``) of its group of linked documents.
 
     Documents with equal sets are one node.  A node can only be linked if that
     share of its shingles occurs elsewhere, which half of them show; few nodes are
@@ -274,11 +275,11 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
     one neighbour, which ties many copies together; then the tree search looks for
     pairs between different groups only, and those are compared a few at a time.
     """
-    texts = docs.select("doc_id", "text")
-    known = stored(texts.mapInArrow(lambda b: _sizes(b, width), "doc_id long, n long, low long, node long"))
+    texts = docs.select("doc_id", "text", tag_of(F.col("text")).alias("tag"))
+    known = stored(texts.mapInArrow(lambda b: _sizes(b, width), "doc_id long, tag long, n long, low long, node long"))
     total = known.agg(F.sum("low")).first()[0] or 0
     bits = min(max(4, int(np.ceil(np.log2(total / BUCKET + 1)))), SLOT_BITS)
-    packed = texts.mapInArrow(lambda b: _buckets(b, width, bits), PACKED)
+    packed = texts.select("text").mapInArrow(lambda b: _buckets(b, width, bits), PACKED)
     shared = stored(packed.groupBy("bucket").applyInArrow(lambda t: _shared(t, bits), "bucket int, node long, shared long, most binary"))
     frequency = np.zeros((1 << bits, 1 << (SLOT_BITS - bits)), np.uint8)
     for row in shared.filter("node is null").select("bucket", "most").collect():  # 2 ** SLOT_BITS bytes in all
@@ -286,14 +287,14 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
     frequency = frequency.ravel()
     # Documents with equal sets report the same shingles once each; the mean undoes that.
     nodes = stored(known.filter("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("low").alias("low"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        F.first("n").alias("n"), F.first("low").alias("low"), _first().alias("first"), F.count("*").alias("copies")))
     shared = shared.filter("node is not null").groupBy("node").agg(F.sum("shared").alias("shared"))
     missed = F.floor((100 - percent) * F.col("n") / 100)
     near = stored(nodes.join(shared, "node", "left").filter(
-        F.coalesce("shared", F.lit(0)) >= (F.col("low") - missed) * F.col("copies")).select("node", "doc_id"))
+        F.coalesce("shared", F.lit(0)) >= (F.col("low") - missed) * F.col("copies")).select("node", "first.doc_id", "first.tag"))
 
-    wanted = broadcast_if_small(near.select(F.col("doc_id").alias("of"), "node"))
-    sets = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("text", "node").mapInArrow(
+    wanted = broadcast_if_small(near.select(F.col("doc_id").alias("of"), F.col("tag").alias("its"), "node"))
+    sets = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("tag") == F.col("its"))).select("text", "node").mapInArrow(
         lambda b: _sets(b, width, percent, frequency), "node long, n long, shingles binary, counts binary, first array<long>").dropDuplicates(["node"]))
     lookup = sets.select("node", "n", F.posexplode("first").alias("place", "first")).withColumn("rest", F.col("n") - F.col("place"))
     hubs = stored(lookup.groupBy("first").agg(
@@ -322,23 +323,36 @@ def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame
     pairs = blocks.mapInArrow(lambda b: _search(b, percent), "a long, b long").distinct()
     groups = _linked(pairs, sets, groups, percent)
 
-    member = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("whole"))
-    member = stored(member)
-    least = stored(member.groupBy("whole").agg(F.min("doc_id").alias("component_id")))
-    final = stored(member.join(least, "whole").select("node", "component_id"))
-    return known.join(final, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    member = stored(nodes.join(groups, "node", "left").select("node", "first", F.coalesce("label", "node").alias("whole")))
+    least = stored(member.groupBy("whole").agg(F.min("first").alias("kept")))
+    final = stored(member.join(least, "whole").select("node", "kept"))
+    return known.join(final, "node", "left").select("doc_id", "tag", "n", "kept")
+
+
+def near_copies(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document (``doc_id, text``).
+
+    Documents are linked when their sets of ``width``-word shingles have at
+    least ``percent`` of their union in common; ``component_id`` is the least
+    ``doc_id`` that links reach.  Texts without words, and null ones, are linked
+    with nothing.  Repeated rows stay repeated.
+    """
+    return _grouped(docs, percent, width).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("kept.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """``docs`` with one row of every group of linked documents: that with the least ``doc_id``.
+    """``docs`` with one row of every group of linked documents: that with the least ``doc_id``, null ones last.
 
-    Of repeated rows one stays too.  Documents without words all stay.
+    Texts are told apart even if they share a ``doc_id`` or have none.  Of
+    repeated rows one stays too.  Documents without words all stay.
     """
-    found = near_copies(docs, percent, width)
-    gone = stored(found.filter("doc_id != component_id").select(F.col("doc_id").alias("_of")).distinct())
-    kept = docs.join(broadcast_if_small(gone), F.col("doc_id") == F.col("_of"), "left_anti")
-    repeated = stored(found.filter("n_shingles > 0").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_of")))
-    repeated = broadcast_if_small(repeated)
-    same = F.col("doc_id").eqNullSafe(F.col("_of"))
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    found = stored(_grouped(docs, percent, width).filter("n > 0").groupBy("doc_id", "tag").agg(
+        F.count("*").alias("times"), F.first("kept").alias("kept")))
+    first = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("tag") == F.col("kept.tag"))
+    row = F.col("doc_id").alias("_of"), F.col("tag").alias("_tag")
+    gone, repeated = (broadcast_if_small(stored(found.filter(which).select(*row))) for which in (~first, first & (F.col("times") > 1)))
+    same = F.col("doc_id").eqNullSafe(F.col("_of")) & (tag_of(F.col("text")) == F.col("_tag"))
+    kept = docs.join(gone, same, "left_anti")
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").union(once)

@@ -39,6 +39,13 @@ def test_edited_copies_and_odd_rows(spark):
     assert near_copies.near_copies(table.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]  # made up for the test
+    docs = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, ""), (1, texts[2]), (5, texts[2] + " more"), (5, texts[3]), (5, texts[3]), (6, texts[0])]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows(kept) == sorted([(None, texts[1]), (None, ""), (1, texts[2]), (5, texts[3]), (6, texts[0])], key=str)
+
+
 def test_tree_rules_out_no_similar_pair():
     random_numbers = np.random.default_rng(2)
     counts = random_numbers.poisson(2, (200, near_copies.GROUPS))
