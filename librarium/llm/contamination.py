@@ -55,16 +55,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> Dat
     halves = sorted({(n + 1) // 2 for n in sizes})
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     tagged = texts.withColumn("tag", F.xxhash64("text"))
-    # lower() changes letters beyond A-Z too, on both sides alike: it finds no less, and the scan below is exact.
-    scanned = tagged.select("doc_id", "tag", _words(F.lower("text")).alias("words"))
+    # Not lower(): how it writes a capital sigma depends on what follows the word.
+    scanned = tagged.select("doc_id", "tag", _words(F.translate("text", UPPER, LOWER)).alias("words"))
     counts = scanned.select("doc_id", "tag", F.size("words").cast("long").alias("n_words"))
     if not sizes:
         return counts.select("*", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"))
     half = F.lit(None).cast("int")
     for n in sizes:
         half = F.when(F.col("size") == n, (n + 1) // 2).otherwise(half)
-    lowered = F.transform("gram", F.lower)
-    parts = windows.select(lowered.alias("gram"), half.alias("half")).select(F.explode(F.transform(
+    parts = windows.select("gram", half.alias("half")).select(F.explode(F.transform(
         F.sequence(F.lit(1), F.size("gram") - F.col("half") + 1),
         lambda i: F.xxhash64(F.col("half"), F.slice("gram", i, F.col("half"))))).alias("part")).distinct()
     parts = broadcast_if_small(materialize(parts))

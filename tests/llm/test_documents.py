@@ -118,3 +118,10 @@ def test_language_of_odd_rows(spark):
     assert found[5] in ("x", "y")
     assert language.fit(docs.limit(0)).predict("text") == ("und", 0.0, False)
     assert language.keep_known_languages(docs, docs).columns == docs.columns
+
+
+def test_passages_of_words_that_end_in_a_capital_sigma(spark):
+    passage = ".".join(f"{a}ΟΣ" for a in "ΑΒΓΔΕΖΗΘΙΚΛΜΝ")  # made up for the test
+    docs = spark.createDataFrame([(1, f"one two {passage}.Ω end")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", passage)], "item_id string, text string")
+    assert contamination.contamination(docs, items).first().n_hit == 13
