@@ -66,3 +66,16 @@ def test_passages_whose_end_stands_in_many_other_documents(spark):
     docs = [(i, " ".join(w)) for i, w in enumerate(docs)]
     found, want = covered(repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))), repeated_words(docs)
     assert len(want) == 24 and found == want
+
+
+def test_a_document_that_repeats_a_passage_over_several_partitions(spark):
+    random.seed(10)  # invented words
+    words = lambda n: [f"w{random.randrange(10**6)}" for _ in range(n)]
+    passage = words(60)
+    docs = [(1, " ".join(w for _ in range(200) for w in passage + words(40))), (2, " ".join(passage))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = covered(repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == repeated_words(docs)
