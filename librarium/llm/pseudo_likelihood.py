@@ -175,16 +175,17 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([(total / n).astype(np.float32).tobytes()])], ["n", "values"])
 
 
-def train(docs: DataFrame, words: Vocabulary, rounds: int = 3, share: int = 16) -> Network:
+def train(docs: DataFrame, words: Vocabulary, rounds: int = 3, share: int | None = None) -> Network:
     """Every round each task goes on from the common network over its own documents, and the results are averaged by words seen.
 
-    All documents take part, with every ``share``-th word as a target in each round.
+    All documents take part, with every ``share``-th word as a target in each round.  By default
+    the rounds share out the words, so that each is a target once.
     """
-    network = Network()
+    network, share = Network(), share or rounds
     for turn in range(rounds):
         start, rate = network.flat(), 0.5 / (1 + turn)
         trained = docs.select("text").mapInArrow(
-            lambda b, s=start, t=turn, r=rate: _trained(b, words, s, share, t, r), "n double, values binary")
+            lambda b, s=start, t=turn, r=rate: _trained(b, words, s, share, t % share, r), "n double, values binary")
         # Eight tasks average the networks, and eight rows come back however many tasks there were.
         parts = trained.repartition(8).mapInArrow(_averaged, "n double, values binary").collect()
         if not parts:

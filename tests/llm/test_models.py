@@ -64,6 +64,15 @@ def test_ordered_text_scores_above_shuffled_text(spark):
     assert pseudo_likelihood.train(table.limit(0), pseudo_likelihood.vocabulary(table.limit(0))) is not None
 
 
+def test_every_word_is_a_target_by_default(spark):
+    verse = "the cat sat on a mat and then dog ran to an old red barn door".split()  # 16 words, so each keeps its place
+    table = spark.createDataFrame([(i, " ".join(verse)) for i in range(2000)], "doc_id long, text string")
+    words = pseudo_likelihood.vocabulary(table)
+    bias = pseudo_likelihood.train(table, words).bias
+    classes = words.of(next(shingles.word_hashes(pa.array([" ".join(verse)])))[1])
+    assert len(set(classes)) == 16 and bias[classes].min() > np.delete(bias, classes).max()
+
+
 def test_words_of_a_class_score_by_their_own_counts(spark, monkeypatch):
     names = [f"w{i}" for i in range(2000)]
     hashes = next(shingles.word_hashes(pa.array([" ".join(names)])))[1]
