@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from librarium.session import stored
+from librarium.llm.storage import stored
 
 
 def _hook(edges: DataFrame, upward: bool) -> DataFrame:

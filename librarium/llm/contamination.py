@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from librarium.session import broadcast_if_small, materialize
+from librarium.llm.storage import broadcast_if_small
+from librarium.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything between words: ASCII but for digits and letters.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from librarium.session import broadcast_if_small, materialize
+from librarium.llm.storage import broadcast_if_small
+from librarium.session import materialize
 
 WHITE = b" \t\n\v\f\r"
 ROW = "key binary, doc_id long, tag long, n_lines int, positions array<int>"

@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType
 from librarium.llm.components import components
 from librarium.llm.lines import tag_of
 from librarium.llm.shingles import U, mix, shingle_sets
-from librarium.session import broadcast_if_small, stored
+from librarium.llm.storage import broadcast_if_small, stored
 
 GROUPS = 256
 LEAF = 32

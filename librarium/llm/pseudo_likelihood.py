@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from librarium.llm.shingles import U, word_hashes
-from librarium.session import materialize, stored
+from librarium.llm.storage import stored
+from librarium.session import materialize
 
 #: Most frequent words with a class of their own, and classes that share out all others.
 FREQUENT, SHARED = 192, 64

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from librarium.llm import contamination as passages
-from librarium.llm import hosts, language, lines, mixing, pseudo_likelihood, repeats, tokens, vector_search
+from librarium.llm import divergence, exact_copies, hosts, language, lines
+from librarium.llm import manifest as merkle
+from librarium.llm import mixing
 from librarium.llm import near_copies as copies
+from librarium.llm import pseudo_likelihood, repeats, tokens, vector_search
 from librarium.session import scratch_path
 
 #: Which sites' pages to take; a rule fits its host and all subdomains, if the path starts alike.
@@ -99,3 +102,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that each document shares with another one."""
     return repeats.repeated_passages(table(spark, folder, "documents")).select("doc_id", "start", "stop", "other")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest and proof of every document, and whether they still lead to the dataset's root.
+
+    Every seventh document or so is checked with a changed ``n_chars``, which the proof must tell.
+    """
+    row = lambda n_chars: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "lang", row(F.col("n_chars")).alias("leaf"), F.when(chosen, row(F.col("n_chars") + 1)).alias("changed"))
+    found = merkle.manifest(leaves).withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with the same text."""
+    return exact_copies.exact_copies(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its most typical words."""
+    return divergence.source_divergences(table(spark, folder, "documents"))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from librarium.llm.shingles import U, mix, runs, wide_runs, word_hashes
-from librarium.session import broadcast_if_small, materialize, stored
+from librarium.llm.storage import broadcast_if_small, stored
+from librarium.session import materialize
 
 #: Words hashed to choose minimisers, and hashes among which the least is chosen.
 GRAM, AROUND = 8, 32
