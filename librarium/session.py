@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,24 +40,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet below the checkpoint folder, and read back.
-
-    For steps that repeat: a checkpoint keeps the size its plan was estimated
-    to have, and estimates multiply with every join until planning no longer
-    ends; a table read back has its true size.  Order and partitions are not kept.
-    """
-    path = scratch_path(df.sparkSession, "stored")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
-
-    Meant for stored tables of a few narrow columns, whose rows are cheap to
-    count; beyond the bound the join shuffles both sides.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("edition_dump", "dump_delta_lines", "cover_fetches", "cover_vectors", "search_requests")
+TABLES = ("edition_dump", "dump_delta_lines", "cover_fetches", "cover_vectors", "search_requests",
+          "relevance_judgements", "documents")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
