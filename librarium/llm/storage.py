@@ -5,19 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from librarium.session import scratch_path
+from librarium.session import stored
 
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet below the checkpoint folder, and read back.
-
-    For steps that repeat: a checkpoint keeps the size its plan was estimated
-    to have, and estimates multiply with every join until planning no longer
-    ends; a table read back has its true size.  Order and partitions are not kept.
-    """
-    path = scratch_path(df.sparkSession, "stored")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["broadcast_if_small", "stored"]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
