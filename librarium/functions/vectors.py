@@ -38,7 +38,7 @@ def cosine_similarity(a: Column, b: Column) -> Column:
 
     A per-row SQL expression for scoring a few pairs (for example in a
     ``SELECT``); bulk search uses the block scorer in
-    :mod:`librarium.operators.vector_search` instead.
+    :mod:`librarium.operators.nearest` instead.
     """
     pairs = F.arrays_zip(a.cast("array<double>").alias("x"), b.cast("array<double>").alias("y"))
     dot = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["x"] * p["y"])

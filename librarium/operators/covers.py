@@ -90,7 +90,7 @@ def fetch_covers(urls: DataFrame, fetcher_factory: Callable, attempt: int = 1, u
                     status, content_type, content = fetch(url)
                     rows.append((url, attempt, when, status, content_type, content, None))
                 except Exception as exc:
-                    rows.append((url, attempt, when, None, None, None, f"{type(exc).__name__}: {exc}"))
+                    rows.append((url, attempt, when, None, None, None, str(exc)))
             frame = pd.DataFrame(rows, columns=FETCH_LOG_SCHEMA.fieldNames())
             frame["status"] = frame["status"].astype("Int32")
             yield frame

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from librarium.operators.imagecodec import decode_image
+
 
 def embed_images(
     covers: DataFrame, encoder_factory: Callable[[], Callable], batch_size: int = 64, key: str = "url",
@@ -39,20 +41,59 @@ def embed_images(
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 part = batch.iloc[start : start + batch_size]
-                images = [
-                    np.frombuffer(rgb, dtype=np.uint8).reshape(int(h), int(w), 3)
-                    for w, h, rgb in zip(part["width"], part["height"], part["rgb"])
-                ]
-                vectors = encode(images)
-                if len(vectors) != len(images):
-                    raise ValueError("the image encoder returned a different number of vectors")
-                yield pd.DataFrame(
-                    {key: part[key].to_numpy(), out: [np.asarray(v, dtype=np.float32) for v in vectors]}
-                )
+                images = [_pixels(*cover) for cover in zip(part["width"], part["height"], part["rgb"])]
+                yield pd.DataFrame({key: part[key].to_numpy(), out: _encode_images(encode, images)})
 
     return covers.select(key, "width", "height", "rgb").mapInPandas(run, schema)
 
 
+def _pixels(width, height, rgb) -> np.ndarray:
+    return np.frombuffer(rgb, dtype=np.uint8).reshape(int(height), int(width), 3)
+
+
+def _encode_images(encode: Callable, images: list[np.ndarray]) -> list[np.ndarray]:
+    vectors = encode(images)
+    if len(vectors) != len(images):
+        raise ValueError("the image encoder returned a different number of vectors")
+    return [np.asarray(v, dtype=np.float32) for v in vectors]
+
+
+def embed_bodies(
+    fetched: DataFrame, encoder_factory: Callable[[], Callable], batch_size: int = 64,
+    decoder: Callable[[bytes], tuple] | None = None,
+) -> DataFrame:
+    """``url, image_embedding`` for each downloaded body (``url, content``) that is a real cover.
+
+    Decodes and encodes in one pass, so pixels never leave the task.  Bodies
+    that do not decode and 1x1 placeholders give no row.
+    """
+    decode = decoder or decode_image
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode, urls, images = encoder_factory(), [], []
+
+        def encoded() -> pd.DataFrame:
+            return pd.DataFrame({"url": urls, "image_embedding": _encode_images(encode, images)})
+
+        for batch in batches:
+            for url, body in zip(batch["url"], batch["content"]):
+                try:
+                    width, height, rgb = decode(body)
+                except ValueError:
+                    continue
+                if (width, height) == (1, 1):
+                    continue
+                urls.append(url)
+                images.append(_pixels(width, height, rgb))
+                if len(images) == batch_size:
+                    yield encoded()
+                    urls, images = [], []
+        if images:
+            yield encoded()
+
+    return fetched.select("url", "content").mapInPandas(run, "url string, image_embedding array<float>")
+
+
 def embed_texts(
     requests: DataFrame, encoder_factory: Callable[[], Callable], batch_size: int = 64, key: str = "query_id",
     text_col: str = "query_text", out: str = "embedding",
@@ -62,7 +103,7 @@ def embed_texts(
     Null or empty texts give a null vector without calling the encoder; a text
     the encoder rejects gives a null vector and the job continues.
     """
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField(out, T.ArrayType(T.FloatType()))])
+    schema = T.StructType([T.StructField(key, requests.schema[key].dataType), T.StructField(out, T.ArrayType(T.FloatType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder_factory()
@@ -81,7 +122,7 @@ def embed_texts(
                         vectors[i] = None if v is None else np.asarray(v, dtype=np.float32)
                 yield pd.DataFrame({key: part[key].to_numpy(), out: vectors})
 
-    return requests.select(key, text_col).mapInPandas(run, schema)
+    return requests.select(*dict.fromkeys([key, text_col])).mapInPandas(run, schema)
 
 
 def _encode_one(encode, text):

@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 from librarium.functions.text import COVER_URL_TEMPLATE, cover_url, cover_url_sql_body
 from librarium.operators import covers as cv
 from librarium.operators.editions import ISBN_CARRIED, explode_isbns
-from librarium.operators.embedding import embed_images
+from librarium.operators.embedding import embed_bodies
 from librarium.operators.imagecodec import decode_image
-from librarium.operators.joins import BROADCAST_ROWS, salted_join
-from librarium.session import materialize
+from librarium.operators.joins import salted_join
+from librarium.session import materialize, stored
 from librarium.sources.staged import read_embedding_csv, write_embedding_csv
 
 EMBEDDING_COLUMNS = ISBN_CARRIED + ("isbn_single", "image_url", "image_embedding")
@@ -62,21 +62,19 @@ def cover_work_list_sql(spark: SparkSession, exploded: DataFrame, view: str = "i
     )
 
 
-def needed_fetches(work: DataFrame, fetches: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
-    """``(needed URLs, their latest downloads)``, each with one row per URL.
+def latest_of(urls: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The latest download of each of ``urls`` (column ``url``, distinct) that the log has.
 
-    When the needed URLs number at most ``broadcast_rows`` they are broadcast
-    and the download log is filtered before its per-URL aggregation, so
-    downloads of other URLs are never shuffled.  Otherwise the log is reduced
-    to one row per URL first and then joined.
+    The log is cut down to these URLs before its attempts are compared, so
+    bodies of other covers never move.
     """
-    needed = cover_url_list(work).select("image_url")
-    urls = needed.withColumnRenamed("image_url", "url")
-    if urls.count() <= broadcast_rows:
-        latest = cv.latest_fetches(fetches.join(F.broadcast(urls), "url", "left_semi"))
-    else:
-        latest = cv.latest_fetches(fetches).join(urls, "url", "left_semi")
-    return needed, latest
+    return cv.latest_fetches(fetches.join(urls, "url", "left_semi"))
+
+
+def needed_fetches(work: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(needed URLs, their latest downloads)``, each with one row per URL."""
+    needed = stored(cover_url_list(work).select("image_url"))
+    return needed, latest_of(needed.withColumnRenamed("image_url", "url"), fetches)
 
 
 def cover_fetch_errors(work: DataFrame, fetches: DataFrame, decoder=None) -> DataFrame:
@@ -87,15 +85,17 @@ def cover_fetch_errors(work: DataFrame, fetches: DataFrame, decoder=None) -> Dat
 
 
 def refetch_candidates(work: DataFrame, fetches: DataFrame, decoder=None) -> DataFrame:
-    """Needed URLs to retry: never fetched, no response, or a server error, with the latest status and attempt."""
-    needed, latest = needed_fetches(work, fetches)
+    """Needed URLs to retry: never fetched, no response, or a server error, with the latest status and attempt.
+
+    Of a body only its first byte goes on: enough to see whether there is one.
+    """
+    needed, latest = needed_fetches(work, fetches.withColumn("content", F.substring("content", 1, 1)))
     return cv.refetch_reasons(cv.cover_failures(needed, latest, None))
 
 
 def embedded_covers(latest: DataFrame, encoder_factory: Callable, batch_size: int = 64, decoder=None) -> DataFrame:
     """``url, image_embedding`` for every real cover among the latest downloads; empty vectors dropped."""
-    real = cv.drop_placeholder_covers(cv.decode_covers(latest, decoder))
-    embedded = embed_images(real, encoder_factory, batch_size=batch_size)
+    embedded = embed_bodies(latest.filter("ok"), encoder_factory, batch_size, decoder)
     return embedded.filter(F.size("image_embedding") > 0)
 
 

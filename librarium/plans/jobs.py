@@ -34,6 +34,9 @@ from librarium.plans import catalogue as cat
 from librarium.plans import covers as _covers
 from librarium.plans import curation as cur
 from librarium.plans import search as _search
+from librarium.plans import similar as _similar
+from librarium.plans.downloads import download_covers
+from librarium.plans.refresh import refresh_embeddings
 from librarium.sources.dump import parse_delta_lines, read_delta_lines_with_header
 
 logger = logging.getLogger(__name__)
@@ -324,6 +327,17 @@ def cover_embedding_files(spark: SparkSession, tables: str, encoder_factory, roo
     return _covers.read_cover_embeddings(spark, f"{root}/embeddings")
 
 
+def fetch_covers(spark: SparkSession, tables: str, fetcher_factory, store: str, tasks: int | None = None) -> DataFrame:
+    """Every cover the recent fiction editions need, downloaded once into ``store``, with failures."""
+    return download_covers(spark, _covers.cover_url_list(_work(spark, tables)), fetcher_factory, store, tasks)
+
+
+def refresh_search_corpus(spark: SparkSession, tables: str, encoder_factory, path: str) -> DataFrame:
+    """The embedding table after the delta files, written to ``path``; covers with a stored vector are not encoded again."""
+    return refresh_embeddings(spark, catalogue_upsert(spark, tables), _covers_table(spark, tables),
+                              table(spark, tables, "cover_fetches"), encoder_factory, path)
+
+
 def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, state_dir: str,
                            stops: int = 2, buckets: int = 4) -> DataFrame:
     """The embedding table built by a run that is stopped ``stops`` times and restarted.
@@ -399,6 +413,22 @@ def image_search_exact(spark: SparkSession, tables: str) -> DataFrame:
     return _search.search_by_image(_requests(spark, tables), _covers_table(spark, tables), k=15, offset=1)
 
 
+def typed_text_search(spark: SparkSession, tables: str, encoder_factory, k: int = 15, offset: int = 1) -> DataFrame:
+    """15 covers per text request by what it says, encoded here; best hit skipped, duplicates removed."""
+    return _search.search_typed_text(_requests(spark, tables), _covers_table(spark, tables), encoder_factory, k, offset)
+
+
+def cover_url_search(spark: SparkSession, tables: str, encoder_factory, k: int = 15, offset: int = 1) -> DataFrame:
+    """15 covers per image request by the cover at its URL, encoded here; best hit skipped, duplicates removed."""
+    return _search.search_cover_urls(_requests(spark, tables), table(spark, tables, "cover_fetches"),
+                                     _covers_table(spark, tables), encoder_factory, k, offset)
+
+
+def similar_covers(spark: SparkSession, tables: str) -> DataFrame:
+    """The four covers most similar to each cover of the corpus."""
+    return _similar.similar_covers(_covers_table(spark, tables), k=4)
+
+
 def nonempty_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Cover rows carrying a non-empty embedding."""
     c = _covers_table(spark, tables)

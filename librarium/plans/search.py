@@ -8,11 +8,16 @@ get no hits.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from librarium.functions.vectors import COLLECTION_DIM, title_reason, vector_reason
-from librarium.operators import vector_search as vs
+from librarium.operators import nearest as near
+from librarium.operators.embedding import embed_texts
+from librarium.plans.covers import embedded_covers, latest_of
+from librarium.session import materialize
 
 TEXT = "text"
 
@@ -54,8 +59,7 @@ def request_validation(requests: DataFrame, dim: int = COLLECTION_DIM) -> DataFr
 
 def score_pairs(requests: DataFrame, covers: DataFrame) -> DataFrame:
     """Every usable request against every usable corpus row: ``cos_sim`` and squared ``l2``."""
-    scored = vs.block_scores(valid_corpus(covers), searchable(requests), vs.PAIRS, carry=("image_url", "title"))
-    return scored.select("query_id", "image_url", "title", "cos_sim", "l2")
+    return near.pairs(valid_corpus(covers), searchable(requests))
 
 
 def dedupe_hits(pairs: DataFrame) -> DataFrame:
@@ -67,42 +71,94 @@ def dedupe_hits(pairs: DataFrame) -> DataFrame:
 
 def top_k_cosine(requests: DataFrame, covers: DataFrame, k: int = 4, offset: int = 0) -> DataFrame:
     """The ``k`` highest-cosine corpus rows per request (after skipping ``offset``), no de-duplication."""
-    cand = vs.block_scores(valid_corpus(covers), searchable(requests), vs.COSINE, want=offset + k,
-                           carry=("image_url", "title"))
-    top = vs.top_k_cosine(cand.drop("l2"), k, offset)
-    return top.select("query_id", "rank", "image_url", "title", "cos_sim")
+    corpus = valid_corpus(covers)
+    found = near.candidates(corpus, searchable(requests), near.COSINE, offset + k, carry=("image_url", "title"))
+    parts = [near.ranked(part, k, offset).select("query_id", "rank", "image_url", "title", F.col("score").alias("cos_sim"))
+             for part in found]
+    return near.union(parts, corpus, "query_id long, rank int, image_url string, title string, cos_sim double")
+
+
+def _with_rows(covers: DataFrame) -> DataFrame:
+    return covers.withColumn("row", near.row_number_of("image_url", "title", "description"))
 
 
-def search_exact(requests: DataFrame, covers: DataFrame, mode: str, k: int = 4, offset: int = 0) -> DataFrame:
-    """Cosine search with duplicates (equal title and score) removed before ranking.
+def similar_covers_of(vectors: DataFrame, covers: DataFrame, k: int = 4, offset: int = 0) -> DataFrame:
+    """The covers nearest to each of ``vectors`` (``query_id, query_embedding``) by cosine, with their display fields.
 
-    Returns ranks ``offset+1 .. offset+k`` renumbered from 1, with title,
-    description and cover URL of each hit.
+    Rows with the same title and score show once, as the one with the least
+    URL.  Returns positions ``offset + 1`` to ``offset + k``, numbered from 1.
+    Vectors that cannot be compared give no rows.
     """
-    cand = vs.block_scores(valid_corpus(covers), searchable(requests, mode), vs.COSINE, want=offset + k,
-                           dedupe_on="title", carry=("image_url", "title", "description"))
-    top = vs.top_k_cosine(cand.drop("l2"), k, offset, dedupe_on="title")
-    return top.select("query_id", "rank", "title", "description", "image_url", "cos_sim")
+    usable = vectors.filter(vector_reason(F.col("query_embedding")).isNull()).select("query_id", "query_embedding")
+    corpus = _with_rows(covers)
+    found = near.candidates(valid_corpus(corpus), usable, near.COSINE, offset + k, once=True)
+    parts = [near.with_text(near.ranked(near.titles_once(part), k, offset), corpus).select(
+        "query_id", "rank", "title", "description", "image_url", F.col("score").alias("cos_sim")) for part in found]
+    return near.union(parts, corpus, "query_id long, rank int, title string, description string, image_url string, cos_sim double")
 
 
 def search_by_text(requests: DataFrame, covers: DataFrame, k: int = 4, offset: int = 0) -> DataFrame:
     """Exact text-to-cover search (requests whose criterion is ``text``)."""
-    return search_exact(requests, covers, "text", k, offset)
+    return similar_covers_of(requests.filter(request_mode() == "text"), covers, k, offset)
 
 
 def search_by_image(requests: DataFrame, covers: DataFrame, k: int = 4, offset: int = 0) -> DataFrame:
     """Exact cover-to-cover search (requests with any other criterion)."""
-    return search_exact(requests, covers, "image", k, offset)
+    return similar_covers_of(requests.filter(request_mode() == "image"), covers, k, offset)
 
 
-def top_k_l2(requests: DataFrame, covers: DataFrame, k: int = 3, carry=("image_url", "title")) -> DataFrame:
+def encoded_texts(requests: DataFrame, encoder_factory: Callable, batch_size: int = 64) -> DataFrame:
+    """``query_id, query_embedding`` of every text request, encoded exactly as typed.
+
+    Each distinct text is encoded once.  A null or empty text, and one that the
+    encoder rejects, has a null vector.
+    """
+    typed = requests.filter(request_mode() == "text").select("query_id", "query_text")
+    texts = typed.filter("query_text != ''").select("query_text").distinct()
+    vectors = embed_texts(texts, encoder_factory, batch_size, key="query_text", out="query_embedding")
+    return typed.join(vectors, "query_text", "left").select("query_id", "query_embedding")
+
+
+def search_typed_text(requests: DataFrame, covers: DataFrame, encoder_factory: Callable, k: int = 4, offset: int = 0,
+                      batch_size: int = 64) -> DataFrame:
+    """The covers most similar to what each text request says; the requests' own vectors are not used.
+
+    The encoded requests are stored, because the search reads them in chunks.
+    """
+    return similar_covers_of(materialize(encoded_texts(requests, encoder_factory, batch_size)), covers, k, offset)
+
+
+def search_cover_urls(requests: DataFrame, fetches: DataFrame, covers: DataFrame, encoder_factory: Callable, k: int = 4,
+                      offset: int = 0, batch_size: int = 64, decoder: Callable | None = None) -> DataFrame:
+    """The covers most similar to the one at each image request's URL; the requests' own vectors are not used.
+
+    Only downloads of requested URLs are read, decoded and encoded, each URL
+    once.  A URL without a real cover gives no rows.
+    """
+    asked = materialize(requests.filter(request_mode() == "image").filter("image_url is not null").select("query_id", "image_url"))
+    latest = latest_of(asked.select(F.col("image_url").alias("url")).distinct(), fetches)
+    vectors = embedded_covers(latest, encoder_factory, batch_size, decoder)
+    encoded = asked.join(vectors, asked["image_url"] == vectors["url"]).select("query_id", F.col("image_embedding").alias("query_embedding"))
+    return similar_covers_of(materialize(encoded), covers, k, offset)
+
+
+def top_k_l2(requests: DataFrame, covers: DataFrame, k: int = 3) -> DataFrame:
     """The exact ``k`` nearest collection rows by squared L2 for each text request."""
-    cand = vs.block_scores(collection_rows(covers), searchable(requests, "text"), vs.L2, want=k, carry=carry)
-    top = vs.top_k_l2(cand.drop("cos_sim"), k).withColumnRenamed("l2", "distance")
-    return top.select("query_id", "rank", *[c for c in carry], "distance")
+    corpus = collection_rows(covers)
+    found = near.candidates(corpus, searchable(requests, "text"), near.L2, k, carry=("image_url", "title"))
+    parts = [near.ranked(part, k).select("query_id", "rank", "image_url", "title", distance()) for part in found]
+    return near.union(parts, corpus, "query_id long, rank int, image_url string, title string, distance double")
+
+
+def distance():
+    """The squared distance behind an L2 score."""
+    return (F.lit(0.0) - F.col("score")).alias("distance")
 
 
 def attach_fields(requests: DataFrame, covers: DataFrame, k: int = 3) -> DataFrame:
     """Exact L2 hits of each text request with the display fields of their own corpus rows."""
-    hits = top_k_l2(requests, covers, k, carry=("image_url", "title", "description"))
-    return hits.select("query_id", "rank", "title", "description", "image_url", "distance")
+    corpus = _with_rows(covers)
+    found = near.candidates(collection_rows(corpus), searchable(requests, "text"), near.L2, k)
+    parts = [near.with_text(near.ranked(part, k).withColumn("rows", F.array("row")).drop("row"), corpus).select(
+        "query_id", "rank", "title", "description", "image_url", distance()) for part in found]
+    return near.union(parts, corpus, "query_id long, rank int, title string, description string, image_url string, distance double")

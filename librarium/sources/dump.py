@@ -50,6 +50,25 @@ def read_dump(spark: SparkSession, path: str, header: bool = False) -> DataFrame
     )
 
 
+def load_dump_file(spark: SparkSession, text_path: str, table_path: str) -> DataFrame:
+    """Load a dump's text into a new table at ``table_path``, one record per line, and return the table.
+
+    Only a line feed ends a line, and tabs alone separate fields: quotation marks, backslashes,
+    carriage returns and white space stay as they are.  There is no header, and no
+    line is lost: empty and missing fields are null, as are a revision that is no
+    integer and a ``last_modified`` that starts with no date, and whatever follows the fourth
+    tab belongs to the payload.
+    """
+    fields = F.split("value", "\t", 5)
+    text = lambda i: F.nullif(F.try_element_at(fields, F.lit(i)), F.lit(""))
+    records = spark.read.option("lineSep", "\n").text(text_path).select(
+        text(1).alias("type"), text(2).alias("key"), F.when(text(3).rlike(_INT), text(3).try_cast("int")).alias("revision"),
+        F.when(text(4).rlike(_ISO_DATE_PREFIX), F.substring(text(4), 1, 10).try_cast("date")).alias("last_modified"),
+        text(5).alias("json_column"))
+    records.write.parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def _field(i: int) -> Column:
     """The ``i``-th tab-separated field (1-based) of the split line, null when the line is shorter."""
     return F.try_element_at(F.col("__f"), F.lit(i))

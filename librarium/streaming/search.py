@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from librarium.operators import covers as cv
-from librarium.operators.embedding import embed_images
+from librarium.operators.embedding import embed_bodies
 from librarium.plans.search import search_by_text
 from librarium.streaming.tables import is_complete, read_latest, version_path, write_once, write_version
 
@@ -43,7 +43,7 @@ def start_cover_embedding_stream(spark: SparkSession, fetches: DataFrame, encode
         if is_complete(spark, version_path(table_root, batch_id + 1)):
             return
         latest = cv.latest_fetches(batch)
-        vectors = embed_images(cv.drop_placeholder_covers(cv.decode_covers(latest)), encoder_factory, batch_size=batch_size)
+        vectors = embed_bodies(latest.filter("ok"), encoder_factory, batch_size)
         fresh = latest.join(vectors, "url", "left").select(*_STATE_COLUMNS)
         current = read_latest(spark, table_root)
         candidates = fresh if current is None else current.unionByName(fresh)

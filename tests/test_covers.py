@@ -159,13 +159,13 @@ def test_cover_size_profile_matches_decoding_each_body(spark, tables):
     assert got == dict(expected)
 
 
-def test_needed_fetches_same_with_and_without_broadcast(spark, tables):
+def test_only_needed_downloads_are_compared(spark, tables):
     folder = tables["odd"]
     work = covers.cover_work_list(curation.recent_fiction(jobs.table(spark, folder, "edition_dump")))
     fetches = jobs.table(spark, folder, "cover_fetches")
-    _, small = covers.needed_fetches(work, fetches)
-    _, large = covers.needed_fetches(work, fetches, broadcast_rows=0)
-    assert _rows(small) == _rows(large) and small.count() > 0
+    needed, latest = covers.needed_fetches(work, fetches)
+    every = cv.latest_fetches(fetches).join(needed.withColumnRenamed("image_url", "url"), "url", "left_semi")
+    assert _rows(latest) == _rows(every) and latest.count() > 0
 
 
 class PngFetcher:

@@ -1,10 +1,10 @@
-"""Exact block search: the small hand-made set, and brute force on random vectors."""
+"""Exact search: the small hand-made set, and brute force on random vectors."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from librarium.operators import vector_search as vs
+from librarium.operators import nearest
 
 SMALL = [
     (1, "A", [1.0, 0.0]), (2, "A", [1.0, 0.0]), (3, "B", [10.0, 1.0]), (4, "C", [1.0, 1.0]),
@@ -16,27 +16,37 @@ def small_frames(spark):
     corpus = spark.createDataFrame(
         [(f"u{i}", t, v) for i, t, v in SMALL], "image_url string, title string, image_embedding array<float>")
     queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, query_embedding array<float>")
-    return corpus, queries
+    return corpus.withColumn("row", nearest.row_number_of("image_url", "title")), queries
 
 
-def urls(df):
-    return [r["image_url"] for r in df.orderBy("rank").collect()]
+def by_cosine(corpus, queries, k, offset=0):
+    """URLs of each request in order, every title shown once."""
+    return by_rank([nearest.ranked(nearest.titles_once(p), k, offset) for p in nearest.candidates(corpus, queries, nearest.COSINE, k + offset, once=True)])
 
 
-def test_small_set_cosine_and_l2(spark):
+def by_distance(corpus, queries, k):
+    return by_rank([nearest.ranked(p, k) for p in nearest.candidates(corpus, queries, nearest.L2, k)])
+
+
+def by_rank(parts):
+    out = {}
+    for r in sorted((r for part in parts for r in part.collect()), key=lambda r: (r["query_id"], r["rank"])):
+        out.setdefault(r["query_id"], []).append(r["image_url"])
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_small_set_cosine_and_l2(spark, partitions):
     corpus, queries = small_frames(spark)
-    for block in (1, 2, 100):
-        cand = vs.block_scores(corpus, queries, vs.COSINE, want=3, dedupe_on="title", corpus_block=block)
-        assert urls(vs.top_k_cosine(cand, 3, 0, dedupe_on="title")) == ["u1", "u3", "u4"]
-        cand = vs.block_scores(corpus, queries, vs.COSINE, want=4, dedupe_on="title", corpus_block=block)
-        assert urls(vs.top_k_cosine(cand, 3, 1, dedupe_on="title")) == ["u3", "u4", "u5"]
-        cand = vs.block_scores(corpus, queries, vs.L2, want=3, corpus_block=block)
-        assert urls(vs.top_k_l2(cand, 3)) == ["u1", "u2", "u4"]
+    corpus = corpus.repartition(partitions)
+    assert by_cosine(corpus, queries, 3) == {1: ["u1", "u3", "u4"]}
+    assert by_cosine(corpus, queries, 3, 1) == {1: ["u3", "u4", "u5"]}
+    assert by_distance(corpus, queries, 3) == {1: ["u1", "u2", "u4"]}
 
 
 def test_small_set_pairs(spark):
     corpus, queries = small_frames(spark)
-    pairs = {r["image_url"]: (r["cos_sim"], r["l2"]) for r in vs.block_scores(corpus, queries, vs.PAIRS).collect()}
+    pairs = {r["image_url"]: (r["cos_sim"], r["l2"]) for r in nearest.pairs(corpus, queries).collect()}
     assert pairs["u3"][0] == pytest.approx(0.995037, abs=1e-6) and pairs["u3"][1] == pytest.approx(82.0)
     assert pairs["u7"] == (0.0, 1.0) and pairs["u6"][0] == pytest.approx(-1.0)
 
@@ -66,8 +76,12 @@ def _brute(corpus_rows, query_rows, k, offset, metric):
     return out
 
 
-@pytest.mark.parametrize("corpus_block,query_block,broadcast_bytes", [(7, 3, 1 << 28), (64, 2, 0), (1000, 1000, 1 << 28)])
-def test_matches_brute_force(spark, corpus_block, query_block, broadcast_bytes):
+@pytest.mark.parametrize("batch,chunk_bytes,block", [(7, 1 << 26, 3), (64, 400, 1024), (10_000, 1 << 26, 1024)])
+def test_matches_brute_force(spark, monkeypatch, batch, chunk_bytes, block):
+    monkeypatch.setattr(nearest, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(nearest, "BLOCK", block)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     rng = np.random.default_rng(11)
     centers = rng.normal(size=(5, 16)) * 4
     corpus_rows = []
@@ -80,25 +94,16 @@ def test_matches_brute_force(spark, corpus_block, query_block, broadcast_bytes):
     corpus = spark.createDataFrame(corpus_rows, "image_url string, title string, image_embedding array<float>")
     queries = spark.createDataFrame(query_rows, "query_id long, query_embedding array<float>")
     f32 = [(a, b, np.asarray(c, dtype=np.float32).tolist()) for a, b, c in corpus_rows]
-    cand = vs.block_scores(corpus, queries, vs.COSINE, want=6, dedupe_on="title", corpus_block=corpus_block,
-                           query_block=query_block, broadcast_bytes=broadcast_bytes)
-    got = {}
-    for r in vs.top_k_cosine(cand, 5, 1, dedupe_on="title").orderBy("query_id", "rank").collect():
-        got.setdefault(r["query_id"], []).append(r["image_url"])
-    assert got == _brute(f32, query_rows, 5, 1, "cos")
-    cand = vs.block_scores(corpus, queries, vs.L2, want=4, corpus_block=corpus_block, query_block=query_block,
-                           broadcast_bytes=broadcast_bytes)
-    got = {}
-    for r in vs.top_k_l2(cand, 4).orderBy("query_id", "rank").collect():
-        got.setdefault(r["query_id"], []).append(r["image_url"])
-    assert got == _brute(f32, query_rows, 4, 0, "l2")
-    pairs = vs.block_scores(corpus, queries, vs.PAIRS, corpus_block=corpus_block, query_block=query_block,
-                            broadcast_bytes=broadcast_bytes)
+    corpus = corpus.withColumn("row", nearest.row_number_of("image_url", "title"))
+    assert by_cosine(corpus, queries, 5, 1) == _brute(f32, query_rows, 5, 1, "cos")
+    assert by_distance(corpus, queries, 4) == _brute(f32, query_rows, 4, 0, "l2")
+    pairs = nearest.pairs(corpus, queries)
     assert pairs.count() == len(corpus_rows) * len(query_rows)
     assert pairs.filter(F.col("l2") < 0).count() == 0
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
-def test_column_scores_match_block_scores(spark):
+def test_column_scores_match_search_scores(spark):
     from librarium.functions.vectors import cosine_similarity, l2_squared
 
     corpus, queries = small_frames(spark)
@@ -106,7 +111,7 @@ def test_column_scores_match_block_scores(spark):
         "image_url", cosine_similarity(F.col("image_embedding"), F.col("query_embedding")).alias("c"),
         l2_squared(F.col("image_embedding"), F.col("query_embedding")).alias("d"))
     got = {r["image_url"]: (r["c"], r["d"]) for r in pairs.collect()}
-    blocks = {r["image_url"]: (r["cos_sim"], r["l2"]) for r in vs.block_scores(corpus, queries, vs.PAIRS).collect()}
+    blocks = {r["image_url"]: (r["cos_sim"], r["l2"]) for r in nearest.pairs(corpus, queries).collect()}
     for url, (c, d) in blocks.items():
         assert got[url][0] == pytest.approx(c, abs=1e-12) and got[url][1] == pytest.approx(d)
 
@@ -120,7 +125,18 @@ def test_many_copies_of_the_best_cover(spark):
     corpus = spark.createDataFrame(rows, "image_url string, title string, image_embedding array<float>")
     queries = spark.createDataFrame([(7, q.tolist())], "query_id long, query_embedding array<float>")
     want = _brute([(a, b, c) for a, b, c in rows], [(7, q.tolist())], 5, 1, "cos")[7]
-    for block in (40, 1000):
-        cand = vs.block_scores(corpus, queries, vs.COSINE, want=6, dedupe_on="title", corpus_block=block)
-        got = [r["image_url"] for r in vs.top_k_cosine(cand, 5, 1, dedupe_on="title").orderBy("rank").collect()]
-        assert got == want
+    corpus = corpus.withColumn("row", nearest.row_number_of("image_url", "title"))
+    for partitions in (1, 5):
+        assert by_cosine(corpus.repartition(partitions), queries, 5, 1)[7] == want
+
+
+def test_text_of_a_cover_with_several_descriptions(spark):
+    """Of rows alike in URL, title and score, the least description shows, a missing one first."""
+    from librarium.plans.search import similar_covers_of
+
+    vector, other = [1.0] * 512, [1.0] * 511 + [9.0]
+    rows = [("u1", "t", "b", vector), ("u1", "t", "a", vector), ("u0", "s", "z", other), ("u0", "s", None, other), ("u2", "t", "0", vector)]
+    corpus = spark.createDataFrame(rows * 2, "image_url string, title string, description string, image_embedding array<float>")
+    queries = spark.createDataFrame([(1, vector), (2, [1.0]), (3, None)], "query_id long, query_embedding array<float>")
+    found = [tuple(r)[:5] for r in similar_covers_of(queries, corpus, 4).orderBy("rank").collect()]
+    assert found == [(1, 1, "t", "a", "u1"), (1, 2, "s", None, "u0")]
