@@ -30,6 +30,8 @@ GROUPS = 256
 LEAF = 32
 #: Points of one shingle that are searched in one tree; larger blocks are divided and every two parts meet.
 BLOCK = 4096
+#: Pairs for each node of the largest block in the first turn.
+PARTNERS = 8
 #: Shingles gathered before they are sorted into buckets.
 GATHERED = 1 << 20
 #: Shingles in a bucket, about.
@@ -156,9 +158,18 @@ def _needed(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def tree_pairs(n: np.ndarray, rest: np.ndarray, counts: np.ndarray, label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def pair_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each pair of nodes, the same in every block and either way round."""
+    a, b = a.view(U), b.view(U)
+    return mix(mix(a + b) ^ a ^ b) / 2.0**64
+
+
+def tree_pairs(n: np.ndarray, rest: np.ndarray, counts: np.ndarray, label: np.ndarray, percent: int, node: np.ndarray | None = None,
+               above: float = 0.0, upto: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of points with different labels that may be similar and have their least common shingle here.
 
+    With ``node``, only pairs whose ``pair_share`` is greater than ``above``, up to ``upto``.
+
     ``rest`` is how many of a set's ``n`` shingles do not precede the one by
     which the points were found; two sets share no more than that if it is the least they share.
     Group counts stop at 255, so what a set has beyond them is added to the bound.
@@ -168,6 +179,7 @@ def tree_pairs(n: np.ndarray, rest: np.ndarray, counts: np.ndarray, label: np.nd
     _, which, size = np.unique(label, return_inverse=True, return_counts=True)
     order = np.lexsort((n, np.where(size[which] >= LEAF, which, -1)))
     n, rest, counts, label = n[order], rest[order], counts[order], label[order]
+    node = node if node is None else node[order]
     beyond = n - counts.sum(1, dtype=np.int64)
     starts = np.arange(0, len(n), LEAF)
     least_n, most_n, most_rest, most_beyond = np.minimum.reduceat(n, starts), *(np.maximum.reduceat(x, starts) for x in (n, rest, beyond))
@@ -186,6 +198,10 @@ def tree_pairs(n: np.ndarray, rest: np.ndarray, counts: np.ndarray, label: np.nd
             needed = _needed(n[i, None], n[None, j], percent)
             fits = (np.minimum(rest[i, None], rest[None, j]) >= needed) & (label[i, None] != label[None, j])
             x, y = np.nonzero(np.triu(fits, 1) if a == b else fits)
+            if node is not None and len(x):
+                share = pair_share(node[a + x], node[b + y])
+                now = (share > above) & (share <= upto)
+                x, y = x[now], y[now]
             overlap = np.minimum(counts[a + x], counts[b + y]).sum(1, dtype=np.int64) + np.minimum(beyond[a + x], beyond[b + y])
             fits = overlap >= needed[x, y]
             left.append(order[a + x[fits]])
@@ -193,12 +209,12 @@ def tree_pairs(n: np.ndarray, rest: np.ndarray, counts: np.ndarray, label: np.nd
     return (np.concatenate(left), np.concatenate(right)) if left else (np.empty(0, int), np.empty(0, int))
 
 
-def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Runs the tree search on every block of rows sorted by block."""
+def _search(batches: Iterator[pa.RecordBatch], percent: int, low: float, high: float) -> Iterator[pa.RecordBatch]:
+    """Runs the tree search on every block of rows sorted by block, for one share of the pairs."""
     def pairs(block):
         node = block.node.to_numpy()
         a, b = tree_pairs(block.n.to_numpy(), block.rest.to_numpy(), np.frombuffer(b"".join(block.counts), np.uint8).reshape(-1, GROUPS),
-                          block.label.to_numpy(), percent)
+                          block.label.to_numpy(), percent, node, low, high)
         return pd.DataFrame({"a": np.maximum(node[a], node[b]), "b": np.minimum(node[a], node[b])})
 
     rest = None
@@ -238,27 +254,43 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.filter(similar("a_set", "b_set")).select("a", "b"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``groups`` (``node, label``) with those joined that similar ``pairs`` of nodes link.
+def _joined(groups: DataFrame, similar: DataFrame) -> DataFrame:
+    """``groups`` (``node, label``) with those joined that pairs of ``similar`` nodes link."""
+    of = lambda name: groups.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+    links = similar.join(of("a"), "a").join(of("b"), "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
+    found = components(links).withColumnRenamed("node", "label")
+    return stored(groups.join(found, "label", "left").select("node", F.coalesce("component", "label").alias("label")))
+
+
+def _linked(lookup: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``groups`` with those joined that hold similar nodes, found by the tree search in blocks of a common shingle.
 
-    Most pairs need no comparison once others have joined their groups.  So every
-    node is compared with one other at first, and with eight times as many
-    in each later turn, until no pair of different groups is left.
+    Most pairs need no look once others have joined their groups.  So each
+    turn takes a share of all pairs, chosen by their hash: a few for each node of
+    the largest block at first, then eight times as many.  Only pairs of
+    different groups count, and a block whose nodes are all in one group is done.
     """
-    tries = 1
-    while True:
-        of = lambda name: groups.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
-        pairs = stored(pairs.join(of("a"), "a").join(of("b"), "b").filter("a_label != b_label").select("a", "b"))
-        if pairs.isEmpty():
-            return groups
-        chosen = stored(pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(tries))).agg(F.min("b").alias("b")).select("a", "b"))
-        similar = _verified(chosen, sets, percent)
-        if not similar.isEmpty():
-            links = similar.join(of("a"), "a").join(of("b"), "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
-            joined = components(links).withColumnRenamed("node", "label")
-            groups = stored(groups.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("label")))
-        pairs = pairs.join(chosen, ["a", "b"], "left_anti")
-        tries *= 8
+    low = 0.0
+    while low < 1:
+        labelled = lookup.join(groups, "node")
+        mixed = labelled.groupBy("first").agg(
+            F.min("label").alias("x"), F.max("label").alias("y"), F.sum("rest").alias("rest"), F.count("*").alias("members"),
+            F.bit_xor(F.xxhash64("node")).alias("p"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("q")).filter("x < y")
+        # Of shingles that the same sets have, the earliest leaves the most of each set: the others find no more.
+        mixed = stored(mixed.groupBy("members", "p", "q").agg(F.max_by("first", F.struct("rest", "first")).alias("first")))
+        largest = mixed.agg(F.max("members")).first()[0]
+        if largest is None:
+            break
+        high = min(1.0, max(8 * low, PARTNERS / largest))
+        parts = F.ceil(F.col("size") / BLOCK).cast("int")
+        blocks = labelled.join(mixed.select("first"), "first", "left_semi").withColumn("part", F.pmod(F.hash("node"), parts)).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        blocks = blocks.select("first", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "n", "rest", "label")
+        blocks = blocks.join(sets.select("node", "counts"), "node").repartition("first", "low", "high").sortWithinPartitions("first", "low", "high")
+        pairs = stored(blocks.mapInArrow(lambda b, low=low, high=high: _search(b, percent, low, high), "a long, b long").distinct())
+        groups = _joined(groups, _verified(pairs, sets, percent))
+        low = high
+    return groups
 
 
 def _first() -> Column:
@@ -308,20 +340,7 @@ def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     found = components(_verified(best, sets, percent))
     groups = stored(groups.join(found, "node", "left").select("node", F.coalesce("component", "label").alias("label")))
 
-    labelled = lookup.drop("b").join(groups, "node")
-    mixed = labelled.groupBy("first").agg(
-        F.min("label").alias("x"), F.max("label").alias("y"), F.sum("rest").alias("rest"), F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("node")).alias("p"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("q")).filter("x < y")
-    # Of shingles that the same sets have, the earliest leaves the most of each set: the others find no more.
-    mixed = stored(mixed.groupBy("members", "p", "q").agg(F.max_by("first", F.struct("rest", "first")).alias("first")).select("first"))
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    part = F.pmod(F.hash("node"), parts)
-    blocks = labelled.join(mixed, "first", "left_semi").withColumn("part", part).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    blocks = blocks.select("first", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "n", "rest", "label")
-    blocks = blocks.join(sets.select("node", "counts"), "node").repartition("first", "low", "high").sortWithinPartitions("first", "low", "high")
-    pairs = blocks.mapInArrow(lambda b: _search(b, percent), "a long, b long").distinct()
-    groups = _linked(pairs, sets, groups, percent)
+    groups = _linked(lookup.drop("b"), sets, groups, percent)
 
     member = stored(nodes.join(groups, "node", "left").select("node", "first", F.coalesce("label", "node").alias("whole")))
     least = stored(member.groupBy("whole").agg(F.min("first").alias("kept")))
