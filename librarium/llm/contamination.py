@@ -9,6 +9,8 @@ from librarium.llm.storage import broadcast_if_small
 from librarium.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Words of a text that are scanned in one row.
+PIECE = 4096
 #: Everything between words: ASCII but for digits and letters.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -74,9 +76,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> Dat
     near = broadcast_if_small(candidates.withColumnsRenamed({"doc_id": "of", "tag": "its"}))
     exact = tagged.join(near, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("tag") == F.col("its")), "left_semi")
     exact = exact.select("doc_id", "tag", _words(F.translate("text", UPPER, LOWER)).alias("words"))
-    every = F.flatten(F.array_compact(F.array(*[_grams(F.col("words"), n, 1) for n in sizes])))
+    # Long texts go piece by piece; each piece has the words that a window at its end needs.
+    pieces = exact.select("doc_id", "tag", F.explode(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE)),
+        lambda i: F.struct(i.alias("from"), F.slice("words", i + 1, F.lit(PIECE + width - 1)).alias("words")))).alias("piece"))
+    every = F.flatten(F.array_compact(F.array(*[_grams(F.col("piece.words"), n, 1) for n in sizes])))
     wanted = broadcast_if_small(windows)
-    found = exact.select("doc_id", "tag", F.inline(every)).join(wanted, "gram")
+    found = pieces.select("doc_id", "tag", "piece.from", F.inline(every)).withColumn("at", F.col("at") + F.col("from")).join(wanted, "gram")
     covered = F.flatten(F.transform(F.collect_set(F.struct("at", "size")),
                                     lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1)))
     hits = found.groupBy("doc_id", "tag").agg(

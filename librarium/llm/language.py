@@ -16,11 +16,15 @@ BUCKETS = 1 << 14
 LENGTHS = (2, 3, 4)
 #: Subwords hashed at once, so that a very long text needs no more memory than a short one.
 PIECE = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 DIGIT = re.compile(r"\d")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether a character is a letter; number signs such as a half or a small two are none."""
+    return any(map(str.isalpha, text))
+
+
 def subwords(text: bytes) -> Iterator[np.ndarray]:
     """Bucket numbers of all byte n-grams of the whole text, A-Z lower-cased, piece by piece."""
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
@@ -59,7 +63,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether the prediction is accepted."""
-        if text is None or not self.languages or not LETTER.search(text):
+        if text is None or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, False
         logits, familiar = self._mean(text)
         odds = np.exp(self.sharpness * (z := logits + self.bias) - self.sharpness * z.max())
@@ -68,7 +72,7 @@ class LanguageModel:
         accepted = familiar[best] >= self.levels[best]
         if not accepted and DIGIT.search(text):  # long numbers and keys belong to no language
             rest = " ".join(word for word in text.split() if not DIGIT.search(word))
-            accepted = LETTER.search(rest) and self._mean(rest)[1][best] >= self.levels[best]
+            accepted = has_letter(rest) and self._mean(rest)[1][best] >= self.levels[best]
         return self.languages[best], float(odds[best]), bool(accepted)
 
 
@@ -172,6 +176,13 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` without those whose language the model, fitted on ``training``, rejects."""
-    found = docs.withColumn("_language", language_of(docs["text"], fit(training)))
+    """``docs`` without those whose language the model, fitted on ``training``, rejects.
+
+    Null texts and those without a letter go.  If ``training`` names no
+    language, nothing can be judged, and all of ``docs`` stay.
+    """
+    model = fit(training)
+    if not model.languages:
+        return docs
+    found = docs.withColumn("_language", language_of(docs["text"], model))
     return found.filter("_language.accepted").drop("_language")

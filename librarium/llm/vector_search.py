@@ -29,7 +29,7 @@ class Pivots:
     """Pivot vectors, and the common squared length of the lengthened vectors."""
 
     def __init__(self, vectors: np.ndarray, length: float):
-        self.vectors, self.length = vectors, length
+        self.vectors, self.length = vectors.astype(np.float64), length
         self.extra = np.sqrt(np.maximum(length - (vectors**2).sum(1), 0))
 
     def from_rows(self, rows: np.ndarray) -> np.ndarray:
@@ -44,13 +44,13 @@ class Pivots:
 def _matrix(column: pa.Array, dims: int) -> np.ndarray:
     lists = column.to_pylist()
     if all(len(x) == dims for x in lists):
-        return np.array(lists, np.float64).reshape(-1, dims)
-    return np.array([x + [0] * (dims - len(x)) for x in lists], np.float64).reshape(-1, dims)
+        return np.array(lists, np.int64).reshape(-1, dims)
+    return np.array([x + [0] * (dims - len(x)) for x in lists], np.int64).reshape(-1, dims)
 
 
 def _filed(batches: Iterator[pa.RecordBatch], pivots: Pivots) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        away = pivots.from_rows(_matrix(batch.column("vector"), pivots.vectors.shape[1]))
+        away = pivots.from_rows(_matrix(batch.column("vector"), pivots.vectors.shape[1]).astype(np.float64))
         near = away.argmin(1) if len(away) else np.empty(0, int)
         yield pa.RecordBatch.from_arrays(
             [pa.array(near, pa.int32()), pa.array(away[np.arange(len(near)), near], pa.float64()), *map(batch.column, ("vec_id", "vector"))],
@@ -70,6 +70,15 @@ def _rings(batches: Iterator[pa.RecordBatch], dims: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["pivot", "low", "high", "ids", "rows"])
 
 
+def _whole(scores: np.ndarray) -> np.ndarray:
+    """The scores as 64-bit integers; one beyond their range becomes the last of it."""
+    ends = np.iinfo(np.int64)
+    out = np.clip(scores, -(2.0**62), 2.0**62).astype(np.int64)
+    large = np.abs(scores) > 2.0**62
+    out[large] = [max(ends.min, min(ends.max, int(x))) for x in scores[large]]
+    return out
+
+
 def _best(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, pivots: Pivots, k: int,
           home: bool) -> Iterator[pa.RecordBatch]:
     """The task's best ``k`` vectors of every query among its rings.
@@ -78,10 +87,12 @@ def _best(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.
     which gives a score to beat; otherwise a ring is skipped when it cannot reach ``floor``
     or the ``k``-th score found so far.
     """
-    away = pivots.from_queries(queries)
-    length = (queries**2).sum(1) + pivots.length
-    floor = floor.copy()
-    scores, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
+    # No sum of products exceeds the greatest squared length: up to there these numbers are exact.
+    kind = np.float64 if pivots.length < 2**52 else np.longdouble
+    away = pivots.from_queries(queries.astype(np.float64))
+    length = (queries.astype(np.float64) ** 2).sum(1) + pivots.length
+    queries, floor = queries.astype(kind), floor.astype(kind)
+    scores, found = np.full((len(queries), k), -np.inf, kind), np.full((len(queries), k), np.iinfo(np.int64).max)
     for ring in (r for batch in batches for r in batch.to_pylist()):
         gap = np.maximum(np.maximum(away[:, ring["pivot"]] - ring["high"], ring["low"] - away[:, ring["pivot"]]), 0)
         if home:
@@ -90,7 +101,7 @@ def _best(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.
             asked = np.flatnonzero((length - gap**2) / 2 * (1 + SLACK) + 1 >= floor)
         if not len(asked):
             continue
-        ids, rows = np.frombuffer(ring["ids"], np.int64), np.frombuffer(ring["rows"]).reshape(-1, queries.shape[1])
+        ids, rows = np.frombuffer(ring["ids"], np.int64), np.frombuffer(ring["rows"], np.int64).reshape(-1, queries.shape[1]).astype(kind)
         for part in np.array_split(asked, len(asked) // 1024 + 1):
             inner = queries[part] @ rows.T
             inner[query_ids[part, None] == ids] = -np.inf
@@ -101,7 +112,7 @@ def _best(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.
             floor[part] = np.maximum(floor[part], scores[part, -1])
     keep = np.isfinite(scores) & (scores >= floor[:, None])
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(query_ids, keep.sum(1))), pa.array(found[keep]), pa.array(scores[keep].astype(np.int64))],
+        [pa.array(np.repeat(query_ids, keep.sum(1))), pa.array(found[keep]), pa.array(_whole(scores[keep]))],
         ["query_id", "vec_id", "score"])
 
 
@@ -110,9 +121,10 @@ def search(points: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = 64
 
     Both tables have ``vec_id`` and ``vector``, whole numbers; shorter vectors count as filled up with zeros.
     ``vec_id`` is unique, and a query is never matched with its own.  Ties go to the smaller ``vec_id``.
+    Scores are exact as long as they fit 64 bits; beyond, they stop at the largest or smallest number.
     """
     spark = points.sparkSession
-    square = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x.cast("long") * x)
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     length, dims = points.agg(F.max(square), F.max(F.size("vector"))).first()
     schema = "query_id long, vec_id long, score long"
     if length is None:
@@ -121,7 +133,7 @@ def search(points: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = 64
     pivots = Pivots(_matrix(chosen, dims), float(length))
     order = ["pivot", "away", "vec_id"]
     filed = points.select("vec_id", "vector").mapInArrow(
-        lambda b: _filed(b, pivots), "pivot int, away double, vec_id long, vector array<int>")
+        lambda b: _filed(b, pivots), "pivot int, away double, vec_id long, vector array<long>")
     rings = materialize(filed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda b: _rings(b, dims), "pivot int, low double, high double, ids binary, rows binary"))
     chunks = -(-queries.count() // CHUNK)
@@ -135,7 +147,7 @@ def search(points: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = 64
         first = rings.mapInArrow(lambda b, s=sent, f=none: _best(b, *s.value, f, pivots, k, True), schema)
         beat = first.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list("score"), False), k, 1).alias("s")).filter("size(s) > 0")
         beat = {r.query_id: r.s[0] for r in beat.collect()}  # at most one number for each query of the chunk
-        floor = np.array([beat.get(int(i), -np.inf) for i in ids], float)
+        floor = np.nextafter(np.array([beat.get(int(i), -np.inf) for i in ids], float), -np.inf)
         results.append(materialize(rings.mapInArrow(lambda b, s=sent, f=floor: _best(b, *s.value, f, pivots, k, False), schema)))
     if not results:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -153,5 +165,5 @@ def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     non-finite component are left out.  Of several vectors with one ``vec_id`` the greatest stays.
     """
     usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return materialize(embeddings.filter(usable).groupBy("vec_id").agg(F.max(whole).alias("vector")))

@@ -120,6 +120,23 @@ def test_language_of_odd_rows(spark):
     assert language.keep_known_languages(docs, docs).columns == docs.columns
 
 
+def test_a_corpus_without_labels_stays_whole(spark):
+    docs = spark.createDataFrame([(1, "alpha", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert language.keep_known_languages(docs, docs).count() == 2
+
+
+def test_number_signs_are_no_letters():
+    assert not language.has_letter("½ ② ² 12 _!") and language.has_letter("½ ß")
+
+
+def test_passages_across_pieces_of_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(1_000_000)]  # made up for the test
+    items = [(1, " ".join(words[contamination.PIECE - 6 : contamination.PIECE + 7])), (2, " ".join(words[-13:])), (3, "w5")]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    found = contamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).first()
+    assert (found.n_words, found.n_hit, found.item_ids) == (1_000_000, 27, ["1", "2", "3"])
+
+
 def test_passages_of_words_that_end_in_a_capital_sigma(spark):
     passage = ".".join(f"{a}ΟΣ" for a in "ΑΒΓΔΕΖΗΘΙΚΛΜΝ")  # made up for the test
     docs = spark.createDataFrame([(1, f"one two {passage}.Ω end")], "doc_id long, text string")

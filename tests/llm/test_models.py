@@ -40,6 +40,18 @@ def test_search_with_ties_and_odd_vectors(spark, monkeypatch):
     assert vector_search.search(points.filter("vec_id = 0"), points.filter("vec_id = 0")).count() == 0
 
 
+def test_search_is_exact_for_large_components(spark):
+    draw = random.Random(4)
+    rows = [(i, [draw.uniform(-300_000, 300_000) for _ in range(64)]) for i in range(200)]
+    points = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = vector_search.search(points, points.filter("vec_id % 20 = 0"), n_pivots=8)
+    assert sorted(map(tuple, found.collect())) == brute_search(rows, lambda i: i % 20 == 0)
+    huge = spark.createDataFrame([(0, [1e30]), (1, [1e9]), (2, [-1e30])], "vec_id long, embedding array<double>")
+    points = vector_search.whole_vectors(huge)
+    scores = [(r.vec_id, r.score) for r in vector_search.search(points, points.filter("vec_id = 0")).orderBy("rank").collect()]
+    assert scores == [(1, 2**63 - 1), (2, -(2**63))]
+
+
 def test_ordered_text_scores_above_shuffled_text(spark):
     draw = random.Random(1)
     verse = "the cat sat on a mat and the dog ran to an old red barn".split()
