@@ -9,9 +9,11 @@ each URL is one row, and every later join on URL is between unique keys.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,7 +100,7 @@ def fetch_covers(urls: DataFrame, fetcher_factory: Callable, attempt: int = 1, u
     return distinct.mapInPandas(run, FETCH_LOG_SCHEMA)
 
 
-def _decoder_batches(decoder: Callable[[bytes], tuple]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _decoder_batches(decoder: Callable[[bytes], tuple], keep_pixels: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             widths, heights, pixels, errors = [], [], [], []
@@ -107,7 +109,7 @@ def _decoder_batches(decoder: Callable[[bytes], tuple]) -> Callable[[Iterator[pd
                     w, h, rgb = decoder(body)
                     widths.append(int(w))
                     heights.append(int(h))
-                    pixels.append(bytes(rgb))
+                    pixels.append(bytes(rgb) if keep_pixels else None)
                     errors.append(None)
                 except ValueError as exc:
                     widths.append(None)
@@ -127,15 +129,16 @@ def _decoder_batches(decoder: Callable[[bytes], tuple]) -> Callable[[Iterator[pd
     return run
 
 
-def decode_bodies(fetched: DataFrame, decoder: Callable[[bytes], tuple] | None = None) -> DataFrame:
+def decode_bodies(fetched: DataFrame, decoder: Callable[[bytes], tuple] | None = None, pixels: bool = True) -> DataFrame:
     """Decode the ``content`` of each row into RGB pixels, keeping every row.
 
     Output columns: ``url, width, height, rgb, decode_error``; the pixel
     columns are null and ``decode_error`` says why when the body does not
     decode.  Decoding runs in Arrow batches on the executors; the decoder is a
     plain function of the bytes (by default the built-in PNG and GIF reader).
+    Without ``pixels`` only the sizes are returned, and ``rgb`` is null.
     """
-    run = _decoder_batches(decoder or decode_image)
+    run = _decoder_batches(decoder or decode_image, pixels)
     return fetched.select("url", "content").mapInPandas(run, DECODED_SCHEMA)
 
 
@@ -145,6 +148,30 @@ def decode_covers(latest: DataFrame, decoder: Callable[[bytes], tuple] | None =
     return decoded.filter(F.col("decode_error").isNull()).select("url", "width", "height", "rgb")
 
 
+def with_picture(fetched: DataFrame, decoder: Callable[[bytes], tuple] | None = None) -> DataFrame:
+    """``fetched`` with ``picture`` in place of ``content``: a digest of the cover's size and pixels.
+
+    Equal pictures have equal digests, whatever their file format.  Bodies that do not decode and 1x1 placeholders have none.
+    """
+    decode = decoder or decode_image
+
+    def digest(body: bytes | None) -> str | None:
+        try:
+            width, height, rgb = decode(body or b"")
+        except ValueError:
+            return None
+        return None if (width, height) == (1, 1) else hashlib.sha256(f"{width}x{height} ".encode() + bytes(rgb)).hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([digest(body.as_py()) for body in batch.column("content")], pa.string())
+            kept = [name for name in batch.schema.names if name != "content"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), found], [*kept, "picture"])
+
+    fields = [f for f in fetched.schema.fields if f.name != "content"]
+    return fetched.select(*[f.name for f in fields], "content").mapInArrow(run, T.StructType([*fields, T.StructField("picture", T.StringType())]))
+
+
 def drop_placeholder_covers(decoded: DataFrame) -> DataFrame:
     """Drop the 1x1 placeholder images served for unknown ISBNs; 1x2 and 2x1 stay."""
     return decoded.filter(~((F.col("width") == 1) & (F.col("height") == 1)))

@@ -80,7 +80,7 @@ def needed_fetches(work: DataFrame, fetches: DataFrame) -> tuple[DataFrame, Data
 def cover_fetch_errors(work: DataFrame, fetches: DataFrame, decoder=None) -> DataFrame:
     """Every needed cover URL without a usable cover, with its reason and latest status."""
     needed, latest = needed_fetches(work, fetches)
-    decoded = cv.decode_bodies(latest.filter(F.col("ok")), decoder)
+    decoded = cv.decode_bodies(latest.filter(F.col("ok")), decoder, pixels=False)
     return cv.cover_failures(needed, latest, decoded).select("image_url", "reason", "status")
 
 
@@ -144,7 +144,7 @@ def cover_size_profile(fetches: DataFrame, decoder=None) -> DataFrame:
     and which sizes the real covers come in.
     """
     latest = cv.latest_fetches(fetches).filter(F.col("ok"))
-    decoded = cv.decode_bodies(latest, decoder)
+    decoded = cv.decode_bodies(latest, decoder, pixels=False)
     return decoded.groupBy("width", "height").agg(F.count("*").alias("covers"))
 
 

@@ -20,7 +20,7 @@ from librarium.operators import ivf
 from librarium.operators.corpus import collection_table
 from librarium.operators.corpus import dedupe_corpus as dedupe_corpus_rows
 from librarium.operators.embedding import embed_texts
-from librarium.plans import index
+from librarium.plans import books, index, quality
 from librarium.plans.corpus import build_search_corpus
 from librarium.plans.resume import resume_cover_embeddings
 from librarium.session import materialize, scratch_path
@@ -36,7 +36,7 @@ from librarium.plans import curation as cur
 from librarium.plans import search as _search
 from librarium.plans import similar as _similar
 from librarium.plans.downloads import download_covers
-from librarium.plans.refresh import refresh_embeddings
+from librarium.plans.refresh import refresh_embeddings, renew_embeddings
 from librarium.sources.dump import parse_delta_lines, read_delta_lines_with_header
 
 logger = logging.getLogger(__name__)
@@ -288,7 +288,8 @@ def decode_covers(spark: SparkSession, tables: str) -> DataFrame:
 
 def placeholder_covers(spark: SparkSession, tables: str) -> DataFrame:
     """URLs whose latest download is a real cover (decodable and not 1x1), with its size."""
-    decoded = _cv.decode_covers(_cv.latest_fetches(table(spark, tables, "cover_fetches")))
+    latest = _cv.latest_fetches(table(spark, tables, "cover_fetches")).filter("ok")
+    decoded = _cv.decode_bodies(latest, pixels=False).filter("width is not null")
     return _cv.drop_placeholder_covers(decoded).select("url", "width", "height")
 
 
@@ -338,6 +339,11 @@ def refresh_search_corpus(spark: SparkSession, tables: str, encoder_factory, pat
                               table(spark, tables, "cover_fetches"), encoder_factory, path)
 
 
+def renew_changed_covers(spark: SparkSession, tables: str, encoder_factory, path: str) -> DataFrame:
+    """The embedding table written to ``path`` with replaced covers encoded again."""
+    return renew_embeddings(spark, _covers_table(spark, tables), table(spark, tables, "cover_fetches"), encoder_factory, path)
+
+
 def resume_cover_embedding(spark: SparkSession, tables: str, encoder_factory, state_dir: str,
                            stops: int = 2, buckets: int = 4) -> DataFrame:
     """The embedding table built by a run that is stopped ``stops`` times and restarted.
@@ -488,6 +494,40 @@ def dump_to_search_corpus(spark: SparkSession, tables: str, encoder_factory, roo
                                root, batch_size=batch_size, shards=shards)
 
 
+# --- books and search quality -------------------------------------------------------------------
+
+
+def search_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Recent fiction records per year, and how many of them have an ISBN and a cover to search by."""
+    return books.search_coverage(latest_editions(spark, tables), table(spark, tables, "cover_fetches"))
+
+
+def recent_fiction_works(spark: SparkSession, tables: str) -> DataFrame:
+    """Recent fiction with all editions of a work as one book with one cover."""
+    return books.works(latest_editions(spark, tables), table(spark, tables, "cover_fetches"))
+
+
+def recent_fiction_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Recent fiction records that the delta files add, change or remove."""
+    return books.changes(_dump(spark, tables), table(spark, tables, "dump_delta_lines"))
+
+
+def standard_isbns(spark: SparkSession, tables: str) -> DataFrame:
+    """Every current record's ISBNs in the 13-digit form, or what is wrong with them."""
+    return books.standard_isbns(latest_editions(spark, tables))
+
+
+def search_precision(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of relevant covers among the judged hits of four searches."""
+    searches = {search.__name__: search(spark, tables) for search in (text_search_exact, image_search_exact, text_search_offset0, top_k_l2)}
+    return quality.search_precision(searches, table(spark, tables, "relevance_judgements"))
+
+
+def title_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Titles that different cover vectors share."""
+    return quality.title_collisions(_covers_table(spark, tables))
+
+
 # --- inverted-file index ------------------------------------------------------------------------
 
 

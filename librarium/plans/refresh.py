@@ -7,6 +7,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from librarium.operators import covers as cv
+from librarium.operators.embedding import embed_bodies
 from librarium.operators.joins import salted_join
 from librarium.plans.covers import EMBEDDING_COLUMNS, cover_url_list, cover_work_list, embedded_covers, latest_of
 from librarium.plans.curation import recent_fiction
@@ -37,3 +39,30 @@ def refresh_embeddings(spark: SparkSession, catalogue: DataFrame, embeddings: Da
                          hot_rows=hot_rows, order_cols=("key", "isbn_pos", "isbn_single"))
     joined.select(*EMBEDDING_COLUMNS).write.parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def renew_embeddings(spark: SparkSession, embeddings: DataFrame, fetches: DataFrame, encoder_factory: Callable, out_path: str,
+                     batch_size: int = 64, decoder: Callable | None = None) -> DataFrame:
+    """Write ``embeddings`` to a new ``out_path`` with covers encoded again whose picture was replaced, and return the table.
+
+    A stored vector counts as made from its URL's first real download.  The
+    cover has changed when the latest download is real and shows another
+    picture; the same picture in another file format is no change.  All other rows stay as
+    they are.  Bodies are decoded only for URLs that ever answered with two different ones.
+    """
+    urls = stored(embeddings.select(F.col("image_url").alias("url")).distinct())
+    asked = fetches.join(urls, "url", "left_semi")
+    answered = asked.filter("status = 200 and length(content) > 0")
+    several = answered.groupBy("url").agg(F.min(F.xxhash64("content")).alias("x"), F.max(F.xxhash64("content")).alias("y")).filter("x != y")
+    several = stored(several.select("url"))
+    real = cv.with_picture(answered.join(several, "url", "left_semi").select("url", "fetched_at", "attempt", "content"), decoder)
+    first = real.filter("picture is not null").groupBy("url").agg(F.min(F.struct("fetched_at", "attempt", "picture")).alias("first"))
+    latest = stored(latest_of(several, fetches).filter("ok").select("url", "content"))
+    now = cv.with_picture(latest, decoder).filter("picture is not null")
+    changed = stored(now.join(first, "url").filter("picture != first.picture").select("url"))
+    fresh = stored(embed_bodies(latest.join(changed, "url", "left_semi"), encoder_factory, batch_size, decoder).withColumnRenamed(
+        "image_embedding", "fresh"))
+    renewed = embeddings.join(fresh, embeddings["image_url"] == fresh["url"], "left").withColumn(
+        "image_embedding", F.coalesce("fresh", "image_embedding"))
+    renewed.select(*embeddings.columns).write.parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from librarium.operators import ivf
@@ -33,10 +33,11 @@ def distinct_covers(covers: DataFrame) -> DataFrame:
     return named.select(F.monotonically_increasing_id().alias("id"), "image_url", "image_embedding")
 
 
-def _unit(vector: Column) -> Column:
-    """The vector at length 1, so that near by distance means near by angle."""
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    return F.when(norm > 0, F.transform(vector, lambda x: (x / norm).cast("float"))).otherwise(vector)
+def _with_unit(covers: DataFrame) -> DataFrame:
+    """``covers`` with ``unit``: the vector at length 1, so that near by distance means near by angle."""
+    norm = F.sqrt(F.aggregate("image_embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    unit = F.transform("image_embedding", lambda x: (x / F.col("norm")).cast("float"))
+    return covers.withColumn("norm", norm).withColumn("unit", F.when(F.col("norm") > 0, unit).otherwise(F.col("image_embedding"))).drop("norm")
 
 
 def _nearest_of(k: int):
@@ -64,7 +65,7 @@ def similar_covers(covers: DataFrame, k: int = 4, cell: int = CELL, nprobe: int
     """
     named = stored(distinct_covers(covers))
     total = named.count()
-    units = stored(named.select("id", "image_url", "image_embedding", _unit(F.col("image_embedding")).alias("unit")))
+    units = stored(_with_unit(named))
     nlist = min(max(1, total // cell), ivf.MAX_BROADCAST_CELLS)
     sample = units if total <= nlist * SAMPLE else units.orderBy(F.xxhash64("id", F.lit(seed))).limit(nlist * SAMPLE)
     C = ivf.train_matrix(sample.select("unit"), nlist, seed, tol=0.02, vec_col="unit")
