@@ -1,47 +1 @@
 """Column expressions used by the catalogue jobs."""
-
-from librarium.functions.payload import (
-    EDITION_FIELDS,
-    STRICT_JSON,
-    edition_columns,
-    parse_json_object,
-    parse_string_array,
-    with_payload,
-)
-from librarium.functions.text import (
-    COVER_URL_TEMPLATE,
-    cover_url,
-    extract_year,
-    mentions,
-    mentions_word,
-    parse_pages,
-)
-from librarium.functions.vectors import (
-    cosine_similarity,
-    has_bad_element,
-    l2_squared,
-    parse_vector_string,
-    vector_reason,
-    vector_to_string,
-)
-
-__all__ = [
-    "EDITION_FIELDS",
-    "STRICT_JSON",
-    "COVER_URL_TEMPLATE",
-    "cosine_similarity",
-    "cover_url",
-    "edition_columns",
-    "extract_year",
-    "has_bad_element",
-    "l2_squared",
-    "mentions",
-    "mentions_word",
-    "parse_json_object",
-    "parse_pages",
-    "parse_string_array",
-    "parse_vector_string",
-    "vector_reason",
-    "vector_to_string",
-    "with_payload",
-]

@@ -20,7 +20,7 @@ from librarium.operators import ivf
 from librarium.operators.corpus import collection_table
 from librarium.operators.corpus import dedupe_corpus as dedupe_corpus_rows
 from librarium.operators.embedding import embed_texts
-from librarium.plans import books, index, quality
+from librarium.plans import books, index, keywords, quality
 from librarium.plans.corpus import build_search_corpus
 from librarium.plans.resume import resume_cover_embeddings
 from librarium.session import materialize, scratch_path
@@ -517,6 +517,11 @@ def standard_isbns(spark: SparkSession, tables: str) -> DataFrame:
     return books.standard_isbns(latest_editions(spark, tables))
 
 
+def keyword_search(spark: SparkSession, tables: str) -> DataFrame:
+    """15 recent fiction records per text request by the words of title and description."""
+    return keywords.keyword_search(_requests(spark, tables), latest_editions(spark, tables), k=15)
+
+
 def search_precision(spark: SparkSession, tables: str) -> DataFrame:
     """The share of relevant covers among the judged hits of four searches."""
     searches = {search.__name__: search(spark, tables) for search in (text_search_exact, image_search_exact, text_search_offset0, top_k_l2)}

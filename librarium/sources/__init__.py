@@ -1,37 +1 @@
 """Readers and writers for the catalogue's files and tables."""
-
-from librarium.sources.dump import (
-    DUMP_SCHEMA,
-    parse_delta_lines,
-    read_delta_lines_with_header,
-    read_dump,
-    save_dump_table,
-    split_delta_lines,
-)
-from librarium.sources.staged import (
-    read_embedding_csv,
-    read_embeddings,
-    read_staged_csv,
-    write_embedding_csv,
-    write_embeddings,
-    write_report,
-    write_sharded,
-)
-from librarium.sources.collection import write_vector_collection
-
-__all__ = [
-    "DUMP_SCHEMA",
-    "parse_delta_lines",
-    "read_delta_lines_with_header",
-    "read_dump",
-    "read_embedding_csv",
-    "read_embeddings",
-    "read_staged_csv",
-    "save_dump_table",
-    "split_delta_lines",
-    "write_embedding_csv",
-    "write_embeddings",
-    "write_report",
-    "write_sharded",
-    "write_vector_collection",
-]

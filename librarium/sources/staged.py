@@ -41,6 +41,17 @@ _STAGE_WRITE_OPTIONS = {**_WRITE_OPTIONS, "nullValue": "\\N"}
 _STAGE_READ_OPTIONS = {**_READ_OPTIONS, "nullValue": "\\N"}
 
 
+def _marked(df: DataFrame) -> DataFrame:
+    """Text that begins with a backslash gets another one, so that none reads like the mark for null."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in text})
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\\\"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in text})
+
+
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as headed CSV; by default fail instead of overwriting an existing report."""
     df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
@@ -52,16 +63,16 @@ def write_sharded(df: DataFrame, path: str, shards: int = 500, fmt: str = "csv",
     A round-robin repartition balances the files whatever the key distribution.
     CSV files write nulls as ``\\N``; :func:`read_staged_csv` reads them back as null.
     """
-    writer = df.repartition(shards).write.mode(mode)
+    rows = df.repartition(shards)
     if fmt == "csv":
-        writer.options(**_STAGE_WRITE_OPTIONS).csv(path)
+        _marked(rows).write.mode(mode).options(**_STAGE_WRITE_OPTIONS).csv(path)
     else:
-        writer.format(fmt).save(path)
+        rows.write.mode(mode).format(fmt).save(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV shards back with an explicit schema, multi-line text intact."""
-    return spark.read.options(**_STAGE_READ_OPTIONS).schema(schema).csv(path)
+    return _unmarked(spark.read.options(**_STAGE_READ_OPTIONS).schema(schema).csv(path))
 
 
 def write_embedding_csv(
@@ -75,7 +86,7 @@ def write_embedding_csv(
     cols = [c for c in df.columns if c != vector_col]
     text = F.when(F.col(vector_col).isNotNull(), vector_to_string(F.col(vector_col)))
     out = df.select(*cols, text.alias(f"{vector_col}_str"))
-    out.write.mode(mode).options(**_STAGE_WRITE_OPTIONS).csv(path)
+    _marked(out).write.mode(mode).options(**_STAGE_WRITE_OPTIONS).csv(path)
 
 
 def read_embedding_csv(
@@ -85,7 +96,7 @@ def read_embedding_csv(
 
     ``schema`` describes the file's columns, with ``<vector_col>_str`` as a string.
     """
-    df = spark.read.options(**_STAGE_READ_OPTIONS).schema(schema).csv(path)
+    df = _unmarked(spark.read.options(**_STAGE_READ_OPTIONS).schema(schema).csv(path))
     return df.withColumn(vector_col, parse_vector_string(F.col(f"{vector_col}_str")))
 
 

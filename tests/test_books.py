@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from librarium.plans import books, quality, refresh
+from librarium.plans import books, keywords, quality, refresh
 from tests.test_search_jobs import COVERS, axis, counting, cover, log
 
 CURRENT = "key string, revision int, last_modified timestamp_ntz, json_column string"
@@ -95,3 +95,32 @@ def test_only_replaced_covers_are_encoded_again(spark, scratch):
     assert new.columns == old.columns and value(new) == [("a", 1.0), ("b", 3.0), ("b", 3.0), ("c", 1.0), ("d", 4.0), ("e", 5.0)]
     assert seen.value == 1 and value(refresh.renew_embeddings(spark, new, same, factory, f"{scratch}/again")) == value(new)
     assert new.filter(F.size("image_embedding") == 1).count() == 1
+
+
+def test_keyword_search_matches_plain_python(spark, monkeypatch):
+    import math
+    import re
+
+    monkeypatch.setattr(keywords, "CHUNK", 2)
+    texts = {"/b/1": ("The Red fox", "a fox; a FOX's den"), "/b/2": ("Red", None), "/b/3": (None, {"type": "/type/text", "value": "den of the wolf"}),
+             "/b/4": ("Été 2020", "été"), "/b/5": ("Red", None), "/b/6": (None, None)}
+    records = current(spark, [(k, payload(title=t, description=d)) for k, (t, d) in texts.items()])
+    asked = ["red FOX fox!", "den", "ÉTÉ, 2020?", "nothing here", "", None, "the the red wolf"]
+    requests = spark.createDataFrame([(i, "text", t) for i, t in enumerate(asked)] + [(99, "image", "red")], "query_id long, criterion string, query_text string")
+    words = lambda text: re.findall(r"\w+", (text or "").lower())
+    held = {k: words(t) + words(d["value"] if isinstance(d, dict) else d) for k, (t, d) in texts.items()}
+    n, mean, want = len(held), sum(map(len, held.values())) / len(held), []
+    for i, text in enumerate(asked):
+        scores = []
+        for key, own in held.items():
+            score = 0
+            for w in set(words(text)) & set(own):
+                having = sum(w in other for other in held.values())
+                f = own.count(w)
+                score += math.log(1 + (n - having + 0.5) / (having + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len(own) / mean))
+            if set(words(text)) & set(own):
+                scores.append((-round(score, 6), key))
+        want += [(i, rank, key, texts[key][0], pytest.approx(-s, abs=2e-6)) for rank, (s, key) in enumerate(sorted(scores)[:3], 1)]
+    found = keywords.keyword_search(requests, records, k=3).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == want
+    assert keywords.keyword_search(requests, records.limit(0)).count() == 0

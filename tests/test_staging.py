@@ -16,6 +16,7 @@ def test_staged_csv_keeps_awkward_text(spark, scratch):
     rows = EDGES + [
         edition(40, title="  padded\ttitle, with comma  ", isbn_10=["0306406152"]),
         edition(42, title="", description=""),
+        edition(43, title="\\N", description="\\\\N and \\"),
         edition(41, title="Титул 書名", description='line one\r\nline "two"\n\nline four'),
     ]
     curated = curation.recent_fiction(spark.createDataFrame(rows, DUMP_SCHEMA))
