@@ -114,6 +114,17 @@ def _windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
                                           batch.column("tag").take(taken), pa.array(np.concatenate(starts))], ["window", "doc_id", "tag", "start"])
 
 
+def _around(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The wanted suffixes, and after them the windows, with their first word in ``at``: all that is needed of the texts."""
+    for batch in batches:
+        for found in _suffixes(iter([batch]), min_words):
+            yield found.append_column("window", pa.nulls(len(found), pa.int64()))
+        for found in _windows(iter([batch]), min_words):
+            none = [pa.nulls(len(found), kind) for kind in (pa.int64(), pa.binary(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*none, *map(found.column, ("doc_id", "tag", "start", "window"))],
+                                             ["seed", "rest", "before", "doc_id", "tag", "at", "window"])
+
+
 def _common(a: bytes, b: bytes) -> int:
     """Words that two strings of 16-bit words have in common from the start."""
     n = min(len(a), len(b)) // 2
@@ -218,8 +229,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     twice = materialize(seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).filter("a < b").select("seed", (F.col("n") > 2).alias("many")))
     wanted = materialize(seeds.join(twice, "seed").groupBy("doc_id", "tag").agg(
         F.collect_set("at").alias("wanted"), F.collect_set(F.when(F.col("many"), F.col("at"))).alias("often")))
-    suffixes = texts.join(wanted.drop("often"), ["doc_id", "tag"]).select("text", "wanted", "doc_id", "tag").mapInArrow(
-        lambda b: _suffixes(b, min_words), SUFFIX)
+    # The texts move once; both searches go on from what is stored here.
+    around = stored(texts.join(wanted, ["doc_id", "tag"]).select("text", "wanted", "often", "doc_id", "tag").mapInArrow(
+        lambda b: _around(b, min_words), f"{SUFFIX}, window long"))
+    suffixes = around.filter("window is null").drop("window")
     order = ["seed", "rest", "doc_id", "at"]
     found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         lambda b: _compared(b, min_words), SPAN))
@@ -228,9 +241,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ends.sort(key=lambda r: (r[0], r[1], r[3], r[5]))
     late = docs.sparkSession.createDataFrame(list(compare_neighbours(iter(ends), min_words)),
                                              "doc_id long, tag long, start int, stop int, other long")
-    often = wanted.filter(F.size("often") > 0).drop("wanted")
-    windows = stored(texts.join(often, ["doc_id", "tag"]).select("text", "often", "doc_id", "tag").mapInArrow(
-        lambda b: _windows(b, min_words), "window long, doc_id long, tag long, start int"))
+    windows = around.filter("window is not null").select("window", "doc_id", "tag", F.col("at").alias("start"))
     shared = stored(windows.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b"))
     held = windows.join(broadcast_if_small(shared), "window").groupBy("doc_id", "tag").agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a"))).alias("others"))
