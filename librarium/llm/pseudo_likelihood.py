@@ -14,16 +14,27 @@ from librarium.llm.shingles import U, word_hashes
 from librarium.llm.storage import stored
 from librarium.session import materialize
 
-#: Most frequent words with a class of their own, and classes that share out all others.
-FREQUENT, SHARED = 192, 64
-CLASSES = FREQUENT + SHARED
+#: A word's class is one of the members of one of the groups; both are powers of two.
+MEMBER_BITS = 6
+GROUPS = MEMBERS = 1 << MEMBER_BITS
+CLASSES = GROUPS * MEMBERS
+#: Classes that the less frequent words share; each of the most frequent words has one of its own.
+SHARED = 1024
+FREQUENT = CLASSES - SHARED
+#: How far a step of the first round moves the weights.
+RATE = 1.0
+#: Embeddings move faster than other weights by this factor, as a step sees few of them.
+WORD_RATE = 8
 #: Words whose counts every task holds, at most; the counts of all others are joined.
 KNOWN = 1 << 18
 #: Where the words of the window stand; the word itself is masked.
 WINDOW = (-2, -1, 1, 2)
+#: Blanks before, between and after the texts of a run, so that no window reaches into another text.
+GAP = max(WINDOW)
+#: Places a training step looks at, and places scored at once.
+STEP, ROWS = 512, 1 << 11
 #: Distinct words a task gathers before it passes their counts on.
 GATHERED = 1 << 21
-ROWS = 1 << 14
 
 
 @dataclass
@@ -104,64 +115,111 @@ def vocabulary(docs: DataFrame) -> Vocabulary:
 
 
 class Network:
-    """Sums an embedding for each word and place of the window, bends it, and predicts the class of the masked word."""
+    """Predicts the class of a masked word from the words of its window: first the group, then the member of that group.
+
+    The embeddings of the window's words, each weighed by its place, are summed and bent.  Both softmax layers
+    read the sum; for the members, the group has its own gates and biases.
+    """
 
     def __init__(self, width: int = 24, seed: int = 1):
         random = np.random.default_rng(seed)
-        self.places = random.normal(0, 0.1, (len(WINDOW) * (CLASSES + 1), width)).astype(np.float32)
-        self.weights = random.normal(0, 0.1, (width, CLASSES)).astype(np.float32)
-        self.bias = np.zeros(CLASSES, np.float32)
+        draw = lambda mean, spread, *shape: random.normal(mean, spread, shape).astype(np.float32)
+        self.parts = {
+            "words": draw(0, 0.1, CLASSES + 1, width),
+            "places": draw(1, 0.5, len(WINDOW), width),
+            "groups": draw(0, 0.1, width, GROUPS),
+            "group_bias": np.zeros(GROUPS, np.float32),
+            "gates": draw(1, 0.5, GROUPS, width),
+            "members": draw(0, 0.1, width, MEMBERS),
+            "member_bias": np.zeros((GROUPS, MEMBERS), np.float32),
+        }
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([self.places.ravel(), self.weights.ravel(), self.bias])
+        return np.concatenate([part.ravel() for part in self.parts.values()])
 
     def load(self, values: np.ndarray) -> Network:
-        a, b = self.places.size, self.weights.size
-        self.places = values[:a].reshape(self.places.shape).astype(np.float32)
-        self.weights = values[a : a + b].reshape(self.weights.shape).astype(np.float32)
-        self.bias = values[a + b :].astype(np.float32)
+        ends = np.cumsum([part.size for part in self.parts.values()])
+        for (name, part), some in zip(self.parts.items(), np.split(values, ends[:-1])):
+            self.parts[name] = some.reshape(part.shape).astype(np.float32)
         return self
 
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(self.places[context].sum(1))
-        odds = np.exp(np.clip(hidden @ self.weights + self.bias, -40, 40))
-        return hidden, odds / odds.sum(1, keepdims=True)
-
-    def step(self, context: np.ndarray, truth: np.ndarray, rate: float) -> None:
-        hidden, error = self.forward(context)
-        error[np.arange(len(truth)), truth] -= 1
-        error /= len(truth)
-        back = (error @ self.weights.T) * (1 - hidden**2)
-        self.weights -= rate * hidden.T @ error
-        self.bias -= rate * error.sum(0)
-        np.subtract.at(self.places, context.ravel(), np.repeat(rate * back, len(WINDOW), 0))
-
-
-def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Rows of ``Network.places`` for the window around every word; beyond a document's ends stands a blank."""
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    out = np.empty((len(classes), len(WINDOW)), np.int32)
-    for k, place in enumerate(WINDOW):
-        at = np.arange(len(classes)) + place
-        inside = (at >= 0) & (at < len(classes))
-        at = np.where(inside, at, 0)
-        inside &= row[at] == row if len(row) else inside
-        out[:, k] = k * (CLASSES + 1) + np.where(inside, classes[at], CLASSES) if len(row) else 0
-    return out
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        """The bent sum for every place but the outer ``GAP`` ones, given the embeddings of all."""
+        n = len(around) - 2 * GAP
+        return np.tanh(sum(around[GAP + at : GAP + at + n] * weights for at, weights in zip(WINDOW, self.parts["places"])))
+
+    def layers(self, hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores of all groups, the gated sums, and scores of all members of the given group."""
+        p = self.parts
+        gated = hidden * p["gates"][group]
+        return hidden @ p["groups"] + p["group_bias"], gated, gated @ p["members"] + p["member_bias"][group]
+
+    def log_odds(self, run: np.ndarray) -> np.ndarray:
+        """The log-probability of the class at every place of the run but the outer ``GAP`` ones; blanks have no meaning."""
+        truth = run[GAP:-GAP] & (CLASSES - 1)
+        group, member = truth >> MEMBER_BITS, truth & (MEMBERS - 1)
+        groups, _, members = self.layers(self.hidden(self.parts["words"][run]), group)
+        at = np.arange(len(truth))
+        return groups[at, group] - _log_sum(groups) + members[at, member] - _log_sum(members)
+
+    def step(self, run: np.ndarray, rate: float) -> None:
+        """Moves all weights towards the words of the run, its outer ``GAP`` places excepted."""
+        p, truth = self.parts, run[GAP:-GAP]
+        real = (truth < CLASSES).astype(np.float32)
+        truth = truth & (CLASSES - 1)
+        group, member = truth >> MEMBER_BITS, truth & (MEMBERS - 1)
+        around = p["words"][run]
+        hidden = self.hidden(around)
+        groups, gated, members = self.layers(hidden, group)
+        at, rate = np.arange(len(truth)), np.float32(rate)
+        for odds, true in ((groups, group), (members, member)):
+            np.exp(np.minimum(odds, 80, out=odds), out=odds)
+            odds *= (real / odds.sum(1))[:, None]
+            odds[at, true] -= real
+        chosen = np.zeros((len(truth), GROUPS), np.float32)
+        chosen[at, group] = 1
+        to_gated = members @ p["members"].T
+        back = (groups @ p["groups"].T + to_gated * p["gates"][group]) * (1 - hidden**2)
+        moved = np.zeros_like(around)
+        steps = np.empty_like(p["places"])
+        for k, place in enumerate(WINDOW):
+            seen = slice(GAP + place, GAP + place + len(truth))
+            moved[seen] += back * p["places"][k]
+            steps[k] = np.einsum("ij,ij->j", back, around[seen])
+        mean = rate / len(truth)
+        p["groups"] -= mean * (hidden.T @ groups)
+        p["group_bias"] -= mean * groups.sum(0)
+        p["members"] -= mean * (gated.T @ members)
+        p["member_bias"] -= mean * (chosen.T @ members)
+        p["gates"] -= mean * (chosen.T @ (to_gated * hidden))
+        p["places"] -= mean * steps
+        width = moved.shape[1]
+        cells = run[:, None] * width + np.arange(width)
+        np.subtract.at(p["words"].reshape(-1), cells.ravel(), (WORD_RATE * mean * moved).ravel())
+
+
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    return np.log(np.exp(np.minimum(scores, 80)).sum(1))
+
+
+def spaced(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of several texts in one run with blanks around each text, and where each word stands in it."""
+    text = np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+    places = np.arange(len(classes)) + GAP * text
+    run = np.full(len(classes) + GAP * len(bounds), CLASSES, np.int64)
+    run[places] = classes
+    return run, places
 
 
 def _trained(batches: Iterator[pa.RecordBatch], words: Vocabulary, start: np.ndarray, share: int, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
-    """Trains on every ``share``-th word of the task's documents, beginning at ``turn``."""
-    network, seen = Network().load(start), 0
+    """Trains on every ``share``-th stretch of the task's documents, beginning at ``turn``."""
+    network, seen, random = Network().load(start), 0, np.random.default_rng(turn)
     for batch in batches:
         for _, hashes, bounds in word_hashes(batch.column("text")):
-            classes = words.of(hashes)
-            picked = np.arange(turn, len(classes), share)
-            context = contexts(classes, bounds)[picked]
-            for part in np.array_split(np.random.default_rng(turn).permutation(len(picked)), len(picked) // 128 + 1):
-                if len(part):
-                    network.step(context[part], classes[picked[part]], rate)
-            seen += len(picked)
+            run, _ = spaced(words.of(hashes), bounds)
+            for at in random.permutation(np.arange(turn * STEP, len(run) - 2 * GAP, share * STEP)):
+                network.step(run[at : at + STEP + 2 * GAP], rate)
+                seen += STEP
     if seen:
         yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([network.flat().tobytes()])], ["n", "values"])
 
@@ -179,12 +237,12 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, words: Vocabulary, rounds: int = 3, share: int | None = None) -> Network:
     """Every round each task goes on from the common network over its own documents, and the results are averaged by words seen.
 
-    All documents take part, with every ``share``-th word as a target in each round.  By default
-    the rounds share out the words, so that each is a target once.
+    All documents take part, with every ``share``-th stretch of ``STEP`` words as targets in each round.  By
+    default the rounds share out the stretches, so that each word is a target once.
     """
     network, share = Network(), share or rounds
     for turn in range(rounds):
-        start, rate = network.flat(), 0.5 / (1 + turn)
+        start, rate = network.flat(), RATE / (1 + turn)
         trained = docs.select("text").mapInArrow(
             lambda b, s=start, t=turn, r=rate: _trained(b, words, s, share, t % share, r), "n double, values binary")
         # Eight tasks average the networks, and eight rows come back however many tasks there were.
@@ -202,11 +260,11 @@ def _scored(batches: Iterator[pa.RecordBatch], words: Vocabulary, network: Netwo
         rare, times = [], []
         for first, hashes, bounds in word_hashes(batch.column("text")):
             classes = words.of(hashes)
-            context = contexts(classes, bounds)
+            run, places = spaced(classes, bounds)
             said, lacking = words.shares(hashes, classes)
-            for i in range(0, len(classes), ROWS):
-                odds = network.forward(context[i : i + ROWS])[1]
-                said[i : i + ROWS] += np.log(odds[np.arange(len(odds)), classes[i : i + ROWS]])
+            odds = [network.log_odds(run[i : i + ROWS + 2 * GAP]) for i in range(0, len(run) - 2 * GAP, ROWS)]
+            if odds:
+                said += np.concatenate(odds)[places - GAP]
             total = np.r_[0.0, np.cumsum(said)]
             rows = slice(first, first + len(bounds) - 1)
             counts[rows], sums[rows] = np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]

@@ -76,17 +76,43 @@ def test_ordered_text_scores_above_shuffled_text(spark):
     assert pseudo_likelihood.train(table.limit(0), pseudo_likelihood.vocabulary(table.limit(0))) is not None
 
 
-def test_every_word_is_a_target_by_default(spark):
-    verse = "the cat sat on a mat and then dog ran to an old red barn door".split()  # 16 words, so each keeps its place
-    table = spark.createDataFrame([(i, " ".join(verse)) for i in range(2000)], "doc_id long, text string")
-    words = pseudo_likelihood.vocabulary(table)
-    bias = pseudo_likelihood.train(table, words).bias
-    classes = words.of(next(shingles.word_hashes(pa.array([" ".join(verse)])))[1])
-    assert len(set(classes)) == 16 and bias[classes].min() > np.delete(bias, classes).max()
+def test_every_word_is_a_target_by_default(spark, monkeypatch):
+    met = spark.sparkContext.accumulator(0)
+    verse = "the cat sat on a mat and then dog ran to an old red barn door".split()
+    table = spark.createDataFrame([(i, " ".join(verse * (1 + i % 300))) for i in range(300)], "doc_id long, text string")
+
+    def step(network, run, rate):
+        met.add(int((run[pseudo_likelihood.GAP : -pseudo_likelihood.GAP] < pseudo_likelihood.CLASSES).sum()))
+
+    train_in_tasks = pseudo_likelihood._trained
+
+    def counting(*args):
+        own, pseudo_likelihood.Network.step = pseudo_likelihood.Network.step, step
+        try:
+            yield from train_in_tasks(*args)
+        finally:
+            pseudo_likelihood.Network.step = own
+
+    monkeypatch.setattr(pseudo_likelihood, "_trained", counting)
+    pseudo_likelihood.train(table, pseudo_likelihood.vocabulary(table))
+    assert met.value == 16 * 300 * 301 // 2
+
+
+def test_training_tells_words_by_their_neighbours():
+    """Made-up text: of two equally frequent words, one always stands before the other's partner."""
+    draw = np.random.default_rng(1)
+    pairs = draw.integers(0, 2, 60_000)
+    classes = np.stack([10 + pairs, 4000 + pairs], 1).ravel()
+    run, places = pseudo_likelihood.spaced(classes, np.array([0, len(classes)]))
+    network, size = pseudo_likelihood.Network(), pseudo_likelihood.STEP
+    before = network.log_odds(run).mean()
+    for at in range(0, len(run) - 4, size):
+        network.step(run[at : at + size + 4], 0.5)
+    assert network.log_odds(run)[places - 2].mean() > max(before, -0.4)  # each word by itself: -1.4
 
 
 def test_words_of_a_class_score_by_their_own_counts(spark, monkeypatch):
-    names = [f"w{i}" for i in range(2000)]
+    names = [f"w{i}" for i in range(20000)]
     hashes = next(shingles.word_hashes(pa.array([" ".join(names)])))[1]
     common, other, typo = [w for w, h in zip(names, hashes) if h % np.uint64(pseudo_likelihood.SHARED) == 5][:3]
     frequent = [f"f{i}" for i in range(pseudo_likelihood.FREQUENT)]
@@ -106,8 +132,15 @@ def test_words_of_a_class_score_by_their_own_counts(spark, monkeypatch):
 
 
 def test_probabilities_sum_to_one():
-    network = pseudo_likelihood.Network()
-    context = pseudo_likelihood.contexts(np.array([3, 1, 2]), np.array([0, 2, 3]))
-    assert context.shape == (3, 4) and np.allclose(network.forward(context)[1].sum(1), 1, atol=1e-5)
-    blank = pseudo_likelihood.CLASSES
-    assert (context[2] % (blank + 1) == blank).all()
+    network, classes = pseudo_likelihood.Network(), np.arange(pseudo_likelihood.CLASSES)
+    runs = np.full((len(classes), 5), 7)
+    runs[:, 2] = classes
+    assert np.isclose(sum(np.exp(network.log_odds(run)[0]) for run in runs), 1, atol=1e-4)
+
+
+def test_windows_end_with_their_text():
+    network, blank = pseudo_likelihood.Network(), pseudo_likelihood.CLASSES
+    run, places = pseudo_likelihood.spaced(np.array([3, 1, 2]), np.array([0, 2, 2, 3]))
+    assert run.tolist() == [blank, blank, 3, 1, blank, blank, blank, blank, 2, blank, blank] and run[places].tolist() == [3, 1, 2]
+    alone, _ = pseudo_likelihood.spaced(np.array([2]), np.array([0, 1]))
+    assert np.isclose(network.log_odds(run)[places[2] - 2], network.log_odds(alone)[0])
