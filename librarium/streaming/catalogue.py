@@ -19,14 +19,11 @@ from librarium.operators.revisions import (
 from librarium.plans.curation import curate
 from librarium.functions.payload import EDITION_FIELDS, edition_columns, with_payload
 from librarium.sources.dump import parse_delta_lines
-from librarium.streaming.tables import (
-    is_complete,
-    latest_version,
-    read_latest,
-    version_path,
-    write_once,
-    write_version,
-)
+from librarium.streaming.tables import apply_changes, has_version, read_table, write_once, write_version
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    return winners_with_order(stored_candidates(rows))
 
 
 def start_catalogue_stream(spark: SparkSession, dump: DataFrame, lines: DataFrame, table_root: str,
@@ -35,22 +32,19 @@ def start_catalogue_stream(spark: SparkSession, dump: DataFrame, lines: DataFram
 
     The table keeps every key's winning revision, deletes and redirects
     included, so a stale line arriving late cannot bring a removed record
-    back; :func:`read_catalogue` shows the editions.  Rejected lines of batch
+    back; :func:`read_catalogue` shows the editions.  A batch writes only the keys it brings.  Rejected lines of batch
     ``b`` go to ``<quarantine_root>/batch=<b>``, rewritten on replay, so each
     is quarantined once.
     """
-    if latest_version(spark, table_root) is None:
+    if not has_version(spark, table_root, 0):
         write_version(winners_with_order(dump_candidates(dump)), table_root, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if is_complete(spark, version_path(table_root, batch_id + 1)):
+        if has_version(spark, table_root, batch_id + 1):
             return
         good, rejected = parse_delta_lines(batch)
         write_once(rejected, f"{quarantine_root}/batch={batch_id}")
-        current = read_latest(spark, table_root)
-        merged = winners_with_order(stored_candidates(current).unionByName(delta_candidates(good))).persist()
-        write_version(merged, table_root, batch_id + 1)
-        merged.unpersist()
+        apply_changes(winners_with_order(delta_candidates(good)), table_root, batch_id + 1, _current)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -59,7 +53,7 @@ def start_catalogue_stream(spark: SparkSession, dump: DataFrame, lines: DataFram
 
 def read_catalogue(spark: SparkSession, table_root: str) -> DataFrame:
     """The current catalogue: one row per key whose winner is an edition."""
-    state = read_latest(spark, table_root)
+    state = read_table(spark, table_root, _current)
     return state.filter(F.col("type") == EDITION_TYPE).select("key", "revision", "last_modified", "json_column")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from librarium.operators import covers as cv
 from librarium.operators.embedding import embed_bodies
 from librarium.plans.search import search_by_text
-from librarium.streaming.tables import is_complete, read_latest, version_path, write_once, write_version
+from librarium.streaming.tables import apply_changes, has_version, read_table, write_once
 
 
 def start_text_search_stream(requests: DataFrame, corpus: DataFrame, out_root: str, checkpoint: str,
@@ -31,25 +31,26 @@ def start_text_search_stream(requests: DataFrame, corpus: DataFrame, out_root: s
 _STATE_COLUMNS = ("url", "fetched_at", "attempt", "status", "content_type", "error", "image_embedding")
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """The latest fetch of each URL."""
+    return rows.groupBy("url").agg(F.max(F.struct(*_STATE_COLUMNS[1:])).alias("__w")).select("url", "__w.*")
+
+
 def start_cover_embedding_stream(spark: SparkSession, fetches: DataFrame, encoder_factory: Callable, table_root: str,
                                  checkpoint: str, batch_size: int = 64, trigger: dict | None = None):
     """Keep one current embedding per URL as download log rows arrive.
 
     The table holds every URL's latest fetch (its ordering fields) and the
     embedding of that fetch, null when the body is not a real cover.  Only
-    URLs whose latest fetch changed in a batch are decoded and embedded.
+    URLs that a batch brings are decoded, embedded and written.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if is_complete(spark, version_path(table_root, batch_id + 1)):
+        if has_version(spark, table_root, batch_id + 1):
             return
         latest = cv.latest_fetches(batch)
         vectors = embed_bodies(latest.filter("ok"), encoder_factory, batch_size)
         fresh = latest.join(vectors, "url", "left").select(*_STATE_COLUMNS)
-        current = read_latest(spark, table_root)
-        candidates = fresh if current is None else current.unionByName(fresh)
-        order = F.struct("fetched_at", "attempt", "status", "content_type", "error", "image_embedding")
-        merged = candidates.groupBy("url").agg(F.max(order).alias("__w")).select("url", "__w.*")
-        write_version(merged, table_root, batch_id + 1)
+        apply_changes(fresh, table_root, batch_id + 1, _latest)
 
     writer = fetches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -57,6 +58,6 @@ def start_cover_embedding_stream(spark: SparkSession, fetches: DataFrame, encode
 
 def read_cover_embeddings(spark: SparkSession, table_root: str) -> DataFrame:
     """``url, image_embedding`` for every URL whose latest fetch is a real cover."""
-    state = read_latest(spark, table_root)
+    state = read_table(spark, table_root, _latest)
     return state.filter(F.col("image_embedding").isNotNull() & (F.size("image_embedding") > 0)).select(
         "url", "image_embedding")

@@ -1,49 +1,57 @@
-"""Tables updated by streaming micro-batches.
-
-Without a transactional table format, a keyed table is kept as a series of
-complete versions (copy-on-write): ``<root>/v=<n>`` holds version ``n`` and a
-``_SUCCESS`` marker shows the write finished.  Micro-batch ``b`` writes version
-``b + 1`` from the newest finished version and the batch's rows.  A batch that
-is replayed after a failure rewrites the same version; because every merge
-here keeps a per-key maximum, applying the same rows twice gives the same
-table.  With Delta Lake or Iceberg available, the same merge is a ``MERGE
-INTO`` on the key.
+"""Keyed tables updated by streaming micro-batches.
+
+Each micro-batch stores only its own winning rows: ``<root>/changes=<n>`` holds
+what batch ``n - 1`` brought, and ``<root>/v=<n>`` the whole table as of then.
+Readers merge the newest whole version with the changes after it.  Every
+``FOLD``-th batch writes a whole version, so readers never merge more than that
+many change sets.  A ``_SUCCESS`` marker shows that a write finished.
+
+A merge keeps the greatest row of each key.  A batch that is replayed after a
+failure therefore changes nothing.  With Delta Lake or Iceberg available, the
+same merge is a ``MERGE INTO`` on the key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: After so many change sets the whole table is written again.
+FOLD = 32
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+
+def _finished(spark: SparkSession, root: str) -> dict[str, list[int]]:
+    """Numbers of the finished whole versions (``v``) and change sets (``changes``)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {"v": [], "changes": []}
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        kind, _, number = status.getPath().getName().partition("=")
+        if kind in found and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[kind].append(int(number))
+    return found
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
+def _path(root: str, kind: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{kind}={version:012d}"
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest finished version number, or None when the table has none."""
-    versions = _versions(spark, root)
-    return versions[-1] if versions else None
+def has_version(spark: SparkSession, root: str, version: int) -> bool:
+    """True when the table already holds version ``version``, whole or as changes."""
+    return any(is_complete(spark, _path(root, kind, version)) for kind in ("v", "changes"))
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest finished version of the table, or None."""
-    v = latest_version(spark, root)
-    return None if v is None else spark.read.parquet(version_path(root, v))
+def read_table(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The current table, or None when nothing was written; ``merge`` keeps one row of each key."""
+    found = _finished(spark, root)
+    whole = max(found["v"], default=-1)
+    paths = [_path(root, "v", whole)] * (whole >= 0)
+    changes = [_path(root, "changes", n) for n in sorted(found["changes"]) if n > whole]
+    if not changes:
+        return spark.read.parquet(*paths) if paths else None
+    return merge(spark.read.parquet(*paths, *changes))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -65,5 +73,14 @@ def write_once(df: DataFrame, path: str) -> None:
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write version ``version`` of the table, once."""
-    write_once(df, version_path(root, version))
+    """Write ``df`` as the whole table of version ``version``, once."""
+    write_once(df, _path(root, "v", version))
+
+
+def apply_changes(changes: DataFrame, root: str, version: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Make version ``version`` from the one before it and ``changes``, which has the table's columns."""
+    if version % FOLD:
+        write_once(merge(changes), _path(root, "changes", version))
+        return
+    current = read_table(changes.sparkSession, root, merge)
+    write_version(merge(changes if current is None else current.unionByName(changes)), root, version)

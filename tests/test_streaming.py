@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from librarium.plans import catalogue, jobs
 from librarium.streaming import catalogue as sc
 from librarium.streaming import search as ss
+from librarium.streaming import tables as st
 
 
 def _split_point(df, order_col):
@@ -79,3 +80,22 @@ def test_cover_stream_equals_batch(spark, tables, scratch):
         spark, s, mean_colour_factory, f"{root}/table", f"{root}/ckpt"))
     batch = jobs.embed_cover_images(spark, folder, mean_colour_factory)
     assert _rows(ss.read_cover_embeddings(spark, f"{root}/table")) == _rows(batch)
+
+
+def test_changes_are_stored_alone_and_folded_in_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(st, "FOLD", 3)
+    root = os.path.join(scratch, "keyed")
+    greatest = lambda rows: rows.groupBy("key").agg(F.max("n").alias("n"))
+    frame = lambda rows: spark.createDataFrame(rows, "key string, n long")
+    assert st.read_table(spark, root, greatest) is None
+    st.write_version(frame([(f"k{i}", 0) for i in range(50)]), root, 0)
+    want = {f"k{i}": 0 for i in range(50)}
+    for version in range(1, 6):
+        rows = [("k1", version), ("k2", -version), ("k2", -9), (f"new{version}", 1)]
+        for _ in range(2):  # a replay changes nothing
+            st.apply_changes(frame(rows), root, version, greatest)
+        want |= {"k1": version, f"new{version}": 1}
+        assert st.has_version(spark, root, version) and not st.has_version(spark, root, version + 1)
+        assert dict(map(tuple, st.read_table(spark, root, greatest).collect())) == want
+    assert sorted(os.listdir(root)) == [f"changes={n:012d}" for n in (1, 2, 4, 5)] + [f"v={n:012d}" for n in (0, 3)]
+    assert spark.read.parquet(f"{root}/changes={4:012d}").count() == 3
