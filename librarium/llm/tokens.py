@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -40,10 +41,17 @@ def _drops_white_space(model: bytes, kind: str) -> bool:
         return False
     import json
 
-    steps = (json.loads(model).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-    first = steps[0]
-    return (first.get("type"), first.get("behavior"), first.get("invert")) == ("Split", "Removed", True) and r"[^\s" in str(
-        first.get("pattern"))
+    parts = json.loads(model)
+    first = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    pattern = (first.get("pattern") or {}).get("Regex", "")
+    if (first.get("type"), first.get("behavior"), first.get("invert")) != ("Split", "Removed", True) or not pattern:
+        return False
+    # What the pattern matches is kept.  Letters, digits and "all but white space and ..." never hold white space.
+    may_keep = re.search(r"\\(?!p\{[LN]\})|[.^$\s]|\(\?", pattern.replace(r"[^\s", "["))
+    before = parts.get("normalizer") or {}
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    plain = all(step == spaces or step.get("type") in (None, "NFC", "Lowercase") for step in before.get("normalizers", [before]))
+    return plain and not may_keep and not any(re.search(r"\s", t["content"]) for t in parts.get("added_tokens") or [])
 
 
 def _count(batches: Iterator[pa.RecordBatch], model: bytes, kind: str) -> Iterator[pa.RecordBatch]:

@@ -142,3 +142,31 @@ def test_passages_of_words_that_end_in_a_capital_sigma(spark):
     docs = spark.createDataFrame([(1, f"one two {passage}.Ω end")], "doc_id long, text string")
     items = spark.createDataFrame([("x", passage)], "item_id string, text string")
     assert contamination.contamination(docs, items).first().n_hit == 13
+
+
+def test_counting_by_word_gives_the_same():
+    """A small vocabulary, made up for the test, behind a splitter that drops white space."""
+    import json
+
+    import pyarrow as pa
+
+    letters = [chr(c) for c in range(0x100, 0x144)] + [chr(c) for c in range(0x21, 0x7F)] + [chr(c) for c in range(0xA1, 0x100) if c != 0xAD]
+    vocabulary = {c: i for i, c in enumerate([*letters, "an", "and", "<|end|>"])}
+    splitter = {"type": "Split", "pattern": {"Regex": r"'s|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True}
+    level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    special = {"id": vocabulary["<|end|>"], "content": "<|end|>", "single_word": False, "lstrip": False, "rstrip": False, "normalized": False, "special": True}
+    model = {"version": "1.0", "truncation": None, "padding": None, "added_tokens": [special], "normalizer": None, "post_processor": None, "decoder": None,
+             "pre_tokenizer": {"type": "Sequence", "pretokenizers": [splitter, level]},
+             "model": {"type": "BPE", "vocab": vocabulary, "merges": ["a n", "an d"]}}
+    texts = ["and an and", "", " \t\n", "it's 12 and and<|end|>and <|end|> an d", "́and ́ é \x1c and", "and" * 5000]
+
+    def counted(model):
+        data = json.dumps(model).encode()
+        batch = pa.RecordBatch.from_arrays([pa.array([b""] * len(texts)), pa.array(texts)], ["digest", "text"])
+        return tokens._drops_white_space(data, ".json"), next(tokens._count(iter([batch]), data, ".json")).column(1).to_pylist()
+
+    by_word, found = counted(model)
+    whole = tokens._encoder(json.dumps(model).encode(), ".json")(texts)
+    assert by_word and found == whole and found[0] == 3
+    splitter["pattern"] = {"Regex": r"\s?[\p{L}]+|[^\s\p{L}]+"}  # keeps white space
+    assert not counted(model)[0]
