@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,9 @@ from librarium.session import stored
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 #: Requests that travel to all tasks at once.
-CHUNK = 20_000
+CHUNK = 8192
+#: Books whose words are unpacked at once.
+BOOKS = 512
 #: How soon repeats of a word stop counting, and how much a long text is marked down.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -40,9 +41,8 @@ def _best_books(requests: list[tuple[int, list[str]]], weights: dict[str, float]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = near.Best(len(ids), k, False, ["key"])
-        for batch in batches:
-            found = []
-            for key, words in zip(batch.column("key").to_pylist(), batch.column("words").to_pylist()):
+        for part in (batch.slice(i, BOOKS) for batch in batches for i in range(0, len(batch), BOOKS)):
+            for key, words in zip(part.column("key").to_pylist(), part.column("words").to_pylist()):
                 shared = [(word, n) for word, n in Counter(words).items() if word in asking]
                 if not shared:
                     continue
@@ -51,12 +51,9 @@ def _best_books(requests: list[tuple[int, list[str]]], weights: dict[str, float]
                 parts = [np.full(len(asking[word]), weights[word] * (SATURATION + 1) * n / (n + norm)) for word, n in shared]
                 score = np.round(np.bincount(place, np.concatenate(parts)), 6)
                 good = score >= best.least[which]
-                found.append(pd.DataFrame({"request": which[good], "key": key, "score": score[good]}))
-            if found:
-                best.add(pd.concat(found, ignore_index=True))
-        if best.rows is not None:
-            rows = best.rows.assign(query_id=ids[best.rows["request"].to_numpy()])
-            yield pa.RecordBatch.from_pandas(rows[["query_id", "key", "score"]], preserve_index=False)
+                if good.any():
+                    best.add({"request": which[good], "key": np.full(good.sum(), key, object), "score": score[good]})
+        yield from best.batches(ids, ["key"])
 
     return run
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from librarium.session import stored
 CELL, PART = 1024, 2048
 #: Covers for each cell that the cells are trained on.
 SAMPLE = 64
+FOUND = pa.schema([("query_id", pa.int64()), ("other", pa.int64()), ("similar_url", pa.string()), ("score", pa.float64())])
 
 
 def distinct_covers(covers: DataFrame) -> DataFrame:
@@ -44,13 +46,11 @@ def _nearest_of(k: int):
     def run(asking: pa.Table, filed: pa.Table) -> pa.Table:
         best = near.Best(len(asking), k + 1, False, ["similar_url"])
         if len(asking) and len(filed):
-            rows = filed.select(["other", "similar_url"]).to_pandas()
+            rows = {name: filed.column(name).to_pandas().to_numpy() for name in ("other", "similar_url")}
             near.meet_requests(near.matrix(filed.column("image_embedding").combine_chunks()), rows,
                                near.matrix(asking.column("vector").combine_chunks()), np.arange(len(asking)), near.COSINE, best)
-        if best.rows is None:
-            return pa.table({"id": pa.array([], pa.int64()), "similar_url": pa.array([], pa.string()), "score": pa.array([], pa.float64())})
-        found = best.rows.assign(id=asking.column("id").to_numpy()[best.rows["request"]])
-        return pa.Table.from_pandas(found[found["id"] != found["other"]][["id", "similar_url", "score"]], preserve_index=False)
+        found = pa.Table.from_batches(best.batches(asking.column("id").to_numpy(), ["other", "similar_url"]), FOUND)
+        return found.filter(pc.not_equal(found["query_id"], found["other"])).select(["query_id", "similar_url", "score"]).rename_columns(["id", "similar_url", "score"])
 
     return run
 

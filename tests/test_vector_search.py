@@ -140,3 +140,23 @@ def test_text_of_a_cover_with_several_descriptions(spark):
     queries = spark.createDataFrame([(1, vector), (2, [1.0]), (3, None)], "query_id long, query_embedding array<float>")
     found = [tuple(r)[:5] for r in similar_covers_of(queries, corpus, 4).orderBy("rank").collect()]
     assert found == [(1, 1, "t", "a", "u1"), (1, 2, "s", None, "u0")]
+
+
+@pytest.mark.parametrize("copies", [False, True])
+def test_memory_of_a_task_stays_small(copies):
+    """Many corpus rows, even copies of one cover, meet the requests tile by tile."""
+    import tracemalloc
+
+    rng = np.random.default_rng(4)
+    V = rng.normal(size=(12_000, 32)).astype(np.float32)
+    if copies:
+        V[:11_000] = V[0]
+    names = np.array([f"u{i:05d}" for i in range(len(V))], object)
+    title = np.where(np.arange(len(V)) < 11_000, "same", names) if copies else names
+    best = nearest.Best(1000, 15, True, ["image_url", "title"])
+    tracemalloc.start()
+    nearest.meet_requests(V, {"image_url": names, "title": title, "row": np.arange(len(V))}, V[-1000:], np.arange(1000), nearest.COSINE, best)
+    found = sum(len(batch) for batch in best.batches(np.arange(1000), ["image_url", "title", "row"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 15_000 and peak < 200 << 20
