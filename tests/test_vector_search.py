@@ -142,6 +142,21 @@ def test_text_of_a_cover_with_several_descriptions(spark):
     assert found == [(1, 1, "t", "a", "u1"), (1, 2, "s", None, "u0")]
 
 
+def test_matrix_scores_do_not_depend_on_the_place():
+    """Equal vectors score the same in any tile, as precisely as one pair at a time, and nothing is lost near zero distance."""
+    rng = np.random.default_rng(3)
+    V, Q = rng.normal(size=(67, 512)).astype(np.float32), rng.normal(size=(9, 512)).astype(np.float32)
+    V[40], V[66], Q[8], V[5], V[6] = V[0], V[0], V[0], 0, V[0] * np.float32(1.00001)
+    some = nearest.Parts(Q)
+    score = lambda rows: [f(nearest.Parts(rows), some, nearest.products(nearest.Parts(rows), some)) for f in (nearest.cosines, nearest.distances)]
+    (cosine, l2), wide = score(V), V.astype(np.float64)
+    for alone, part in zip(score(V[:1]), (cosine, l2)):
+        assert (part[[0, 40, 66]] == alone).all()
+    norms = np.linalg.norm(wide, axis=1)[:, None] * np.linalg.norm(Q.astype(np.float64), axis=1)
+    assert np.abs(cosine - wide @ Q.T.astype(np.float64) / np.where(norms > 0, norms, 1)).max() < 1e-14
+    assert l2 == pytest.approx(((wide[:, None] - Q) ** 2).sum(2), rel=1e-11) and l2[0, 8] == 0 and (cosine[5] == 0).all()
+
+
 @pytest.mark.parametrize("copies", [False, True])
 def test_memory_of_a_task_stays_small(copies):
     """Many corpus rows, even copies of one cover, meet the requests tile by tile."""
