@@ -175,3 +175,20 @@ def test_memory_of_a_task_stays_small(copies):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found == 15_000 and peak < 200 << 20
+
+
+@pytest.mark.parametrize("title_rows", [4096, 2])
+def test_hits_with_equal_titles_and_scores_show_once(spark, monkeypatch, title_rows):
+    from librarium.plans import search
+
+    monkeypatch.setattr(search, "TITLE_ROWS", title_rows)
+    monkeypatch.setattr(nearest, "ROWS", 3)
+    axis = lambda i, x=1: [float(x) if j == i else 0.0 for j in range(512)]
+    rows = [(f"u{n}", title, axis(i, x)) for n, (title, i, x) in enumerate(
+        [("t", 0, 1), ("t", 1, 1), ("t", 2, 1), ("t", 0, 2), ("t", 0, 1), (None, 1, 1), (None, 2, 1), (None, 0, 1), ("s", 3, 1), ("s", 3, 1), ("r", 0, 1)])]
+    covers = spark.createDataFrame(rows, "image_url string, title string, image_embedding array<float>")
+    requests = spark.createDataFrame([(1, "text", axis(0)), (2, "image", axis(1)), (3, "text", None)], "query_id long, criterion string, query_embedding array<float>")
+    found = search.distinct_hits(requests, covers)
+    assert ("Exchange hashpartitioning(query_id" in found._jdf.queryExecution().toString()) == (title_rows == 2)
+    expected = sorted(map(str, search.dedupe_hits(search.score_pairs(requests, covers)).collect()))
+    assert sorted(map(str, found.collect())) == expected and len(expected) == 12
