@@ -189,6 +189,6 @@ def test_hits_with_equal_titles_and_scores_show_once(spark, monkeypatch, title_r
     covers = spark.createDataFrame(rows, "image_url string, title string, image_embedding array<float>")
     requests = spark.createDataFrame([(1, "text", axis(0)), (2, "image", axis(1)), (3, "text", None)], "query_id long, criterion string, query_embedding array<float>")
     found = search.distinct_hits(requests, covers)
-    assert ("Exchange hashpartitioning(query_id" in found._jdf.queryExecution().toString()) == (title_rows == 2)
+    assert "Exchange hashpartitioning(query_id" not in found._jdf.queryExecution().toString()
     expected = sorted(map(str, search.dedupe_hits(search.score_pairs(requests, covers)).collect()))
     assert sorted(map(str, found.collect())) == expected and len(expected) == 12
