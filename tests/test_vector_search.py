@@ -192,3 +192,16 @@ def test_hits_with_equal_titles_and_scores_show_once(spark, monkeypatch, title_r
     assert "Exchange hashpartitioning(query_id" not in found._jdf.queryExecution().toString()
     expected = sorted(map(str, search.dedupe_hits(search.score_pairs(requests, covers)).collect()))
     assert sorted(map(str, found.collect())) == expected and len(expected) == 12
+
+
+def test_rows_with_equal_vectors_wait_only_as_often_as_wanted():
+    """Of 900 covers with one vector, a request keeps the first three by URL and title."""
+    V = np.ones((1000, 4), np.float32)
+    V[900:] = np.arange(100)[:, None] + 5
+    names = np.array([f"u{i:03d}" for i in range(1000)][::-1], object)
+    names[0] = None
+    best = nearest.Best(50, 3, False, ["image_url", "title"])
+    nearest.meet_requests(V, {"image_url": names, "title": names}, np.ones((50, 4), np.float32), np.arange(50), nearest.L2, best)
+    assert best.count == 150
+    (found,) = best.batches(np.arange(50), ["image_url", "title"])
+    assert found.column("image_url").to_pylist() == [None, "u100", "u101"] * 50
